@@ -13,7 +13,7 @@ INT_MAX = 2147483647
 
 def text_to_decimal(c: Column) -> Column:
     """Text read as a decimal number; anything unreadable gives null."""
-    return F.try_cast(strip_ws(c.cast("string")), "decimal(38,10)")
+    return strip_ws(c.cast("string")).try_cast("decimal(38,10)")
 
 
 def text_to_int(c: Column) -> Column:

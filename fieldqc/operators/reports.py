@@ -27,7 +27,7 @@ def with_site(df: DataFrame, code_col: str = "idp_code", out: str = "site") -> D
 def valid_counts(df: DataFrame, keys: list[str], valid: str = "Okay") -> DataFrame:
     """Distinct valid submissions per group of ``keys`` (null is a group value)."""
     ok = df.where(F.col("validity") == valid)
-    per_record = ok.groupBy(*keys, "record_id").agg()
+    per_record = ok.select(*keys, "record_id").distinct()
     return per_record.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 

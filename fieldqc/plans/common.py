@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldqc.operators import timing
+from fieldqc.operators import prepare, timing
 from fieldqc.sources import SurveyTables
 
 
@@ -12,7 +14,18 @@ def tables(spark: SparkSession, folder: str) -> SurveyTables:
     return SurveyTables(spark, folder)
 
 
+def dataset_table(name: str, folder: str) -> str:
+    """Output table name scoped to the input folder, so datasets never mix."""
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
+    return f"{name}/dataset={tag}"
+
+
 def validated(t: SurveyTables, interviews: DataFrame | None = None) -> DataFrame:
     """Interview rows with duration, duration check and validity."""
     return timing.with_validity(
         t.interviews if interviews is None else interviews, t.audit_events, t.validity_overrides)
+
+
+def with_officer(t: SurveyTables, df: DataFrame) -> DataFrame:
+    """Interview rows with ``site_code`` and the responsible ``officer``."""
+    return prepare.assign_owner(df, t.site_frame, t.officer_areas)
