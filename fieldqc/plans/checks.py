@@ -158,3 +158,13 @@ def consolidate_officer_logs(spark: SparkSession, folder: str) -> DataFrame:
     out = checks.consolidate_logs(t.cleaning_log, valid, P.SUPPRESSED_ISSUES, P.SUPPRESSED_QUESTIONS)
     return out.select("uuid", "question", "old_value", "issue", "check_id", "check_binding", "change_type",
                       "new_value", "officer", "returned_on")
+
+
+def soft_duplicate_interviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Interviews nearly identical to another at the same site (at most 7 differing answers)."""
+    from fieldqc.operators.duplicates import check_soft_duplicates
+    from fieldqc.operators.prepare import select_one_questions
+
+    t = tables(spark, folder)
+    cols = [q for q, _ in select_one_questions(t.interviews, t.form_questions)]
+    return check_soft_duplicates(t.interviews, cols, P.SOFT_DUPLICATE_THRESHOLD, unknown=P.UNKNOWN_ANSWER)

@@ -1 +1,5 @@
 """Incremental checking of newly arriving interviews with Structured Streaming."""
+
+from fieldqc.streaming.incremental import committed, incremental_checks
+
+__all__ = ["committed", "incremental_checks"]
