@@ -45,8 +45,7 @@ def read_audit_trails(spark: SparkSession, root: str, file_name: str = "audit.cs
     ``seq`` numbers events in file order from 1. The uuid is the folder name.
     Files without a ``start`` or ``end`` header, or without rows, give nothing.
     """
-    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-           .option("pathGlobFilter", file_name).text(root)
+    raw = (spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=file_name)
            .withColumn("path", F.col("_metadata.file_path")))
     lines = raw.select(F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("uuid"),
                        F.posexplode(F.split(F.regexp_replace("value", "\r", ""), "\n")).alias("pos", "line"))
