@@ -25,7 +25,7 @@ from fieldqc.functions import (
     value_text,
 )
 from fieldqc.functions.text import strip_ws
-from fieldqc.operators.prepare import apply_deletions
+from fieldqc.operators.prepare import apply_deletions, one_row_per_key
 
 CHANGE, BLANK, KEEP, REMOVE = "change_response", "blank_response", "no_action", "remove_survey"
 CHANGE_TYPES = (CHANGE, BLANK, KEEP, REMOVE)
@@ -135,6 +135,36 @@ def cell_edits(df: DataFrame, log: DataFrame) -> DataFrame:
             .select("uuid", "question", F.col("_e.value").alias("new_value")))
 
 
+def _kind(dtype: T.DataType) -> str:
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType)):
+        return "int"
+    if isinstance(dtype, T.LongType):
+        return "long"
+    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+        return "double"
+    if isinstance(dtype, T.DateType):
+        return "date"
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return "timestamp"
+    return "string"
+
+
+def typed_text(text: Column, question: Column, df: DataFrame) -> Column:
+    """A new value as the text of its column's type (``12.0`` in an int column is ``12``).
+
+    Looks the column's kind up in a literal map, so the expression stays the
+    same size however wide the table is.
+    """
+    kinds = F.create_map(*[x for f in df.schema.fields for x in (F.lit(f.name), F.lit(_kind(f.dataType)))])
+    kind = F.try_element_at(kinds, question)
+    return (F.when(kind == "int", value_text(typed_from_text(text, T.IntegerType()), T.IntegerType()))
+            .when(kind == "long", value_text(typed_from_text(text, T.LongType()), T.LongType()))
+            .when(kind == "double", value_text(typed_from_text(text, T.DoubleType()), T.DoubleType()))
+            .when(kind == "date", value_text(typed_from_text(text, T.DateType()), T.DateType()))
+            .when(kind == "timestamp", value_text(typed_from_text(text, T.TimestampType()), T.TimestampType()))
+            .otherwise(text))
+
+
 def apply_log(df: DataFrame, log: DataFrame, deletion_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean data and the applied edits.
 
@@ -144,20 +174,23 @@ def apply_log(df: DataFrame, log: DataFrame, deletion_log: DataFrame) -> tuple[D
     uuid, copies included, changes. Returns ``(clean, applied)`` where
     ``applied`` is ``uuid, record_id, question, new_value`` (typed value as
     text, null for blanks), one row per submission and edited cell.
+
+    Only columns that some edit names are rewritten; their names are
+    collected from the edits, which are bounded by the table's width.
     """
+    from fieldqc.sources.tables import collect_bounded
+
     kept = df.join(removed_uuids(log, deletion_log), "uuid", "left_anti")
     edits = cell_edits(df, log)
     per_uuid = edits.groupBy("uuid").agg(
         F.map_from_entries(F.collect_list(F.struct("question", "new_value"))).alias("_edits"))
-    names = [c for c in df.columns if c not in ("uuid",)]
+    edited = {r[0] for r in collect_bounded(edits.select("question").distinct(), limit=10_000, what="edited columns")}
+    names = [c for c in df.columns if c != "uuid" and c in edited]
     clean = apply_cell_map(kept.join(per_uuid, "uuid", "left"), "_edits", names).drop("_edits")
-    schema = {f.name: f.dataType for f in df.schema.fields}
-    rendered = F.lit(None).cast("string")
-    for c, t in schema.items():
-        rendered = F.when(F.col("question") == c, value_text(typed_from_text(F.col("new_value"), t), t)).otherwise(rendered)
     subs = kept.select("uuid", "record_id").distinct()
-    applied = edits.join(subs, "uuid").select("uuid", "record_id", "question",
-                                              F.when(F.col("new_value").isNotNull(), rendered).alias("new_value"))
+    applied = edits.join(subs, "uuid").select(
+        "uuid", "record_id", "question",
+        F.when(F.col("new_value").isNotNull(), typed_text(F.col("new_value"), F.col("question"), df)).alias("new_value"))
     return clean, applied
 
 
@@ -175,10 +208,12 @@ def changed_cells(df: DataFrame, keep: list[str], pairs: list[tuple[str, Column,
     ``pairs`` are (question, old text, new text). Values compare as sorted
     space-separated tokens, repeats counted; null equals empty.
     """
-    findings = [F.when(tokens(o) != tokens(n), F.struct(F.lit(q).alias("question"),
-                                                         o.alias("old_value"), n.alias("new_value")))
-                for q, o, n in pairs]
-    return df.select(*keep, F.inline(F.filter(F.array(*findings), lambda s: s.isNotNull())))
+    cells = F.array(*[F.struct(F.lit(q).alias("question"), o.alias("old_value"), n.alias("new_value"))
+                      for q, o, n in pairs])
+    long = df.select(*keep, F.inline(cells))
+    o, n = F.col("old_value"), F.col("new_value")
+    same_text = F.coalesce(o, F.lit("")) == F.coalesce(n, F.lit(""))
+    return long.where(~same_text).where(tokens(o) != tokens(n))
 
 
 DIFF_IGNORE = ("uuid", "record_id", "export_index", "start", "end", "submission_time", "today",
@@ -199,8 +234,8 @@ def cell_diff(raw: DataFrame, clean: DataFrame, key: str = "record_id",
     except ``ignore`` and names ending ``_other``.
     """
     carry = [c for c in carry if c != key]
-    r = raw.dropDuplicates([key])
-    c = clean.dropDuplicates([key])
+    r = one_row_per_key(raw, key)
+    c = one_row_per_key(clean, key)
     shared = [x for x in diff_columns(raw.columns, ignore) if x in set(clean.columns)]
     rs = {f.name: f.dataType for f in raw.schema.fields}
     cs = {f.name: f.dataType for f in clean.schema.fields}

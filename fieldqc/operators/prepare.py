@@ -174,10 +174,12 @@ def patch_cells(df: DataFrame, patches: DataFrame, key: str = "uuid") -> DataFra
 
     The patches for one uuid become a map joined once; each patched column is
     replaced where its name is in the map, cast back to the column's type.
+    Two patches of one cell resolve to the greater value.
     """
     from fieldqc.operators.corrections import apply_cell_map
 
-    per_key = (patches.groupBy(key)
+    one = patches.groupBy(key, "question").agg(F.max("value").alias("value"))
+    per_key = (one.groupBy(key)
                .agg(F.map_from_entries(F.collect_list(F.struct("question", "value"))).alias("_patch")))
     names = [r[0] for r in collect_bounded(patches.select("question").distinct(), what="patches")]
     return apply_cell_map(df.join(per_key, key, "left"), "_patch", names).drop("_patch")
@@ -359,6 +361,23 @@ def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
             .select(*[col_of(c) for c in df.columns]))
 
 
+def one_row_per_key(df: DataFrame, key: str, order: list[str] | None = None,
+                    count_as: str | None = None) -> DataFrame:
+    """One row per key (the first by ``order``), optionally with the row count per key.
+
+    A window over the key passes rows through a sort without building
+    aggregation buffers, which matters for wide tables; keys here are
+    submission ids, which are small groups.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in (order or [key])])
+    cols = {"_rn": F.row_number().over(w)}
+    if count_as:
+        cols[count_as] = F.count(F.lit(1)).over(Window.partitionBy(key)).cast("int")
+    return df.withColumns(cols).where(F.col("_rn") == 1).drop("_rn")
+
+
 def stack_tables(dfs: Iterable[DataFrame], distinct: bool = False) -> DataFrame:
     """Union by column name, missing columns as null; optionally drop identical rows."""
     dfs = list(dfs)

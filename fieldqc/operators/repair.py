@@ -237,22 +237,26 @@ def normalize_shares_exact(df: DataFrame, cols: Sequence[str] = P.SHELTER_SHARES
     When the sum of non-null parts is positive and not ``total``, each part
     becomes ``round(x * total / s)`` (halves to even) and the first part with
     the largest rounded value absorbs the residue. Null parts stay null.
+    Computed in stages (sum, rounded parts, residue and winner, result) so
+    each stage reads the previous one's columns instead of repeating them.
     """
-    parts = [col_of(c) for c in cols]
-    s = _sum_present(parts)
-    rescale = F.coalesce((s > 0) & (s != total), F.lit(False))
-    rounded = [half_even(p * F.lit(float(total)) / s).cast("int") for p in parts]
+    cols = list(cols)
+    tmp = [f"_r{i}" for i in range(len(cols))]
+    df = df.withColumn("_s", _sum_present([col_of(c) for c in cols]))
+    rescale = F.coalesce((F.col("_s") > 0) & (F.col("_s") != total), F.lit(False))
+    df = df.withColumns({"_rescale": rescale, **{
+        t: F.when(rescale, half_even(col_of(c) * F.lit(float(total)) / F.col("_s")).cast("int"))
+        for t, c in zip(tmp, cols)}})
+    rounded = [F.col(t) for t in tmp]
+    first = F.lit(None).cast("int")
     top = F.greatest(*rounded)
-    residue = F.lit(total) - _sum_present(rounded)
-    first_top = None
-    out = {}
-    for i, (c, r) in enumerate(zip(cols, rounded)):
-        is_first = F.coalesce(r == top, F.lit(False))
-        if first_top is not None:
-            is_first = is_first & ~first_top
-        first_top = is_first if first_top is None else (first_top | is_first)
-        out[c] = F.when(rescale, F.when(is_first, r + residue).otherwise(r)).otherwise(col_of(c))
-    df = df.withColumns(out)
+    for i in reversed(range(len(cols))):
+        first = F.when(F.col(tmp[i]) == top, F.lit(i)).otherwise(first)
+    df = df.withColumns({"_residue": F.lit(total) - _sum_present(rounded), "_first": first})
+    out = {c: F.when(F.col("_rescale"),
+                     F.when(F.col("_first") == i, F.col(t) + F.col("_residue")).otherwise(F.col(t)))
+           .otherwise(col_of(c)) for i, (t, c) in enumerate(zip(tmp, cols))}
+    df = df.withColumns(out).drop("_s", "_rescale", "_residue", "_first", *tmp)
     return df.withColumn(total_col, _sum_present([col_of(c) for c in cols]))
 
 

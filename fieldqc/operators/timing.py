@@ -21,14 +21,22 @@ from fieldqc.functions import half_even, is_blank, minutes_between
 AUDIT_BLOCK = 1 << 16
 
 
+def with_block(audit: DataFrame, block: int = AUDIT_BLOCK) -> DataFrame:
+    """Add ``blk``, the block of consecutive sequence numbers an event falls in."""
+    return audit.withColumn("blk", F.expr(f"seq div {int(block)}"))
+
+
 def dedupe_events(audit: DataFrame, block: int = AUDIT_BLOCK) -> DataFrame:
-    """One row per (uuid, seq), partitioned by (uuid, block of seq).
+    """One row per (uuid, seq); rows stored twice are identical, so any copy will do.
 
-    Rows stored twice are identical, so any copy will do. The block column
-    ``blk`` lets later windows work on bounded slices of long trails.
+    Partitioned by (uuid, block of seq), so a very long trail is spread over
+    many tasks rather than held by one.
     """
-    ev = audit.withColumn("blk", F.floor(F.col("seq") / F.lit(block)).cast("long"))
-    return ev.repartition("uuid", "blk").dropDuplicates(["uuid", "blk", "seq"])
+    ev = with_block(audit, block).repartition("uuid", "blk")
+    w = Window.partitionBy("uuid", "blk").orderBy("seq")
+    return (ev.withColumn("_prev_seq", F.lag("seq").over(w))
+            .where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
+            .drop("_prev_seq"))
 
 
 def audit_active_minutes(audit: DataFrame, exclude: str = "geopoint",
@@ -42,23 +50,33 @@ def audit_active_minutes(audit: DataFrame, exclude: str = "geopoint",
     start. Minutes are the sum of ``end - start`` over kept events, rounded
     half to even: null when a kept event has no end, 0 when none is kept.
 
+    One window pass over (uuid, block) finds each event's preceding counted
+    event and drops the second copy of a row stored twice (copies are
+    identical, so the first copy sees the right predecessor). The last
+    counted event of each block comes from a map-side aggregate and is
+    carried to the next block through a small window over blocks.
+
     Returns ``uuid, active_minutes, events`` with one row per uuid that has
     any event.
     """
-    ev = dedupe_events(audit.select("uuid", "seq", "node", "start", "end"), block)
+    src = with_block(audit.select("uuid", "seq", "node", "start", "end"), block)
     counted = (F.col("node").isNotNull() & (F.col("node") != "")
                & ~F.col("node").contains(exclude))
-    ev = ev.withColumn("counted", counted)
+    src = src.withColumn("counted", counted)
     mark = F.when(F.col("counted"), F.struct(F.col("seq").alias("seq"), F.col("start").alias("start")))
 
-    in_block = Window.partitionBy("uuid", "blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("prev_in_blk", F.last(mark, ignorenulls=True).over(in_block))
-
-    last_of_block = (ev.groupBy("uuid", "blk").agg(F.max(mark).alias("last_mark")))
+    last_of_block = src.groupBy("uuid", "blk").agg(F.max(mark).alias("last_mark"))
     across = Window.partitionBy("uuid").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = last_of_block.select(
         "uuid", "blk", F.last("last_mark", ignorenulls=True).over(across).alias("prev_blk"))
 
+    in_block = Window.partitionBy("uuid", "blk").orderBy("seq")
+    ev = src.repartition("uuid", "blk").withColumns({
+        "prev_in_blk": F.last(mark, ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
+        "_prev_seq": F.lag("seq").over(in_block),
+    })
+    ev = ev.where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
+
     ev = ev.join(carry, ["uuid", "blk"], "left")
     prev = F.coalesce(F.col("prev_in_blk"), F.col("prev_blk"))
     has_pred = prev.isNotNull()

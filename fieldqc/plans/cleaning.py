@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldqc import presets as P
 from fieldqc.functions import col_of, norm_change_type, norm_question, value_text
 from fieldqc.operators import corrections as C
-from fieldqc.operators.prepare import apply_deletions
+from fieldqc.operators.prepare import apply_deletions, one_row_per_key
 from fieldqc.operators.repair import null_sentinels
 from fieldqc.plans.common import dataset_table, tables
 from fieldqc.session import ensure_checkpoint_dir, output_root
@@ -40,7 +40,7 @@ def apply_cleaning_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentinel_diff(raw: DataFrame) -> DataFrame:
     """Cells that nulling the 999 code changes, compared row by row without a join."""
-    one = raw.dropDuplicates(["record_id"])
+    one = one_row_per_key(raw, "record_id")
     compared = C.diff_columns(one.columns)
     types = {f.name: f.dataType for f in one.schema.fields}
     before = one.withColumn("_before", F.struct(*[col_of(c) for c in compared]))

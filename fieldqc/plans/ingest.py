@@ -23,12 +23,8 @@ def typed_interviews(spark: SparkSession, folder: str) -> DataFrame:
     """One row per submission, integer questions cast, with site code, district and copies."""
     t = tables(spark, folder)
     df = prepare.cast_by_form(t.interviews, t.form_questions)
-    cols = df.columns
-    one = (df.groupBy("record_id")
-           .agg(F.count(F.lit(1)).cast("int").alias("copies"),
-                F.any_value(F.struct(*[col_of(c) for c in cols if c != "record_id"])).alias("_r")))
-    flat = one.select("record_id", "_r.*", "copies")
-    return flat.select(*[col_of(c) for c in cols], "copies").withColumns({
+    one = prepare.one_row_per_key(df, "record_id", count_as="copies")
+    return one.withColumns({
         "site_code": site_code(F.col("idp_code")),
         "district": title_words(F.col("district_name")),
         "submission_date": F.to_date(F.col("submission_time")),

@@ -130,7 +130,7 @@ def repair_and_diff_run(spark: SparkSession, folder: str, run_id: str | None = N
     published; the change log is returned.
     """
     t = tables(spark, folder)
-    raw = prepare.apply_deletions(t.interviews, t.deletion_log).dropDuplicates(["record_id"])
+    raw = prepare.one_row_per_key(prepare.apply_deletions(t.interviews, t.deletion_log), "record_id")
     compared = C.diff_columns(raw.columns)
     types = {f.name: f.dataType for f in raw.schema.fields}
     carried = raw.withColumn("_before", F.struct(*[col_of(c) for c in compared]))
