@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldqc import presets as P
 from fieldqc.operators import prepare, timing
 from fieldqc.plans.common import dataset_table, tables, validated, with_officer
-from fieldqc.session import output_root
+from fieldqc.session import ensure_checkpoint_dir, output_root
 from fieldqc.sources.sinks import append_by_owner, merge_versioned, write_snapshot
 
 DASHBOARD_COLUMNS = ["record_id", "uuid", "officer", "localisation_region", "district_name", "idp_code",
@@ -48,7 +48,8 @@ def referral_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def referral_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Valid interviews with a referral; new ones appended to each officer's referral file."""
-    rows = referral_rows(spark, folder)
+    ensure_checkpoint_dir(spark)
+    rows = referral_rows(spark, folder).checkpoint(eager=True)
     append_by_owner(spark, rows, f"{output_root(spark)}/{dataset_table('referrals', folder)}", REFERRAL_KEYS)
     return rows
 

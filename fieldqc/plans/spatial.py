@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldqc.operators import spatial as G
 from fieldqc.plans.common import dataset_table, tables, validated, with_officer
-from fieldqc.session import output_root
+from fieldqc.session import ensure_checkpoint_dir, output_root
 from fieldqc.sources.sinks import write_by_owner
 
 GPS_INPUT = ["uuid", "record_id", "start", "end", "consent", "idp_code", "district_name",
@@ -47,6 +47,8 @@ def spatial_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     df = G.check_site_distance(G.check_gps_precision(G.check_district(_eligible(spark, folder), t.district_bounds)))
     out = G.spatial_verdicts(df).select("record_id", "officer", "sv1", "sv2", "sv3", "tot_issues")
+    ensure_checkpoint_dir(spark)
+    out = out.checkpoint(eager=True)
     write_by_owner(out.where(F.col("tot_issues") > 0),
                    f"{output_root(spark)}/{dataset_table('spatial_failures', folder)}")
     return out
