@@ -16,6 +16,7 @@ from fieldqc.functions import (
 from fieldqc.operators import prepare
 from fieldqc.operators.timing import dedupe_events
 from fieldqc.plans.common import dataset_table, tables, validated
+from fieldqc.sources.files import classify_payload_lines
 from fieldqc.sources.sinks import write_run
 
 
@@ -212,3 +213,22 @@ def pending_audit_downloads(spark: SparkSession, folder: str) -> DataFrame:
     landed = t.audit_events.select("uuid").distinct()
     links = t.interviews.where(~is_blank(F.col("audit_url"))).select("uuid", "audit_url")
     return links.join(landed, "uuid", "left_anti").distinct()
+
+
+def classify_fetched_audits(interviews: DataFrame, fetched_lines: DataFrame) -> DataFrame:
+    """Class each audit link's fetched body before it is landed.
+
+    ``fetched_lines`` holds the fetched bodies as ``uuid, line_no, line`` rows
+    (line 0 is the first line of the body). Every interview with a non-blank
+    ``audit_url`` gets one row: ``missing`` when nothing came back, ``not
+    found`` when the server answered that the attachment does not exist,
+    ``usable`` when the body is a CSV trail whose header names the event,
+    node, start and end fields and at least one event follows, else
+    ``invalid``. Only usable bodies should be landed.
+    """
+    links = interviews.where(~is_blank(F.col("audit_url"))).select("uuid", "audit_url").distinct()
+    classes = classify_payload_lines(fetched_lines)
+    out = links.join(classes, "uuid", "left")
+    return out.select("uuid", "audit_url",
+                      F.coalesce(F.col("payload_class"), F.lit("missing")).alias("payload_class"),
+                      F.coalesce(F.col("data_lines"), F.lit(0).cast("long")).alias("data_lines"))

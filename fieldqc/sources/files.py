@@ -92,6 +92,15 @@ def pending_attachments(df: DataFrame, landed: DataFrame, url_col: str = "audit_
 REQUIRED_AUDIT_FIELDS = ("event", "node", "start", "end")
 
 
+def _names_all(header: Column, required: Iterable[str]) -> Column:
+    """True when a CSV header line names every required field (any case, quotes and spaces ignored)."""
+    fields = F.transform(F.split(header, ","), lambda x: F.lower(F.regexp_replace(x, r'^\s+|\s+$|"', "")))
+    has_all = F.lit(True)
+    for r in required:
+        has_all = has_all & F.coalesce(F.array_contains(fields, r), F.lit(False))
+    return has_all
+
+
 def classify_payload(body: Column, required: Iterable[str] = REQUIRED_AUDIT_FIELDS) -> Column:
     """``missing``, ``not found``, ``invalid`` or ``usable`` for a fetched attachment body.
 
@@ -99,17 +108,41 @@ def classify_payload(body: Column, required: Iterable[str] = REQUIRED_AUDIT_FIEL
     required field and at least one data line follows.
     """
     first = F.regexp_extract(body, r"^([^\r\n]*)", 1)
-    fields = F.transform(F.split(first, ","), lambda x: F.lower(F.trim(F.regexp_replace(x, '"', ""))))
-    has_all = F.lit(True)
-    for r in required:
-        has_all = has_all & F.array_contains(fields, r)
-    has_row = F.regexp_extract(body, r"^[^\r\n]*\r?\n[ \t]*([^\s])", 1) != ""
-    return (F.when(body.isNull() | (F.trim(body) == ""), F.lit("missing"))
+    has_all = _names_all(first, required)
+    has_row = F.regexp_extract(body, r"^[^\r\n]*\r?\n\s*([^\s])", 1) != ""
+    return (F.when(F.coalesce(body.rlike(r"^\s*$"), F.lit(True)), F.lit("missing"))
             .when(F.lower(body).contains("attachment not found"), F.lit("not found"))
             .when(has_all & has_row, F.lit("usable"))
             .otherwise(F.lit("invalid")))
 
 
+def classify_payload_lines(lines: DataFrame, key: str = "uuid", line_no: str = "line_no", text: str = "line",
+                           required: Iterable[str] = REQUIRED_AUDIT_FIELDS) -> DataFrame:
+    """The ``classify_payload`` classes for bodies held as lines, one row per ``key``.
+
+    A body is given as ``(key, line_no, text)`` rows, so a very long trail is
+    never assembled into one value: the header is the line with the lowest
+    number, and the rest is counted. Every part is a partial aggregate, so a
+    key holding a large share of all lines is reduced map-side before the
+    shuffle. Returns ``key, payload_class, data_lines`` (non-blank lines after
+    the header).
+    """
+    blank = F.coalesce(F.col(text).rlike(r"^\s*$"), F.lit(True))
+    per_key = lines.groupBy(key).agg(
+        F.min_by(F.col(text), F.col(line_no)).alias("_header"),
+        F.count(F.when(~blank, 1)).alias("_filled"),
+        F.bool_or(F.coalesce(F.lower(F.col(text)).contains("attachment not found"), F.lit(False))).alias("_nf"))
+    header = F.col("_header")
+    has_all = _names_all(header, required)
+    header_filled = F.when(F.coalesce(header.rlike(r"^\s*$"), F.lit(True)), 0).otherwise(1)
+    data_lines = (F.col("_filled") - header_filled).cast("long")
+    cls = (F.when(F.col("_filled") == 0, F.lit("missing"))
+           .when(F.col("_nf"), F.lit("not found"))
+           .when(has_all & (data_lines > 0), F.lit("usable"))
+           .otherwise(F.lit("invalid")))
+    return per_key.select(key, cls.alias("payload_class"), data_lines.alias("data_lines"))
+
+
 def _cell_text(cell, shared):
     kind = cell.get("t")
     v = cell.find("{*}v")
