@@ -63,7 +63,8 @@ def form_integer_questions(form: DataFrame) -> list[str]:
 def text_integer_questions(df: DataFrame, form: DataFrame) -> list[str]:
     """Integer questions of the form that the data holds as text."""
     text = set(string_columns(df))
-    return [c for c in df.columns if c in text and c in set(form_integer_questions(form))]
+    ints = set(form_integer_questions(form))
+    return [c for c in df.columns if c in text and c in ints]
 
 
 def cast_by_form(df: DataFrame, form: DataFrame) -> DataFrame:

@@ -1,21 +1,21 @@
 """Jobs whose result SQL cannot state directly, checked against brute force or properties."""
 
 import itertools
+from collections import Counter
 
 import duckdb
 import pandas as pd
 import pytest
 
-from fieldqc.plans import checks, cleaning, stream
+from fieldqc.plans import checks, cleaning, ingest, reference_sql, spatial, stream
 from fieldqc.operators.duplicates import nearest_neighbours
 from fieldqc.operators.prepare import select_one_questions
 from fieldqc.sources import SurveyTables
 from oracle import duck, spark_rows, sql_rows
 
 
-@pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_rule_checks_against_duckdb_predicates(spark, request, which):
-    folder = request.getfixturevalue(which)
+def rule_checks_sql(folder: str) -> str:
+    """The stored rule predicates, evaluated by DuckDB over valid interviews with their site flags."""
     con = duck(folder)
     rules = con.execute("SELECT name, \"check\", description, columns_to_clean FROM check_rules").fetchall()
     con.close()
@@ -35,7 +35,82 @@ def test_rule_checks_against_duckdb_predicates(spark, request, which):
                        coalesce(roles.site_role_repeated, false) AS site_role_repeated
                 FROM valid LEFT JOIN counts USING (site) LEFT JOIN roles USING (site))
     """ + "\nUNION ALL\n".join(parts)
-    assert spark_rows(checks.rule_checks(spark, folder)) == sql_rows(folder, sql)
+    return sql
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_rule_checks_against_duckdb_predicates(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert spark_rows(checks.rule_checks(spark, folder)) == sql_rows(folder, rule_checks_sql(folder))
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_suppress_issues_is_the_filtered_union_of_its_checks(spark, request, which):
+    folder = request.getfixturevalue(which)
+    sql = reference_sql()
+    parts = [sql[n] for n in ("duplicate_uuid_check", "other_text_check", "sentinel_value_check",
+                              "duration_issue_log")] + [rule_checks_sql(folder)]
+    union = "\nUNION ALL\n".join(f"SELECT uuid, question, old_value, issue FROM ({p.strip().rstrip(';')})"
+                                  for p in parts)
+    want = f"""SELECT uuid, question, old_value, issue, '' AS comment FROM ({union})
+        WHERE issue NOT IN ('Possible value to be changed to NA', 'Duration is lower or higher than the thresholds')
+          AND question IS NOT NULL AND question <> 'consent'"""
+    assert spark_rows(checks.suppress_issues(spark, folder)) == sql_rows(folder, want)
+
+
+def _on_segment(x, y, a, b):
+    (x1, y1), (x2, y2) = a, b
+    cross = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+    return cross == 0 and min(x1, x2) <= x <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2)
+
+
+def _in_ring(x, y, ring):
+    """Inside or on the ring, by ray casting."""
+    edges = list(zip(ring, ring[1:]))
+    if any(_on_segment(x, y, a, b) for a, b in edges):
+        return True
+    inside = False
+    for (x1, y1), (x2, y2) in edges:
+        if (y1 > y) != (y2 > y) and x < x1 + (y - y1) * (x2 - x1) / (y2 - y1):
+            inside = not inside
+    return inside
+
+
+def _on_ring(x, y, ring):
+    return any(_on_segment(x, y, a, b) for a, b in zip(ring, ring[1:]))
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_district_point_check_matches_plain_point_in_polygon(spark, request, which):
+    folder = request.getfixturevalue(which)
+    con = duck(folder)
+    shapes = {}
+    for district, rings in con.execute("SELECT district, rings FROM district_bounds").fetchall():
+        shapes[district.strip().lower()] = [[(p["lon"], p["lat"]) for p in r] for r in rings]
+    rows = con.execute("SELECT record_id, district_name, geopoint_longitude, geopoint_latitude FROM interviews").fetchall()
+    con.close()
+    want = []
+    for rid, name, x, y in rows:
+        rings = shapes.get(name.strip().lower()) if name is not None else None
+        if rings is None or x is None or y is None:
+            want.append((rid, None))
+            continue
+        area = _in_ring(x, y, rings[0]) and not any(_in_ring(x, y, h) and not _on_ring(x, y, h) for h in rings[1:])
+        want.append((rid, not area))
+    got = spark_rows(spatial.district_point_check(spark, folder))
+    assert got == Counter(want)
+
+
+def test_standardize_column_names_follows_the_renaming_rules(spark, sf01):
+    cols = SurveyTables(spark, sf01).interviews.columns
+    want = []
+    for i, c in enumerate(cols, start=1):
+        new = {"_uuid": "uuid", "localisation_site": "idp_site"}.get(c, c)
+        if c == "uuid" and "_uuid" in cols:
+            new = "survey_uuid"
+        want.append((i, c, new.replace("/", "__")))
+    got = sorted(tuple(r) for r in ingest.standardize_column_names(spark, sf01).collect())
+    assert got == want
 
 
 def test_soft_duplicates_match_brute_force(spark, sf001):
