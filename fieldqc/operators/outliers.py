@@ -25,11 +25,15 @@ HIGH, LOW = "High outlier", "Low outlier"
 
 
 def long_values(df: DataFrame, columns: Iterable[str], key: str = "record_id",
-                by: Iterable[str] = ()) -> DataFrame:
-    """``key, by..., question, value`` for non-null values, one per distinct key."""
+                by: Iterable[str] = (), carry: Iterable[str] = ()) -> DataFrame:
+    """``key, by..., carry..., question, value`` for non-null values, one per distinct key.
+
+    ``carry`` columns ride along unchanged (they must not vary within a key),
+    so context needs no join back after the scan.
+    """
     by = list(by)
     pairs = [F.struct(F.lit(c).alias("question"), col_of(c).alias("value")) for c in columns]
-    long = df.select(key, *by, F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
+    long = df.select(key, *by, *carry, F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
     return long.dropDuplicates([key, *by, "question"])
 
 
@@ -104,7 +108,7 @@ LOG_ISSUE = "outlier (log distribution)"
 
 
 def check_outliers(df: DataFrame, columns: Iterable[str], by: Iterable[str] = (), k: float = 3.0,
-                   min_distinct: int = 3, key: str = "record_id") -> DataFrame:
+                   min_distinct: int = 3, key: str = "record_id", carry: Iterable[str] = ()) -> DataFrame:
     """Form-wide scan on normal and log scales together; the normal label wins.
 
     Groups (``by`` and column) with fewer than ``min_distinct`` distinct
@@ -112,9 +116,9 @@ def check_outliers(df: DataFrame, columns: Iterable[str], by: Iterable[str] = ()
     outlier; otherwise a positive value whose logarithm is outside the same
     fences computed over the logarithms of positive values is a log-scale one.
     """
-    by = list(by)
+    by, carry = list(by), list(carry)
     groups = by + ["question"]
-    long = long_values(df, columns, key, by).withColumn("x", F.col("value").cast("double"))
+    long = long_values(df, columns, key, by, carry).withColumn("x", F.col("value").cast("double"))
     lx = F.when(F.col("value") > 0, F.ln(F.col("value").cast("double")))
     stats = long.groupBy(*groups).agg(
         F.avg("x").alias("_m"), F.stddev_samp("x").alias("_s"),
@@ -129,4 +133,4 @@ def check_outliers(df: DataFrame, columns: Iterable[str], by: Iterable[str] = ()
     issue = (F.when(F.coalesce(normal, F.lit(False)), F.lit(NORMAL_ISSUE))
              .when(F.coalesce(in_log, F.lit(False)), F.lit(LOG_ISSUE)))
     return (j.withColumn("issue", issue).where(F.col("issue").isNotNull())
-            .select(key, *by, "question", "value", "issue"))
+            .select(key, *by, *carry, "question", "value", "issue"))

@@ -10,6 +10,7 @@ from fieldqc.functions import integral_columns
 from fieldqc.operators import checks, outliers, reports, timing
 from fieldqc.operators.prepare import form_integer_questions
 from fieldqc.plans.common import tables, validated, with_officer
+from fieldqc.session import ensure_checkpoint_dir
 
 
 def duplicate_uuid_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,13 +120,15 @@ def outlier_report(spark: SparkSession, folder: str) -> DataFrame:
     """Outliers over all valid interviews with site and enumerator context."""
     t = tables(spark, folder)
     cols = form_integer_columns(t.interviews, t.form_questions)
-    valid = validated(t).where(F.col("validity") == "Okay")
-    found = outliers.check_outliers(valid, cols)
+    # Validity reads the whole audit trail; the scan below uses the valid rows
+    # twice (statistics, then flags), so the valid record ids are stored once.
+    ensure_checkpoint_dir(spark)
+    ok = validated(t).where(F.col("validity") == "Okay").select("record_id").checkpoint(eager=True)
+    valid = t.interviews.join(ok, "record_id", "left_semi")
+    found = outliers.check_outliers(valid, cols, carry=["uuid", "idp_code", "enum_name", "today"])
     found = found.where((F.col("value") != P.NULLED_SENTINEL)
                         & ~F.col("question").isin(list(P.OUTLIER_REPORT_EXCLUDE)))
-    ctx = valid.select("record_id", "uuid", "idp_code", "enum_name", "today").dropDuplicates(["record_id"])
-    return found.join(ctx, "record_id").select("record_id", "uuid", "question", "value", "issue",
-                                               "idp_code", "enum_name", "today")
+    return found.select("record_id", "uuid", "question", "value", "issue", "idp_code", "enum_name", "today")
 
 
 def _duration_log(spark: SparkSession, folder: str) -> DataFrame:
