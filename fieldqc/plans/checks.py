@@ -9,8 +9,7 @@ from fieldqc import presets as P
 from fieldqc.functions import integral_columns
 from fieldqc.operators import checks, outliers, reports, timing
 from fieldqc.operators.prepare import form_integer_questions
-from fieldqc.plans.common import tables, validated, with_officer
-from fieldqc.session import ensure_checkpoint_dir
+from fieldqc.plans.common import tables, valid_interviews, validated, with_officer
 
 
 def duplicate_uuid_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,15 +39,10 @@ def sentinel_value_check(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("uuid", "record_id", "question", "old_value", "issue")
 
 
-def valid_rows(spark: SparkSession, folder: str) -> DataFrame:
-    t = tables(spark, folder)
-    return validated(t).where(F.col("validity") == "Okay")
-
-
 def rule_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The stored logic rules over each valid interview, one issue per hit and column."""
     t = tables(spark, folder)
-    flagged = checks.with_site_flags(valid_rows(spark, folder))
+    flagged = checks.with_site_flags(valid_interviews(spark, t))
     out = checks.check_rules(flagged, t.check_rules, keep=("uuid", "record_id"))
     return out.select("uuid", "record_id", "check_id", "question", "old_value", "issue")
 
@@ -120,12 +114,7 @@ def outlier_report(spark: SparkSession, folder: str) -> DataFrame:
     """Outliers over all valid interviews with site and enumerator context."""
     t = tables(spark, folder)
     cols = form_integer_columns(t.interviews, t.form_questions)
-    # Validity reads the whole audit trail; the scan below uses the valid rows
-    # twice (statistics, then flags), so the valid record ids are stored once.
-    ensure_checkpoint_dir(spark)
-    ok = validated(t).where(F.col("validity") == "Okay").select("record_id").checkpoint(eager=True)
-    valid = t.interviews.join(ok, "record_id", "left_semi")
-    found = outliers.check_outliers(valid, cols, carry=["uuid", "idp_code", "enum_name", "today"])
+    found = outliers.check_outliers(valid_interviews(spark, t), cols, carry=["uuid", "idp_code", "enum_name", "today"])
     found = found.where((F.col("value") != P.NULLED_SENTINEL)
                         & ~F.col("question").isin(list(P.OUTLIER_REPORT_EXCLUDE)))
     return found.select("record_id", "uuid", "question", "value", "issue", "idp_code", "enum_name", "today")

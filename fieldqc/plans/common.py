@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldqc.operators import prepare, timing
+from fieldqc.session import ensure_checkpoint_dir
 from fieldqc.sources import SurveyTables
 
 
@@ -26,6 +28,19 @@ def validated(t: SurveyTables, interviews: DataFrame | None = None) -> DataFrame
         t.interviews if interviews is None else interviews, t.audit_events, t.validity_overrides)
 
 
+def valid_interviews(spark: SparkSession, t: SurveyTables) -> DataFrame:
+    """Interview rows judged valid, with the interview table's own columns.
+
+    Validity reads the whole audit trail. Jobs that use the valid rows more
+    than once (statistics then flags, counts joined back) would repeat that
+    work on every use, so the valid record ids are computed once and stored
+    in the shared checkpoint folder; each use is then a semi join.
+    """
+    ensure_checkpoint_dir(spark)
+    ok = validated(t).where(F.col("validity") == "Okay").select("record_id").checkpoint(eager=True)
+    return t.interviews.join(ok, "record_id", "left_semi")
+
+
 def with_officer(t: SurveyTables, df: DataFrame) -> DataFrame:
     """Interview rows with ``site_code`` and the responsible ``officer``."""
     return prepare.assign_owner(df, t.site_frame, t.officer_areas)
