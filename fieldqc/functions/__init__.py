@@ -13,6 +13,7 @@ from fieldqc.functions.text import (
     is_blank,
     norm_change_type,
     norm_question,
+    phone_key,
     site_code,
     squish,
     strip_ws,

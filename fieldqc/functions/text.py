@@ -78,3 +78,14 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("TRUE")).when(~c, F.lit("FALSE"))
     return c.cast("string")
+
+
+def phone_key(c: Column, digits: int = 8) -> Column:
+    """A phone number reduced to its last ``digits`` digits, for matching across formats.
+
+    Exports write one number as ``+CCC 6xxxxxxx``, ``CCC6xxxxxxx`` or
+    ``06xxxxxxx``; only the national number is compared. Text with fewer
+    digits is not a usable number and gives null.
+    """
+    d = F.regexp_replace(c, r"[^0-9]", "")
+    return F.when(F.length(d) >= digits, F.substring(d, -digits, digits))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldqc import presets as P
-from fieldqc.functions import integral_columns
+from fieldqc.functions import integral_columns, phone_key
 from fieldqc.operators import checks, outliers, reports, timing
 from fieldqc.operators.prepare import form_integer_questions
 from fieldqc.plans.common import tables, valid_interviews, validated, with_officer
@@ -25,6 +25,14 @@ def duplicate_index_check(spark: SparkSession, folder: str, columns=("export_ind
     return checks.check_duplicate_values(df, columns, order="record_id", issue=P.ISSUE_DUPLICATE_VALUE)
 
 
+def duplicate_contact_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Informant phone numbers already given in an earlier interview, matched on the national number."""
+    df = tables(spark, folder).interviews.select("uuid", "record_id", "export_index", "ki_contact")
+    out = checks.check_shared_values(df, phone_key(F.col("ki_contact"), P.PHONE_NATIONAL_DIGITS), "ki_contact",
+                                     issue=P.ISSUE_SHARED_CONTACT)
+    return out.select("uuid", "record_id", "question", "old_value", "match_key", "issue")
+
+
 def other_text_check(spark: SparkSession, folder: str) -> DataFrame:
     """Free-text 'other' answers for recoding to listed choices."""
     out = checks.check_other_text(tables(spark, folder).interviews, keep=("uuid", "record_id"),

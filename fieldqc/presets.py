@@ -20,6 +20,9 @@ KEY_COLUMNS = ("record_id", "export_index")
 # Issue texts of the checks.
 ISSUE_DUPLICATE_UUID = "Duplicate uuid"
 ISSUE_DUPLICATE_VALUE = "Duplicate value"
+ISSUE_SHARED_CONTACT = "Informant phone number used in another interview"
+# Digits of a national mobile number, after the country code or trunk 0.
+PHONE_NATIONAL_DIGITS = 8
 ISSUE_DURATION = "Duration is lower or higher than the thresholds"
 ISSUE_OTHER = "Recode other"
 ISSUE_SENTINEL = "Possible value to be changed to NA"

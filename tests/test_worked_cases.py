@@ -211,3 +211,28 @@ def test_unknown_skip_controller_is_an_error(spark):
                                   "value string, dependants array<string>")
     with pytest.raises(ValueError):
         R.apply_skip_logic(spark.createDataFrame([("v",)], "a string"), rules)
+
+
+def test_shared_contact_numbers_match_on_the_national_number(spark):
+    from fieldqc.functions import phone_key
+    from fieldqc.operators.checks import check_shared_values
+
+    # Made-up numbers in the export's three formats, plus odd rows.
+    rows = [("u1", 1, 10, "+999 61234567"), ("u2", 2, 20, "99961234567"), ("u3", 3, 30, "061234567"),
+            ("u2", 4, 20, "99961234567"),            # identical re-export of u2
+            ("u1", 5, 40, "+999 61234567"),          # resubmission of u1: same interview, not a repeat
+            ("u4", 6, None, "061234567"),            # no export order: sorts last
+            ("u5", 7, 50, "0612"), ("u6", 8, 60, "0612"),  # too short to be a number
+            ("u7", 9, 70, None), ("u8", 10, 80, "n/a"),
+            (None, 11, 5, "061234567"),              # no interview id
+            ("u9", 12, 90, "068888888")]
+    rows += [(f"h{i}", 100 + i, 100 + i, "068888888") for i in range(40)]  # a very common number
+    df = spark.createDataFrame(rows, "uuid string, record_id long, export_index long, ki_contact string")
+    got = check_shared_values(df, phone_key(F.col("ki_contact")), "ki_contact", issue="shared").collect()
+    by_key = {}
+    for r in got:
+        by_key.setdefault(r.match_key, []).append(r.record_id)
+    assert sorted(by_key["61234567"]) == [2, 3, 4, 6]
+    assert sorted(by_key["68888888"]) == [100 + i for i in range(40)]
+    assert set(by_key) == {"61234567", "68888888"}
+    assert all(r.question == "ki_contact" and r.issue == "shared" for r in got)
