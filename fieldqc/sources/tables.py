@@ -4,7 +4,7 @@ A folder holds one Parquet dataset per table. Growing tables (interviews,
 audit events, logs, the sampling frame) are read lazily so that filters and
 column pruning reach the scan. Configuration tables (form, rules, officer
 areas, district shapes) are small by nature; :func:`broadcast_bounded`
-broadcasts them only after checking their row count.
+broadcasts them only after checking their row count and size.
 """
 
 from __future__ import annotations
@@ -27,10 +27,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def broadcast_bounded(df: DataFrame, limit: int = CONFIG_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``limit`` rows, else leave the join to the planner."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+# Largest serialized size of a table the jobs will broadcast.
+BROADCAST_BYTE_LIMIT = 64 << 20
+
+
+def broadcast_bounded(df: DataFrame, limit: int = CONFIG_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``df`` if it has at most ``limit`` rows and ``max_bytes`` of data.
+
+    One job reads at most ``limit + 1`` rows and sums their JSON size (an
+    upper bound on the broadcast size for the nested shapes and lists these
+    tables hold). A larger table is left to the planner's shuffle join.
+    """
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    row = df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
+    return F.broadcast(df) if row["n"] <= limit and (row["b"] or 0) <= max_bytes else df
 
 
 def collect_bounded(df: DataFrame, limit: int = CONFIG_ROW_LIMIT, what: str = "table") -> list:

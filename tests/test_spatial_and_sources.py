@@ -125,3 +125,28 @@ def test_merge_versioned_keeps_old_versions(spark):
     merged = merge_versioned(spark, df, path, merge)
     assert merged.count() == 1
     assert sorted(r.version for r in spark.read.parquet(path).select("version").distinct().collect()) == [1, 2]
+
+
+def test_broadcast_only_within_rows_and_bytes(spark):
+    from fieldqc.sources.tables import broadcast_bounded
+
+    df = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "k int, v string")
+    other = spark.range(10).withColumnRenamed("id", "k")
+
+    def broadcasts(side):
+        return "BroadcastHashJoin" in other.join(side, "k")._jdf.queryExecution().executedPlan().toString()
+
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        assert broadcasts(broadcast_bounded(df, limit=100))
+        assert not broadcasts(broadcast_bounded(df, limit=10))
+        assert not broadcasts(broadcast_bounded(df, limit=100, max_bytes=1000))
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
