@@ -79,6 +79,13 @@ def reconcile_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     raw = t.interviews
     clean, applied = C.apply_log(raw, t.cleaning_log, t.deletion_log)
+    # Clean data, applied edits and removals are each read several times
+    # below; they are stored once in the shared folder instead of re-applying
+    # the log for every use.
+    ensure_checkpoint_dir(spark)
+    clean = clean.checkpoint(eager=True)
+    applied = applied.checkpoint(eager=True)
+    removed = C.removed_uuids(t.cleaning_log, t.deletion_log).checkpoint(eager=True)
     diff = C.cell_diff(raw, clean)
     logged = applied.select("uuid", "record_id", "question", F.col("new_value").alias("logged_value"),
                             F.lit(True).alias("_logged"))
@@ -91,7 +98,6 @@ def reconcile_cleaning(spark: SparkSession, folder: str) -> DataFrame:
         .when(C.tokens(F.col("new_value")) != C.tokens(F.col("logged_value")), F.lit("value_mismatch"))
         .alias("status"))
     cells = cells.where(F.col("status").isNotNull())
-    removed = C.removed_uuids(t.cleaning_log, t.deletion_log)
     raw_ids = raw.select("uuid").distinct()
     clean_ids = clean.select("uuid").distinct()
     not_applied = clean_ids.join(removed, "uuid", "left_semi").withColumn("status", F.lit("deletion_not_applied"))
