@@ -236,3 +236,44 @@ def test_shared_contact_numbers_match_on_the_national_number(spark):
     assert sorted(by_key["68888888"]) == [100 + i for i in range(40)]
     assert set(by_key) == {"61234567", "68888888"}
     assert all(r.question == "ki_contact" and r.issue == "shared" for r in got)
+
+
+def _shared_brute_force(rows, digits=8):
+    keyed = []
+    for uuid, rid, order, contact in rows:
+        d = "".join(ch for ch in (contact or "") if ch.isdigit())
+        if uuid is not None and len(d) >= digits:
+            keyed.append((uuid, rid, order, d[-digits:]))
+    first = {}
+    for uuid, _, order, k in keyed:
+        rank = (order is None, order if order is not None else 0, uuid)
+        if k not in first or rank < first[k]:
+            first[k] = rank
+    groups = {}
+    for uuid, _, _, k in keyed:
+        groups.setdefault(k, set()).add(uuid)
+    return sorted((rid, k) for uuid, rid, _, k in keyed if len(groups[k]) > 1 and uuid != first[k][2])
+
+
+def test_shared_values_agree_with_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from fieldqc.functions import phone_key
+    from fieldqc.operators.checks import check_shared_values
+
+    # Made-up numbers drawn from a few national numbers in the export's formats.
+    numbers = st.sampled_from(["+999 61111111", "99961111111", "061111111", "062222222", "+999 62222222",
+                               "0633", None, "", "abc"])
+    row = st.tuples(st.sampled_from(["a", "b", "c", "d", None]), st.one_of(st.none(), st.integers(0, 5)), numbers)
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(row, max_size=12))
+    def check(drawn):
+        rows = [(u, i, o, c) for i, (u, o, c) in enumerate(drawn)]
+        df = spark.createDataFrame(rows, "uuid string, record_id long, export_index long, ki_contact string")
+        got = sorted((r.record_id, r.match_key) for r in
+                     check_shared_values(df, phone_key(F.col("ki_contact")), "ki_contact").collect())
+        assert got == _shared_brute_force(rows)
+
+    check()
