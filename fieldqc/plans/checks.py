@@ -55,6 +55,19 @@ def rule_checks(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("uuid", "record_id", "check_id", "question", "old_value", "issue")
 
 
+def rule_checks_by_officer(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule findings each field officer receives: rows and distinct interviews per officer and rule.
+
+    The officer is attached to the valid rows before the rules run, so the
+    findings need no join back; the counts are one partial aggregate.
+    """
+    t = tables(spark, folder)
+    flagged = checks.with_site_flags(with_officer(t, valid_interviews(spark, t)))
+    out = checks.check_rules(flagged, t.check_rules, keep=("uuid", "record_id", "officer"))
+    return out.groupBy("officer", "check_id").agg(F.count(F.lit(1)).alias("findings"),
+                                                  F.count_distinct("uuid").alias("interviews"))
+
+
 def _counted(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     cols = t.interviews.select("uuid", "record_id", "start", "end", "idp_code", "localisation_region",

@@ -181,3 +181,15 @@ def test_reconcile_cleaning_findings_trace_back(spark, request, which):
     want |= {k for k in logged if k in changed
              and sorted((logged[k] or "").split()) != sorted((changed[k] or "").split())}
     assert {(r.uuid, r.record_id, r.question) for r in got} == want
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_rule_checks_by_officer_counts_the_rule_findings(spark, request, which):
+    folder = request.getfixturevalue(which)
+    owners = reference_sql()["assign_officer"].strip().rstrip(";")
+    want = f"""SELECT o.officer, r.check_id, count(*) AS findings, count(DISTINCT r.uuid) AS interviews
+        FROM ({rule_checks_sql(folder)}) r
+        JOIN (SELECT DISTINCT record_id, officer FROM ({owners})) o USING (record_id)
+        GROUP BY o.officer, r.check_id"""
+    got = spark_rows(checks.rule_checks_by_officer(spark, folder))
+    assert got == sql_rows(folder, want) and len(got) > 0
