@@ -16,7 +16,7 @@ from fieldqc.functions import (
 from fieldqc.operators import prepare
 from fieldqc.operators.timing import dedupe_events
 from fieldqc.plans.common import dataset_table, tables, validated
-from fieldqc.sources.files import classify_payload_lines
+from fieldqc.sources.files import classify_payload_lines, land_payload_lines
 from fieldqc.sources.sinks import write_run
 
 
@@ -232,3 +232,8 @@ def classify_fetched_audits(interviews: DataFrame, fetched_lines: DataFrame) ->
     return out.select("uuid", "audit_url",
                       F.coalesce(F.col("payload_class"), F.lit("missing")).alias("payload_class"),
                       F.coalesce(F.col("data_lines"), F.lit(0).cast("long")).alias("data_lines"))
+
+
+def land_fetched_audits(interviews: DataFrame, fetched_lines: DataFrame) -> DataFrame:
+    """The events of every usable fetched body, ready to append to the landed trail table."""
+    return land_payload_lines(fetched_lines, classify_fetched_audits(interviews, fetched_lines))

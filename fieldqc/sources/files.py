@@ -143,6 +143,36 @@ def classify_payload_lines(lines: DataFrame, key: str = "uuid", line_no: str = "
     return per_key.select(key, cls.alias("payload_class"), data_lines.alias("data_lines"))
 
 
+def land_payload_lines(lines: DataFrame, classes: DataFrame, key: str = "uuid", line_no: str = "line_no",
+                       text: str = "line", max_fields: int = 32) -> DataFrame:
+    """Events of the usable bodies: ``key, seq, event, node, start, end``.
+
+    Fields are taken by the position their name has in the body's own header
+    line, so columns may come in any order. ``seq`` counts lines after the
+    header. Each line is parsed as CSV (quoted fields may hold commas) into
+    at most ``max_fields`` fields; a number that does not parse is null.
+    """
+    usable = classes.where(F.col("payload_class") == "usable").select(key)
+    body = lines.join(usable, key, "left_semi")
+    headers = body.groupBy(key).agg(F.min_by(F.col(text), F.col(line_no)).alias("_h"),
+                                    F.min(line_no).alias("_h_no"))
+    names = F.transform(F.split(F.col("_h"), ","), lambda x: F.lower(F.regexp_replace(x, r'^\s+|\s+$|"', "")))
+    headers = headers.select(key, "_h_no", *[F.array_position(names, f).cast("int").alias(f"_p_{f}")
+                                             for f in REQUIRED_AUDIT_FIELDS])
+    schema = ", ".join(f"f{i} string" for i in range(max_fields))
+    rows = (body.join(headers, key)
+            .where((F.col(line_no) > F.col("_h_no")) & ~F.coalesce(F.col(text).rlike(r"^\s*$"), F.lit(True)))
+            .withColumn("_f", F.from_csv(F.regexp_replace(F.col(text), r"\r$", ""), schema)))
+    fields = F.array(*[F.col(f"_f.f{i}") for i in range(max_fields)])
+
+    def at(name):
+        return F.element_at(fields, F.col(f"_p_{name}"))
+
+    return rows.select(key, (F.col(line_no) - F.col("_h_no")).cast("long").alias("seq"),
+                       at("event").alias("event"), F.coalesce(at("node"), F.lit("")).alias("node"),
+                       at("start").try_cast("long").alias("start"), at("end").try_cast("long").alias("end"))
+
+
 def _cell_text(cell, shared):
     kind = cell.get("t")
     v = cell.find("{*}v")

@@ -150,3 +150,19 @@ def test_broadcast_only_within_rows_and_bytes(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_land_usable_payload_lines_by_header_position(spark):
+    # Bodies made up for the test: reordered and quoted header, quoted node with a comma, CRLF, bad rows.
+    bodies = {
+        "u1": ['"start","END",event,node\r', '1,2,question,"/a,b"\r', '5,,form exit,\r'],
+        "u2": ["event,node,start,end", "question,/c,x,4", "", "q,/d,7,8"],
+        "u3": ["time,where", "1,2"],
+        "u4": ["Attachment not found"],
+    }
+    lines = spark.createDataFrame([(k, i, line) for k, b in bodies.items() for i, line in enumerate(b)],
+                                  "uuid string, line_no long, line string")
+    classes = files.classify_payload_lines(lines)
+    got = sorted(tuple(r) for r in files.land_payload_lines(lines, classes).collect())
+    assert got == [("u1", 1, "question", "/a,b", 1, 2), ("u1", 2, "form exit", "", 5, None),
+                   ("u2", 1, "question", "/c", None, 4), ("u2", 3, "q", "/d", 7, 8)]
