@@ -277,3 +277,29 @@ def test_shared_values_agree_with_brute_force(spark):
         assert got == _shared_brute_force(rows)
 
     check()
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_applying_a_diff_as_a_log_leaves_no_diff(spark, folder_name):
+    """cell_diff(a, b) turned into a returned log and applied to a gives b again."""
+    import os
+
+    from fieldqc.operators import repair as Rp
+    from fieldqc.operators.prepare import one_row_per_key
+    from fieldqc.sources import read_table
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    raw = read_table(spark, folder, "interviews").where(F.col("uuid").isNotNull())
+    a = one_row_per_key(one_row_per_key(raw, "record_id"), "uuid", order=["export_index", "record_id"])
+    b = Rp.null_sentinels(Rp.apply_repairs(a, Rp.ORDERED_REPAIRS))
+    diff = C.cell_diff(a, b)
+    log = diff.select(
+        "uuid", "question", "old_value", "new_value",
+        F.when(F.col("new_value").isNull(), F.lit("blank_response")).otherwise(F.lit("change_response"))
+        .alias("change_type"),
+        F.lit(None).cast("string").alias("issue"), F.lit(None).cast("string").alias("check_id"),
+        F.lit(dt.date(2026, 5, 1)).alias("returned_on"))
+    no_deletions = spark.createDataFrame([], "uuid string, reason string, logged_on date")
+    clean, _ = C.apply_log(a, log, no_deletions)
+    assert diff.count() > 0
+    assert C.cell_diff(clean, b).count() == 0
