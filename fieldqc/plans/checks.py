@@ -135,7 +135,8 @@ def outlier_report(spark: SparkSession, folder: str) -> DataFrame:
     """Outliers over all valid interviews with site and enumerator context."""
     t = tables(spark, folder)
     cols = form_integer_columns(t.interviews, t.form_questions)
-    found = outliers.check_outliers(valid_interviews(spark, t), cols, carry=["uuid", "idp_code", "enum_name", "today"])
+    found = outliers.check_outliers(valid_interviews(spark, t), cols,
+                                    carry=["uuid", "idp_code", "enum_name", "today"])
     found = found.where((F.col("value") != P.NULLED_SENTINEL)
                         & ~F.col("question").isin(list(P.OUTLIER_REPORT_EXCLUDE)))
     return found.select("record_id", "uuid", "question", "value", "issue", "idp_code", "enum_name", "today")
