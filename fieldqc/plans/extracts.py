@@ -37,9 +37,13 @@ REFERRAL_KEYS = ["uuid", "referral_name", "referral_phone"]
 
 def referral_rows(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
-    df = validated(t).where(F.col("validity") == "Okay")
-    df = df.withColumn("referral_yn", prepare.recode_prefix(F.col("referral_person"), P.REFERRAL_CODES))
-    df = with_officer(t, df.where(F.col("referral_yn") == "Yes"))
+    return referrals_from(with_officer(t, validated(t).where(F.col("validity") == "Okay")))
+
+
+def referrals_from(valid: DataFrame) -> DataFrame:
+    """One referral row per contact from valid interview rows that carry their ``officer``."""
+    df = valid.withColumn("referral_yn", prepare.recode_prefix(F.col("referral_person"), P.REFERRAL_CODES))
+    df = df.where(F.col("referral_yn") == "Yes")
     first = F.min(F.struct("export_index", "record_id", "officer", "idp_code", "ki_name"))
     per = df.groupBy(*REFERRAL_KEYS).agg(first.alias("_f"))
     return per.select("uuid", F.col("_f.officer").alias("officer"), F.col("_f.idp_code").alias("idp_code"),

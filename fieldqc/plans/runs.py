@@ -79,7 +79,7 @@ def daily_monitoring_run(spark: SparkSession, folder: str, cutoff: str = P.PREVI
     log = daily_checks(new, valid, t.check_rules, form_integer_columns(df, t.form_questions))
     log = checks.suppress_issues(log, P.SUPPRESSED_ISSUES, P.SUPPRESSED_QUESTIONS)
     write_by_owner(log, f"{root}/issue_logs", run_id=run_id)
-    referrals = extracts.referral_rows(spark, folder)
+    referrals = extracts.referrals_from(valid)
     append_by_owner(spark, referrals, f"{output_root(spark)}/{dataset_table('referrals', folder)}",
                     extracts.REFERRAL_KEYS)
     gps = G.geo_extract(df)
