@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldqc.llm import licences, packing, quality, sharding, token_counts
+from fieldqc.llm import leaks, licences, packing, quality, sharding, token_counts
 from fieldqc.llm.encoder import vocabulary_path
 from fieldqc.session import run_path
 from fieldqc.sources.tables import read_table
@@ -84,3 +84,11 @@ def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """The documents' tokens packed into sequences."""
     pieces = packing.cut_documents(docs, vocabulary_path(VOCABULARY), SEQUENCE_TOKENS, DOCUMENT_END)
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in a ten-word passage of the benchmark, and the items they come from."""
+    found = leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    n_hit = leaks.covered_words(F.col("hits"))
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
