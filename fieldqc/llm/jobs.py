@@ -6,10 +6,10 @@ tables and add compact digests of the results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldqc.llm import leaks, licences, packing, quality, sharding, token_counts
+from fieldqc.llm import leaks, licences, packing, private, quality, sharding, token_counts
 from fieldqc.llm.encoder import vocabulary_path
 from fieldqc.session import run_path
 from fieldqc.sources.tables import read_table
@@ -92,3 +92,17 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     n_hit = leaks.covered_words(F.col("hits"))
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data per document: counts by kind, where each stands, and the terms that disclose it."""
+    found = private.find_private(read_table(spark, folder, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("entities", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, private.PATTERNS), F.sha2(joined(F.col("entities")), 256).alias("base_sha256"),
+                        joined(F.concat("entities", "terms")).alias("spans"))

@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldqc.llm.screen import bit_table, may_hold
 from fieldqc.sources.tables import broadcast_bounded
 
 # Runs of letters, digits and any non-ASCII characters.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Size of the bit table that screens windows before any string is built. It never grows; with many more
-# benchmark windows than bits it screens less and the exact comparison does more.
-SCREEN_LONGS = 1 << 14
-
 
 def words_of(text: Column) -> Column:
     """Words of a text as they stand; case is folded when windows are compared."""
@@ -67,21 +64,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 10, doc_id:
     """
     windows = benchmark_windows(benchmark, length)
     lengths = sorted(r["n"] for r in windows.select("n").distinct().collect())  # at most `length` rows
-    slot = F.shiftrightunsigned("screen", 6).bitwiseAND(SCREEN_LONGS - 1)
-    bits = windows.groupBy(slot.alias("slot")).agg(F.bit_or(F.expr("shiftleft(1L, cast(screen & 63 as int))")).alias("bits"))
-    table = (docs.sparkSession.range(SCREEN_LONGS).withColumnRenamed("id", "slot").join(bits, "slot", "left")
-             .agg(F.sort_array(F.collect_list(F.struct("slot", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))).alias("t"))
-             .select("t.bits"))
-
     words, codes = F.col("words"), F.col("codes")
 
     def found(n: int) -> Column:
         """Windows of ``n`` words whose hash is in the bit table. Words are reached by index: slices would copy the text each time."""
-        def passes(h: Column) -> Column:
-            slot = F.shiftrightunsigned(h, 6).bitwiseAND(SCREEN_LONGS - 1).cast("int")
-            return F.getbit(F.col("screen")[slot], h.bitwiseAND(63).cast("int")) == 1
-
-        return F.transform(F.filter(_starts(words, n), lambda start: passes(F.col(f"hashes_{n}")[start])), lambda start: F.struct(
+        return F.transform(F.filter(_starts(words, n), lambda start: may_hold(F.col("screen"), F.col(f"hashes_{n}")[start])), lambda start: F.struct(
             start.alias("start"), (start + n).alias("end"),
             F.translate(F.concat_ws(" ", *[words[start + k] for k in range(n)]), UPPER, LOWER).alias("window")))
 
@@ -89,7 +76,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 10, doc_id:
         return F.transform(_starts(words, n), lambda start: _screen_hash(codes, start, n)).alias(f"hashes_{n}")
 
     coded = docs.select(docs[doc_id].alias("id"), words_of(docs[text]).alias("words")).withColumn("codes", F.transform("words", _word_hash))
-    scanned = coded.select("id", "words", table.scalar().alias("screen"), *map(hashes, lengths))
+    scanned = coded.select("id", "words", bit_table(windows, "screen").alias("screen"), *map(hashes, lengths))
     none = F.array().cast("array<struct<start:int,end:int,window:string>>")
     return (
         scanned.select("id", F.size("words").alias("n_words"), F.explode_outer(F.concat(none, *map(found, lengths))).alias("w"))
