@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldqc.llm import leaks, licences, packing, private, quality, sharding, token_counts
+from fieldqc.llm import leaks, licences, packing, page_text, private, quality, sharding, token_counts
 from fieldqc.llm.encoder import vocabulary_path
 from fieldqc.session import run_path
 from fieldqc.sources.tables import read_table
@@ -106,3 +106,8 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, private.PATTERNS), F.sha2(joined(F.col("entities")), 256).alias("base_sha256"),
                         joined(F.concat("entities", "terms")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text and its length for every web page."""
+    return page_text.extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
