@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldqc.llm import leaks, licences, packing, page_text, private, quality, sharding, token_counts
+from fieldqc.llm import leaks, licences, near_copies, packing, page_text, private, quality, sharding, token_counts
 from fieldqc.llm.encoder import vocabulary_path
 from fieldqc.session import run_path
 from fieldqc.sources.tables import read_table
@@ -111,3 +111,9 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text and its length for every web page."""
     return page_text.extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by near copies, each named by its smallest document id."""
+    return near_copies.group_near_copies(read_table(spark, folder, "documents")).select(
+        "doc_id", F.col("n_grams").alias("n_shingles"), F.col("group_id").alias("component_id"), "n_links")
