@@ -117,8 +117,10 @@ def disclosing_terms(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Counts are over distinct texts, so a text copied a thousand times proves
     nothing. Pairs are formed only between an entity and the few words beside
-    it, and only terms that meet one entity in LEAST_TEXTS texts are counted in
-    the rest of the corpus. A corpus without entities gives an empty result.
+    it. A term stands in at least as many texts as it stands beside any entity
+    in; only terms that could still disclose enough by that count are counted
+    in the rest of the corpus, which leaves out all common words. A corpus
+    without entities gives an empty result.
     """
     whole = _whole(docs, doc_id, text)
     texts = whole.select(F.count_distinct("content").alias("n"))
@@ -126,12 +128,18 @@ def disclosing_terms(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                    .select("content", "pair.*").distinct())
     met = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") >= LEAST_TEXTS)
     named = pairs.select("entity", "content").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("named"))
-    held = (_screened(whole.select("content", "text"), met.select("term").distinct())
+    beside = pairs.select("term", "content").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("beside"))
+
+    def share(held: str) -> Column:
+        n = F.col("texts").cast("double")
+        return F.try_divide(F.log(n * F.col("met") / (F.col("named") * F.col(held))), F.log(n / F.col("named")))
+
+    possible = stored(met.join(named, "entity").join(beside, "term").withColumn("texts", texts.scalar())
+                      .where(share("beside") >= GENERALISE))
+    held = (_screened(whole.select("content", "text"), possible.select("term").distinct())
             .select("term", "content").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("held")))
-    n = F.col("texts").cast("double")
-    share = F.try_divide(F.log(n * F.col("met") / (F.col("named") * F.col("held"))), F.log(n / F.col("named")))
-    return (met.join(named, "entity").join(held, "term").withColumn("texts", texts.scalar())
-            .groupBy("term").agg(F.max(share).alias("share")).where(F.col("share") >= GENERALISE))
+    return (possible.join(held, "term").groupBy("term").agg(F.max(share("held")).alias("share"))
+            .where(F.col("share") >= GENERALISE))
 
 
 def _term_patterns(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
