@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldqc.llm import leaks, licences, near_copies, packing, page_text, private, quality, sharding, token_counts
+from fieldqc.llm import leaks, licences, near_copies, packing, page_text, private, quality, repeats, sharding, token_counts
 from fieldqc.llm.encoder import vocabulary_path
 from fieldqc.session import run_path
 from fieldqc.sources.tables import read_table
@@ -117,3 +117,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by near copies, each named by its smallest document id."""
     return near_copies.group_near_copies(read_table(spark, folder, "documents")).select(
         "doc_id", F.col("n_grams").alias("n_shingles"), F.col("group_id").alias("component_id"), "n_links")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the 200-byte passages that stand anywhere else too."""
+    return repeats.find_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), "kept_sha256")

@@ -44,24 +44,26 @@ def let_workers_import(spark: SparkSession) -> None:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, (paths, root)))
 
 
-def map_texts(docs: DataFrame, fields: str, fn: Callable[[list[str]], dict[str, list]],
-              keys: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
+def map_texts(docs: DataFrame, fields: str, fn: Callable[..., dict[str, list]],
+              keys: tuple[str, ...] = ("doc_id",), text: str = "text", beside: str | None = None) -> DataFrame:
     """Keep ``keys`` and add ``fields`` (a DDL string) computed by ``fn`` from the texts.
 
     ``fn`` gets a list of whole texts, null ones as empty, and returns a list
-    or array per field, one value per text. No other column is read, so extra
-    columns of any name do no harm.
+    or array per field, one value per text. With ``beside``, it also gets that
+    column's values as an Arrow array. No other column is read, so extra columns
+    of any name do no harm.
     """
     let_workers_import(docs.sparkSession)
-    chosen = docs.select(*[docs[k] for k in keys], F.coalesce(docs[text], F.lit("")).alias("__text"))
-    schema = T.StructType([*chosen.schema.fields[:-1], *T.StructType.fromDDL(fields).fields])
+    chosen = docs.select(*[docs[k] for k in keys], F.coalesce(docs[text], F.lit("")).alias("__text"),
+                         *([docs[beside].alias("__beside")] if beside else []))
+    schema = T.StructType([*chosen.schema.fields[:len(keys)], *T.StructType.fromDDL(fields).fields])
     arrow = to_arrow_schema(schema)
     n = len(keys)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch, n):
-                made = fn(part.column(n).to_pylist())
+                made = fn(part.column(n).to_pylist(), *part.columns[n + 1:])
                 columns = [*part.columns[:n], *(made[f.name] for f in schema.fields[n:])]
                 yield pa.RecordBatch.from_arrays(
                     [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type)
