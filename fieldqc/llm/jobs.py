@@ -75,9 +75,26 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass every adaptive quality rule."""
-    judged = quality.judge_quality(docs).where(F.size("failed_rules") == 0)
-    return docs.join(judged.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Documents that pass every adaptive quality rule. Rows that share an id stay if one of them passes."""
+    passed = quality.judge_quality(docs).where(F.size("failed_rules") == 0)
+    return docs.join(passed.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The document with the smallest id of every group of near copies, once."""
+    first = near_copies.group_near_copies(docs).where("doc_id = group_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+
+
+def drop_leaked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without any passage of the folder's benchmark."""
+    found = leaks.find_leaks(docs, read_table(spark, folder, "benchmark")).where(F.size("hits") > 0)
+    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def sanitise_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, with personal data generalised or removed from their texts."""
+    return private.sanitise(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
