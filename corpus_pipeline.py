@@ -15,6 +15,9 @@ from fieldqc.sources.tables import read_table
 
 STAGES = [
     ("quality rules", jobs.keep_good_documents),
+    ("near copies", jobs.keep_one_of_near_copies),
+    ("benchmark decontamination", jobs.drop_leaked_documents),
+    ("personal data", jobs.sanitise_documents),
     ("best-fit packing", jobs.pack_documents),
 ]
 
