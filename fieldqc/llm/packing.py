@@ -41,17 +41,28 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int,
                      encode, (doc_id,), text).select(doc_id, F.inline("pieces"))
 
 
-def plan_sequences(available: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
+Plan = list[tuple[tuple[int, ...], int]]
+
+
+def plan_sequences(available: dict[int, int], capacity: int) -> Plan:
     """Combinations of lengths that share a sequence of ``capacity``, each with how often it is used.
 
     Works on counts per length, so its cost does not depend on the number of
-    pieces. From the longest length down, the single, pair or triple whose sum
-    fills the rest of the sequence exactly is used as often as the counts
-    allow. The rest is packed best-fit: the longest length left goes into the
-    fullest open sequence that takes it.
+    pieces. Exact pairs and triples leave no gap, but use up short pieces that
+    may fill more elsewhere; so the plan is made with singles only, with pairs
+    and with triples, and the one with the fewest sequences is taken.
+    """
+    plans = [_plan(available, capacity, partners) for partners in (1, 2, 3)]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _plan(available: dict[int, int], capacity: int, partners: int) -> Plan:
+    """From the longest length down, up to ``partners`` lengths whose sum fills the rest of the sequence exactly are used
+    as often as the counts allow. What remains is packed best-fit: the longest length left goes into the fullest open
+    sequence that takes it.
     """
     left = {n: c for n, c in available.items() if c > 0}
-    plan: list[tuple[tuple[int, ...], int]] = []
+    plan: Plan = []
 
     pairs: dict[int, list[tuple[int, int]]] = defaultdict(list)
     for a, b in combinations_with_replacement(sorted(left, reverse=True), 2):
@@ -68,9 +79,11 @@ def plan_sequences(available: dict[int, int], capacity: int) -> list[tuple[tuple
     def complements(gap: int) -> Iterator[tuple[int, ...]]:
         """Singles, pairs and triples of lengths with this sum."""
         yield (gap,) if gap else ()
-        yield from pairs[gap]
-        for a in [n for n in left if n < gap and left[n]]:
-            yield from ((a, b, c) for b, c in pairs[gap - a] if a >= b and left[a])
+        if partners > 1:
+            yield from pairs[gap]
+        if partners > 2:
+            for a in [n for n in left if n < gap and left[n]]:
+                yield from ((a, b, c) for b, c in pairs[gap - a] if a >= b and left[a])
 
     for longest in sorted(left, reverse=True):
         for rest in complements(capacity - longest):
