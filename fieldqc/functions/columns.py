@@ -38,11 +38,3 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 def string_columns(df: DataFrame) -> list[str]:
     return _fields(df, (T.StringType,))
-
-
-def require_columns(df: DataFrame, names, what: str = "input") -> None:
-    """Fail early, naming every missing column."""
-    present = set(df.columns)
-    missing = [n for n in names if n not in present]
-    if missing:
-        raise ValueError(f"{what} lacks columns: {', '.join(missing)}")

@@ -36,8 +36,8 @@ def site_code(c: Column) -> Column:
 
 
 def title_words(c: Column) -> Column:
-    """Each white-space separated word capitalised, the rest lower-case."""
-    return F.initcap(squish(c))
+    """Each word capitalised, the rest lower-case; a word begins after white space or a hyphen."""
+    return F.array_join(F.transform(F.split(squish(c), "(?<=-)"), F.initcap), "")
 
 
 def district_key(c: Column) -> Column:
@@ -80,12 +80,12 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-def phone_key(c: Column, digits: int = 8) -> Column:
-    """A phone number reduced to its last ``digits`` digits, for matching across formats.
+def phone_key(c: Column, country_code: str) -> Column:
+    """A phone number as its digits without the home country's code or leading 0, for matching across formats.
 
-    Exports write one number as ``+CCC 6xxxxxxx``, ``CCC6xxxxxxx`` or
-    ``06xxxxxxx``; only the national number is compared. Text with fewer
-    digits is not a usable number and gives null.
+    Exports write one number as ``+CCC 6xxxxxxx``, ``00CCC6xxxxxxx``,
+    ``CCC6xxxxxxx`` or ``06xxxxxxx``. Numbers of other countries keep their
+    code. Text without digits gives null.
     """
-    d = F.regexp_replace(c, r"[^0-9]", "")
-    return F.when(F.length(d) >= digits, F.substring(d, -digits, digits))
+    digits = F.regexp_replace(c, "[^0-9]", "")
+    return F.nullif(F.regexp_replace(digits, f"^(?:(?:00)?{country_code}|0(?!0))0?", ""), F.lit(""))

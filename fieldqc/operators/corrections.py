@@ -26,6 +26,7 @@ from fieldqc.functions import (
 )
 from fieldqc.functions.text import strip_ws
 from fieldqc.operators.prepare import apply_deletions, one_row_per_key
+from fieldqc.session import ensure_checkpoint_dir
 
 CHANGE, BLANK, KEEP, REMOVE = "change_response", "blank_response", "no_action", "remove_survey"
 CHANGE_TYPES = (CHANGE, BLANK, KEEP, REMOVE)
@@ -122,13 +123,14 @@ def removed_uuids(log: DataFrame, deletion_log: DataFrame) -> DataFrame:
     return a.unionByName(b).where(F.col("uuid").isNotNull()).distinct()
 
 
-def cell_edits(df: DataFrame, log: DataFrame) -> DataFrame:
+def cell_edits(reviewed: DataFrame) -> DataFrame:
     """The edits to apply: ``uuid, question, new_value`` (null to blank), one per cell.
 
-    Only entries without review findings count. Where a cell has both a change
-    and a blank, the later returned one wins, then the change.
+    ``reviewed`` comes from :func:`review_log`; only entries without findings
+    count. Where a cell has both a change and a blank, the later returned one
+    wins, then the change.
     """
-    ok = review_log(df, log).where(F.size("findings") == 0).where(F.col("kind").isin(CHANGE, BLANK))
+    ok = reviewed.where(F.size("findings") == 0).where(F.col("kind").isin(CHANGE, BLANK))
     ranked = F.struct(F.col("returned_on"), (F.col("kind") == CHANGE).alias("is_change"),
                       F.when(F.col("kind") == CHANGE, F.col("new_value")).alias("value"))
     return (ok.groupBy("uuid", "question").agg(F.max(ranked).alias("_e"))
@@ -175,16 +177,16 @@ def apply_log(df: DataFrame, log: DataFrame, deletion_log: DataFrame) -> tuple[D
     ``applied`` is ``uuid, record_id, question, new_value`` (typed value as
     text, null for blanks), one row per submission and edited cell.
 
-    Only columns that some edit names are rewritten; their names are
-    collected from the edits, which are bounded by the table's width.
+    Only columns that some edit names are rewritten. The edits are stored once
+    in the shared folder, so the log is reviewed once for all their uses.
     """
-    from fieldqc.sources.tables import collect_bounded
-
+    ensure_checkpoint_dir(df.sparkSession)
     kept = df.join(removed_uuids(log, deletion_log), "uuid", "left_anti")
-    edits = cell_edits(df, log)
+    edits = cell_edits(review_log(df, log)).checkpoint(eager=True)
     per_uuid = edits.groupBy("uuid").agg(
         F.map_from_entries(F.collect_list(F.struct("question", "new_value"))).alias("_edits"))
-    edited = {r[0] for r in collect_bounded(edits.select("question").distinct(), limit=10_000, what="edited columns")}
+    # Reviewed edits name columns of the table only, so there are no more names than columns.
+    edited = {r[0] for r in edits.select("question").distinct().collect()}
     names = [c for c in df.columns if c != "uuid" and c in edited]
     clean = apply_cell_map(kept.join(per_uuid, "uuid", "left"), "_edits", names).drop("_edits")
     subs = kept.select("uuid", "record_id").distinct()
@@ -221,22 +223,23 @@ DIFF_IGNORE = ("uuid", "record_id", "export_index", "start", "end", "submission_
 
 
 def diff_columns(columns: Iterable[str], ignore: Iterable[str] = DIFF_IGNORE,
-                 ignore_suffix: str = "_other") -> list[str]:
+                 ignore_suffix: str | tuple[str, ...] = "_other") -> list[str]:
     skip = set(ignore)
     return [c for c in columns if c not in skip and not c.endswith(ignore_suffix)]
 
 
 def cell_diff(raw: DataFrame, clean: DataFrame, key: str = "record_id",
-              ignore: Iterable[str] = DIFF_IGNORE, carry: Iterable[str] = ("uuid",)) -> DataFrame:
+              ignore: Iterable[str] = DIFF_IGNORE, carry: Iterable[str] = ("uuid",),
+              ignore_suffix: str | tuple[str, ...] = "_other") -> DataFrame:
     """One row per cell that differs between two versions aligned on ``key``.
 
     Copies of a key collapse. Columns present in both versions are compared,
-    except ``ignore`` and names ending ``_other``.
+    except ``ignore`` and names ending in ``ignore_suffix`` (an empty tuple for none).
     """
     carry = [c for c in carry if c != key]
     r = one_row_per_key(raw, key)
     c = one_row_per_key(clean, key)
-    shared = [x for x in diff_columns(raw.columns, ignore) if x in set(clean.columns)]
+    shared = [x for x in diff_columns(raw.columns, ignore, ignore_suffix) if x in set(clean.columns)]
     rs = {f.name: f.dataType for f in raw.schema.fields}
     cs = {f.name: f.dataType for f in clean.schema.fields}
     left = r.select(key, *carry, *[col_of(x).alias(f"l\u0001{x}") for x in shared])
@@ -277,6 +280,30 @@ def rebuild_multiselect(df: DataFrame, parents: Iterable[str], sep: str = "__",
     return df.select(key, F.inline(F.array(*rows)))
 
 
+def _without(values: Column, gone: Column) -> Column:
+    """``values`` in order, repeats included, but for those in ``gone``."""
+    return F.filter(values, lambda x: ~F.array_contains(gone, x))
+
+
+def sync_multiselect(df: DataFrame, parents: Iterable[str], sep: str = "__") -> DataFrame:
+    """Multi-select texts brought in line with their 0/1 choice columns, row by row.
+
+    A choice whose column is 1 is added where the text lacks it, one whose
+    column is 0 leaves it. Choices without a column, or with a null one, stay,
+    as does the whole text where nothing contradicts it.
+    """
+    texts = {}
+    for p in [p for p in parents if p in df.columns]:
+        choices = {c[len(p) + len(sep):]: F.coalesce(col_of(c), F.lit(-1)) for c in df.columns if c.startswith(p + sep)}
+        if not choices:
+            continue
+        given = F.filter(F.split(F.coalesce(col_of(p), F.lit("")), r"\s+"), lambda x: x != "")
+        on, off = (F.array_compact(F.array(*[F.when(v == flag, F.lit(name)) for name, v in choices.items()])) for flag in (1, 0))
+        right = F.concat(_without(given, off), F.array_except(on, given))
+        texts[p] = F.when(right == given, col_of(p)).otherwise(F.nullif(F.array_join(right, " "), F.lit("")))
+    return df.withColumns(texts) if texts else df
+
+
 def dedupe_log(log: DataFrame, keys=("uuid", "question", "old_value"),
                order=("returned_on", "source_file")) -> DataFrame:
     """One entry per key (nulls match nulls): the first by ``order``."""
@@ -297,6 +324,70 @@ def compare_log_to_diff(logged: DataFrame, changed: DataFrame) -> DataFrame:
     return j.withColumn("status", status).where(F.col("status").isNotNull()).select("uuid", "question", "status")
 
 
+STATUSES = ("change_not_applied", "value_mismatch", "old_value_mismatch", "change_not_logged",
+            "deletion_not_applied", "deletion_not_logged", "survey_added")
+
+
+def reconcile(raw: DataFrame, clean: DataFrame, log: DataFrame, deletion_log: DataFrame) -> DataFrame:
+    """Where a clean table departs from the raw data and the returned log: ``uuid, record_id, question, status``.
+
+    Every logged change or blank is compared with the clean cell, typed as its
+    column: ``change_not_applied`` when the cell still holds the raw value,
+    ``value_mismatch`` when it holds a third one. Entries that the review
+    rejects are judged like any other, so one left out on purpose shows as not
+    applied; an edit to the value the cell had is in order. Where a cell has
+    several accepted entries, only the one that wins counts.
+    ``old_value_mismatch`` marks an accepted change whose logged old value is
+    not the raw one. ``change_not_logged`` is a changed cell, free texts
+    included, without any entry. Interviews missing or added are judged against
+    both removal sources.
+    """
+    ensure_checkpoint_dir(raw.sparkSession)
+    reviewed = review_log(raw, log).where(F.col("kind").isin(CHANGE, BLANK)).checkpoint(eager=True)
+    value = F.when(F.col("kind") == CHANGE, F.col("new_value"))
+    accepted = cell_edits(reviewed)
+    given = (reviewed.where(F.size("findings") == 0).where(F.col("kind") == CHANGE)
+             .groupBy("uuid", "question", F.col("new_value").alias("_v")).agg(F.collect_set("old_value").alias("old_values")))
+    accepted = (accepted.join(given.withColumnsRenamed({"uuid": "_u", "question": "_q"}),
+                              (F.col("uuid") == F.col("_u")) & (F.col("question") == F.col("_q")) & F.col("new_value").eqNullSafe(F.col("_v")), "left")
+                .select("uuid", "question", "new_value", "old_values", F.lit(False).alias("rejected")))
+    rejected = reviewed.where(F.size("findings") > 0).select("uuid", "question", value.alias("new_value"),
+                                                             F.lit(None).cast("array<string>").alias("old_values"), F.lit(True).alias("rejected")).distinct()
+    entries = accepted.unionByName(rejected)
+
+    def cells(df: DataFrame, name: str) -> DataFrame:
+        texts = [x for f in df.schema.fields if f.name not in ("uuid", "record_id") for x in (F.lit(f.name), value_text(col_of(f.name), f.dataType))]
+        return one_row_per_key(df, "record_id").select("uuid", "record_id", F.create_map(*texts).alias(name))
+
+    both = cells(raw, "raw").join(cells(clean, "clean").drop("uuid"), "record_id")
+    judged = entries.join(both, "uuid", "left").withColumns({
+        "now": F.try_element_at("clean", F.col("question")), "before": F.try_element_at("raw", F.col("question")),
+        "wanted": typed_text(F.col("new_value"), F.col("question"), raw)})
+    gone = removed_uuids(log, deletion_log).checkpoint(eager=True)
+    same = lambda a, b: tokens(F.col(a)) == tokens(F.col(b))
+    applied = same("now", "wanted") & F.col("record_id").isNotNull() & F.coalesce(F.map_contains_key("raw", F.col("question")), F.lit(False))
+    old_known = F.exists("old_values", lambda v: tokens(v) == tokens(F.col("before")))
+    untouched = same("now", "before") | F.col("record_id").isNull() | F.col("rejected")
+    status = (F.when(~applied & untouched, F.lit("change_not_applied"))
+              .when(~applied, F.lit("value_mismatch"))
+              .when((F.size("old_values") > 0) & ~old_known, F.lit("old_value_mismatch")))
+    raw_ids, clean_ids = raw.select("uuid").distinct(), clean.select("uuid").distinct()
+    missing = raw_ids.join(clean_ids, "uuid", "left_anti")
+    # A whole interview that is wrongly there or missing is one finding, not one per cell.
+    found = judged.join(gone, "uuid", "left_anti").join(missing, "uuid", "left_anti").select("uuid", "record_id", "question", status.alias("status")).where("status is not null").distinct()
+
+    logged = reviewed.select("uuid", "question").distinct()
+    changed = cell_diff(raw, clean, ignore=("uuid", "record_id"), ignore_suffix=())
+    unlogged = changed.join(logged, ["uuid", "question"], "left_anti").join(gone, "uuid", "left_anti").select("uuid", "record_id", "question", F.lit("change_not_logged").alias("status"))
+
+    surveys = [clean_ids.join(gone, "uuid", "left_semi"), missing.join(gone, "uuid", "left_anti"),
+               clean_ids.join(raw_ids, "uuid", "left_anti")]
+    for ids, name in zip(surveys, STATUSES[4:]):
+        found = found.unionByName(ids.select("uuid", F.lit(None).cast("long").alias("record_id"),
+                                             F.lit(None).cast("string").alias("question"), F.lit(name).alias("status")))
+    return found.unionByName(unlogged)
+
+
 def expand_other_recodes(log: DataFrame, multiselects: Iterable[str], sep: str = "__",
                          other_suffix: str = "_other", other_choice: str = "other") -> DataFrame:
     """Turn a recoded 'other' answer into three edits.

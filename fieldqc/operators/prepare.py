@@ -110,29 +110,8 @@ def infer_types(df: DataFrame, keep_string: Iterable[str] = ()) -> DataFrame:
                       F.coalesce(F.col("values"), F.lit(0)).alias("values"))
 
 
-def apply_inferred_types(df: DataFrame, inferred: DataFrame) -> DataFrame:
-    """Cast columns to the types :func:`infer_types` found."""
-    rows = collect_bounded(inferred.where(F.col("inferred_type") != "string"), what="inferred types")
-    casts = {}
-    for r in rows:
-        c, t = r["column"], r["inferred_type"]
-        v = blank_to_null(col_of(c))
-        casts[c] = F.try_to_timestamp(v) if t == "timestamp" else v.try_cast(t)
-    return df.withColumns(casts) if casts else df
-
-
 # --- projections -----------------------------------------------------------
 
-def select_columns(df: DataFrame, include: Iterable[str] = (), prefixes: Iterable[str] = (),
-                   suffixes: Iterable[str] = (), contains: Iterable[str] = (),
-                   exclude: Iterable[str] = ()) -> DataFrame:
-    """Pick columns by exact name, prefix, suffix or substring, in table order."""
-    inc, pre, suf, sub, exc = set(include), tuple(prefixes), tuple(suffixes), tuple(contains), set(exclude)
-    take = [c for c in df.columns
-            if c not in exc and (c in inc or (pre and c.startswith(pre)) or (suf and c.endswith(suf))
-                                 or any(s in c for s in sub))]
-    return df.select(*[col_of(c) for c in take])
-
 
 def anonymise(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Drop sensitive columns; names that are absent are ignored."""
@@ -186,22 +165,13 @@ def patch_cells(df: DataFrame, patches: DataFrame, key: str = "uuid") -> DataFra
     return apply_cell_map(df.join(per_key, key, "left"), "_patch", names).drop("_patch")
 
 
-def repair_site_codes(c: Column, day: Column | None = None, region: Column | None = None,
-                      on_day: str | None = None, in_region: str | None = None,
-                      upgrade_codes: Iterable[str] = ()) -> Column:
-    """First matching rule rewrites a site code.
-
-    Codes recorded on ``on_day`` in ``in_region`` get the ``CCCM-`` prefix
-    extended to ``CCCM-2023-``; otherwise codes listed in ``upgrade_codes``
-    have ``2023`` marked ``2023(U)``.
-    """
+def repair_by_rules(c: Column, rules: Iterable[tuple[Column, str, str]]) -> Column:
+    """The first rule (condition, pattern, replacement) whose condition holds rewrites the text's first match; later ones are not tried."""
     out = c
-    codes = list(upgrade_codes)
-    if codes:
-        out = F.when(isin_safe(c, codes), F.regexp_replace(c, "2023", "2023(U)")).otherwise(out)
-    if on_day and in_region and day is not None and region is not None:
-        hit = F.coalesce((day == F.to_date(F.lit(on_day))) & (region == F.lit(in_region)), F.lit(False))
-        out = F.when(hit, F.regexp_replace(c, "^CCCM-", "CCCM-2023-")).otherwise(out)
+    for condition, pattern, replacement in reversed(list(rules)):
+        # Only the first match goes: the rest of the text is taken along in the pattern.
+        repaired = F.regexp_replace(c, f"(?s)^(.*?)(?:{pattern})(.*)$", f"$1{replacement}$2")
+        out = F.when(F.coalesce(condition, F.lit(False)), repaired).otherwise(out)
     return out
 
 
@@ -228,11 +198,6 @@ def band_to_number(c: Column, mapping: Mapping[str, int], default: int | None =
     return (F.coalesce(looked, F.lit(default)) if default is not None else looked).cast("int")
 
 
-def fill_blank(c: Column, value: str) -> Column:
-    """Null or empty text becomes ``value``."""
-    return F.coalesce(F.nullif(c, F.lit("")), F.lit(value))
-
-
 def row_total(cols: Iterable[str], skip_nulls: bool = False) -> Column:
     """Row sum; strict sums are null when any part is null, lenient ones count null as 0."""
     parts = [col_of(c) for c in cols]
@@ -337,16 +302,12 @@ def apply_deletions(df: DataFrame, deletion_log: DataFrame, key: str = "uuid") -
     return df.join(gone, df[key] == gone[key], "left_anti")
 
 
-def keep_valid_issues(log: DataFrame, valid_uuids: DataFrame, key: str = "uuid") -> DataFrame:
-    """Issues whose interview is still valid."""
-    return log.join(valid_uuids.select(key).distinct(), key, "left_semi")
-
-
-def enrich_log(log: DataFrame, df: DataFrame, columns: Iterable[str], key: str = "uuid") -> DataFrame:
-    """Add interview context to each issue, from one row per key."""
-    cols = [c for c in columns if c != key]
-    ctx = df.groupBy(key).agg(*[F.first(col_of(c), ignorenulls=True).alias(c) for c in cols])
-    return log.join(ctx, key, "left")
+def with_context(log: DataFrame, df: DataFrame, columns: Iterable[str], order: Iterable[str] = ("export_index", "record_id"),
+                 key: str = "uuid") -> DataFrame:
+    """Add interview columns to each issue, all from one whole row per key: the first by ``order``."""
+    columns, order = list(columns), list(order)
+    first = one_row_per_key(df.select(key, *dict.fromkeys([*order, *columns])), key, order=order)
+    return log.join(first.select(key, *columns), key, "left")
 
 
 def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -379,15 +340,6 @@ def one_row_per_key(df: DataFrame, key: str, order: list[str] | None = None,
     return df.withColumns(cols).where(F.col("_rn") == 1).drop("_rn")
 
 
-def stack_tables(dfs: Iterable[DataFrame], distinct: bool = False) -> DataFrame:
-    """Union by column name, missing columns as null; optionally drop identical rows."""
-    dfs = list(dfs)
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out.distinct() if distinct else out
-
-
 def repeats_after_first(df: DataFrame, keys: list[str], order: list[str],
                         carry: list[str] | None = None) -> DataFrame:
     """Every row of a key after its first by ``order``; identical copies count.

@@ -158,3 +158,19 @@ def reinclusion_candidates(df: DataFrame, lo: float = 20, hi: float = 25,
                            comment: str = "any_comments") -> DataFrame:
     """Near misses: ``lo <= duration < hi`` with no review comment."""
     return df.where((F.col("duration") >= lo) & (F.col("duration") < hi) & is_blank(F.col(comment)))
+
+
+def time_gaps(df: DataFrame) -> DataFrame:
+    """Each interview's gap to the ``enumerator``'s one before it, by start, then uuid.
+
+    ``overlaps`` compares the start with the latest end of all earlier
+    interviews, not only the last. Rows without a start or enumerator are left
+    out. One enumerator's interviews are sorted in one task: they are as many
+    as one person can hold.
+    """
+    by = Window.partitionBy("enumerator").orderBy("start", "uuid")
+    latest_end = F.max("end").over(by.rowsBetween(Window.unboundedPreceding, -1))
+    gap = (F.unix_micros("start") - F.unix_micros(F.lag("end").over(by))) / F.lit(60e6)
+    return df.where("start is not null and enumerator <> ''").select(
+        "uuid", "enumerator", F.lag("uuid").over(by).alias("previous_uuid"), gap.alias("gap_minutes"),
+        F.coalesce(F.col("start") < latest_end, F.lit(False)).alias("overlaps"))

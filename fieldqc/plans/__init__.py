@@ -14,7 +14,7 @@ def reference_sql() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
 
 
-JOB_MODULES = ("timing", "ingest", "checks", "cleaning", "repairs", "spatial", "extracts", "runs", "stream")
+JOB_MODULES = ("timing", "ingest", "checks", "cleaning", "repairs", "spatial", "extracts", "runs", "stream", "results")
 
 
 def find_job(name: str):

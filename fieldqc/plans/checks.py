@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldqc import presets as P
-from fieldqc.functions import integral_columns, phone_key
+from fieldqc.functions import integral_columns, is_blank, norm_change_type, norm_question, phone_key
 from fieldqc.operators import checks, outliers, reports, timing
-from fieldqc.operators.prepare import form_integer_questions
-from fieldqc.plans.common import tables, valid_interviews, validated, with_officer
+from fieldqc.operators.corrections import removed_uuids
+from fieldqc.operators.prepare import form_integer_questions, with_context
+from fieldqc.plans.common import dataset_table, tables, valid_interviews, validated, with_officer
+from fieldqc.plans.ingest import new_submissions
+from fieldqc.session import output_root
+from fieldqc.sources.sinks import write_by_owner
 
 
 def duplicate_uuid_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +32,7 @@ def duplicate_index_check(spark: SparkSession, folder: str, columns=("export_ind
 def duplicate_contact_check(spark: SparkSession, folder: str) -> DataFrame:
     """Informant phone numbers already given in an earlier interview, matched on the national number."""
     df = tables(spark, folder).interviews.select("uuid", "record_id", "export_index", "ki_contact")
-    out = checks.check_shared_values(df, phone_key(F.col("ki_contact"), P.PHONE_NATIONAL_DIGITS), "ki_contact",
+    out = checks.check_shared_values(df, phone_key(F.col("ki_contact"), P.PHONE_COUNTRY_CODE), "ki_contact",
                                      issue=P.ISSUE_SHARED_CONTACT)
     return out.select("uuid", "record_id", "question", "old_value", "match_key", "issue")
 
@@ -174,6 +178,34 @@ def consolidate_officer_logs(spark: SparkSession, folder: str) -> DataFrame:
                       "new_value", "officer", "returned_on")
 
 
+def log_far_interviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Interviews held far from their sample point without a reason, as issue rows for the field teams."""
+    far = (F.col("distance_to_site") > P.SITE_DISTANCE_LIMIT) & is_blank(F.col("reasons_why_far"))
+    return checks.log_issues(tables(spark, folder).interviews, far, "geopoint", P.ISSUE_FAR, "check")
+
+
+def officer_issue_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues on new valid interviews, each with the site, enumerator and informant to contact; one log per officer is written."""
+    t = tables(spark, folder)
+    issues = suppress_issues(spark, folder).drop("comment").distinct().join(new_submissions(spark, folder), "uuid", "left_semi")
+    context = ["officer", "idp_code", "district_name", "enum_name", "ki_name", "ki_contact"]
+    log = with_context(issues, with_officer(t, t.interviews), context).checkpoint(eager=True)
+    write_by_owner(log.withColumn("owner", F.col("officer")), f"{output_root(spark)}/{dataset_table('officer_issue_logs', folder)}", "owner")
+    return log.select("uuid", "question", "old_value", "issue", *context)
+
+
+def unanswered_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues on valid interviews that no returned log has answered yet, with the officer to remind."""
+    t = tables(spark, folder)
+    issues = suppress_issues(spark, folder).select("uuid", "question", "issue").distinct().join(
+        valid_interviews(spark, t).select("uuid"), "uuid", "left_semi")
+    answers = t.cleaning_log.select("uuid", norm_question(F.col("question")).alias("question"), norm_change_type(F.col("change_type")).alias("kind"))
+    answered = answers.where(F.coalesce(F.col("kind"), F.lit("")) != "").select("uuid", "question").distinct()
+    left = (issues.join(removed_uuids(t.cleaning_log, t.deletion_log), "uuid", "left_anti")
+            .join(answered, ["uuid", "question"], "left_anti"))
+    return with_context(left, with_officer(t, t.interviews), ["officer", "today"]).select("uuid", "question", "issue", "officer", "today")
+
+
 def soft_duplicate_interviews(spark: SparkSession, folder: str) -> DataFrame:
     """Interviews nearly identical to another at the same site (at most 7 differing answers)."""
     from fieldqc.operators.duplicates import check_soft_duplicates

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldqc import presets as P
-from fieldqc.functions import col_of, norm_change_type, norm_question, value_text
+from fieldqc.functions import col_of, is_blank, norm_change_type, norm_question, value_text
 from fieldqc.operators import corrections as C
-from fieldqc.operators.prepare import apply_deletions, one_row_per_key
+from fieldqc.operators.prepare import anonymise, apply_deletions, drop_tracked, one_row_per_key
 from fieldqc.operators.repair import null_sentinels
 from fieldqc.plans.common import dataset_table, tables
-from fieldqc.session import ensure_checkpoint_dir, output_root
+from fieldqc.session import ensure_checkpoint_dir, new_run_id, output_root
 from fieldqc.sources.sinks import write_release, write_run
 from fieldqc.sources.tables import collect_bounded
 
@@ -68,45 +70,17 @@ def compare_log_to_diff(spark: SparkSession, folder: str) -> DataFrame:
     return C.compare_log_to_diff(logged_cells(t.cleaning_log), sentinel_diff(t.interviews))
 
 
-def reconcile_cleaning(spark: SparkSession, folder: str) -> DataFrame:
-    """Unapplied or unlogged changes and deletions between raw data, clean data and the log.
+def reconcile_cleaning(spark: SparkSession, folder: str, clean: DataFrame | None = None) -> DataFrame:
+    """Unapplied, mismatched or unlogged changes and deletions between raw data, clean data and the log.
 
-    Statuses: ``change_not_applied`` (a logged edit that left the cell as it
-    was), ``change_not_logged`` (a changed cell with no edit), ``value_mismatch``
-    (the clean value is not the logged one), ``deletion_not_applied``,
-    ``deletion_not_logged`` and ``survey_added``.
+    Without a ``clean`` table the log is applied afresh; what remains are then
+    the entries that the review turned down.
     """
     t = tables(spark, folder)
-    raw = t.interviews
-    clean, applied = C.apply_log(raw, t.cleaning_log, t.deletion_log)
-    # Clean data, applied edits and removals are each read several times
-    # below; they are stored once in the shared folder instead of re-applying
-    # the log for every use.
-    ensure_checkpoint_dir(spark)
-    clean = clean.checkpoint(eager=True)
-    applied = applied.checkpoint(eager=True)
-    removed = C.removed_uuids(t.cleaning_log, t.deletion_log).checkpoint(eager=True)
-    diff = C.cell_diff(raw, clean)
-    logged = applied.select("uuid", "record_id", "question", F.col("new_value").alias("logged_value"),
-                            F.lit(True).alias("_logged"))
-    changed = diff.select("uuid", "record_id", "question", "new_value", F.lit(True).alias("_changed"))
-    j = logged.join(changed, ["uuid", "record_id", "question"], "full")
-    cells = j.select(
-        "uuid", "record_id", "question",
-        F.when(F.col("_logged").isNull(), F.lit("change_not_logged"))
-        .when(F.col("_changed").isNull(), F.lit("change_not_applied"))
-        .when(C.tokens(F.col("new_value")) != C.tokens(F.col("logged_value")), F.lit("value_mismatch"))
-        .alias("status"))
-    cells = cells.where(F.col("status").isNotNull())
-    raw_ids = raw.select("uuid").distinct()
-    clean_ids = clean.select("uuid").distinct()
-    not_applied = clean_ids.join(removed, "uuid", "left_semi").withColumn("status", F.lit("deletion_not_applied"))
-    gone = raw_ids.join(clean_ids, "uuid", "left_anti")
-    not_logged = gone.join(removed, "uuid", "left_anti").withColumn("status", F.lit("deletion_not_logged"))
-    added = clean_ids.join(raw_ids, "uuid", "left_anti").withColumn("status", F.lit("survey_added"))
-    surveys = not_applied.unionByName(not_logged).unionByName(added).select(
-        "uuid", F.lit(None).cast("long").alias("record_id"), F.lit(None).cast("string").alias("question"), "status")
-    return cells.unionByName(surveys)
+    if clean is None:
+        clean, _ = C.apply_log(t.interviews, t.cleaning_log, t.deletion_log)
+        clean = clean.checkpoint(eager=True)
+    return C.reconcile(t.interviews, clean, t.cleaning_log, t.deletion_log)
 
 
 def multiselect_parents(form: DataFrame, df: DataFrame) -> list[str]:
@@ -149,7 +123,7 @@ def order_cleaning_log(spark: SparkSession, folder: str) -> DataFrame:
     key = F.concat(F.col("uuid"), F.lit("_"), F.col("question"), F.lit("_"), F.col("old_value"))
     ensure_checkpoint_dir(spark)
     ordered = (log.select(key.alias("sort_key"), "uuid", "question", "old_value")
-               .orderBy(F.col("sort_key").asc_nulls_last())
+               .orderBy(F.col("sort_key").asc_nulls_last(), "uuid", "question", "old_value")
                .withColumn("_pid", F.spark_partition_id()))
     ordered = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     offset = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
@@ -199,6 +173,26 @@ def stack_returned_logs(spark: SparkSession, folder: str) -> DataFrame:
     return write_run(spark, stacked, dataset_table("returned_logs", folder))
 
 
+def publish_shared_dataset(spark: SparkSession, folder: str, retired: Iterable[str] = P.RETIRED_VARIABLES) -> DataFrame:
+    """Publish consenting clean interviews without personal data and retired variables; returns the codebook of what remains."""
+    t = tables(spark, folder)
+    tracker = spark.createDataFrame([(v, "Removed") for v in retired], "variable string, action string")
+    drop_tracked(t.interviews, tracker)  # an unknown variable stops the job before any work is done
+    clean, _ = C.apply_log(t.interviews, t.cleaning_log, t.deletion_log)
+    shared = anonymise(drop_tracked(one_row_per_key(clean, "record_id").where("consent = 'yes'"), tracker), P.PERSONAL_COLUMNS)
+    run_id, root = new_run_id(), f"{output_root(spark)}/{dataset_table('shared', folder)}"
+    shared = spark.read.parquet(write_release(spark, {"interviews": shared}, run_id, root)["interviews"])
+
+    names = spark.createDataFrame(list(enumerate(shared.columns, 1)), "position int, column string")
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), col_of(c).cast("string").alias("value")) for c in shared.columns])
+    filled = shared.select(F.inline(cells)).where(~is_blank(F.col("value"))).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = filled.groupBy("column").agg(F.sum("n").alias("filled"), F.count(F.lit(1)).alias("distinct_values"))
+    labels = t.form_questions.groupBy(F.col("name").alias("column")).agg(F.min("label").alias("label"))
+    codebook = names.join(labels, "column", "left").join(counts, "column", "left").select(
+        "position", "column", "label", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("filled", "distinct_values")])
+    return spark.read.parquet(write_release(spark, {"codebook": codebook}, run_id, root)["codebook"])
+
+
 def expand_other_recodes(spark: SparkSession, folder: str) -> DataFrame:
     """Recoded 'other' answers expanded into edits of the text and both dummies."""
     t = tables(spark, folder)

@@ -28,17 +28,21 @@ def validated(t: SurveyTables, interviews: DataFrame | None = None) -> DataFrame
         t.interviews if interviews is None else interviews, t.audit_events, t.validity_overrides)
 
 
-def valid_interviews(spark: SparkSession, t: SurveyTables) -> DataFrame:
-    """Interview rows judged valid, with the interview table's own columns.
+def valid_record_ids(spark: SparkSession, t: SurveyTables) -> DataFrame:
+    """Record ids of the interview rows judged valid.
 
     Validity reads the whole audit trail. Jobs that use the valid rows more
     than once (statistics then flags, counts joined back) would repeat that
-    work on every use, so the valid record ids are computed once and stored
-    in the shared checkpoint folder; each use is then a semi join.
+    work on every use, so the ids are computed once and stored in the shared
+    checkpoint folder; each use is then a semi join.
     """
     ensure_checkpoint_dir(spark)
-    ok = validated(t).where(F.col("validity") == "Okay").select("record_id").checkpoint(eager=True)
-    return t.interviews.join(ok, "record_id", "left_semi")
+    return validated(t).where(F.col("validity") == "Okay").select("record_id").checkpoint(eager=True)
+
+
+def valid_interviews(spark: SparkSession, t: SurveyTables) -> DataFrame:
+    """Interview rows judged valid, with the interview table's own columns."""
+    return t.interviews.join(valid_record_ids(spark, t), "record_id", "left_semi")
 
 
 def with_officer(t: SurveyTables, df: DataFrame) -> DataFrame:

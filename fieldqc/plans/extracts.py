@@ -60,6 +60,8 @@ def referral_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 REGISTER_KEYS = ["ki_name", "ki_contact"]
 REGISTER_COLUMNS = ["ki_name", "ki_contact", "first_date", "idp_code", "ki_role", "officer", "study"]
+# Stored beside them: which of several rows of one date came first.
+REGISTER_ORDER = "export_index"
 
 
 def register_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,16 +72,16 @@ def register_candidates(spark: SparkSession, folder: str) -> DataFrame:
                            "export_index", "record_id", "idp_code", "ki_role", "officer"))
     per = df.groupBy(*REGISTER_KEYS).agg(first.alias("_f"))
     return per.select("ki_name", "ki_contact", "_f.first_date", "_f.idp_code", "_f.ki_role", "_f.officer",
-                      F.lit(P.STUDY).alias("study"))
+                      F.lit(P.STUDY).alias("study"), "_f.export_index")
 
 
 def merge_register(stored: DataFrame | None, new: DataFrame) -> DataFrame:
     """Union of stored and new contacts, keeping each contact's earliest row."""
-    rows = new if stored is None else stored.select(*REGISTER_COLUMNS).unionByName(new.select(*REGISTER_COLUMNS))
-    rest = [c for c in REGISTER_COLUMNS if c not in REGISTER_KEYS and c != "first_date"]
-    pick = F.min(F.struct(F.col("first_date").isNull().alias("_undated"), "first_date", *rest))
-    return rows.groupBy(*REGISTER_KEYS).agg(pick.alias("_r")).select(
-        *REGISTER_KEYS, "_r.first_date", *[F.col(f"_r.{c}") for c in rest])
+    columns = [*REGISTER_COLUMNS, REGISTER_ORDER]
+    rows = new.select(columns) if stored is None else stored.select(columns).unionByName(new.select(columns))
+    rest = [c for c in columns if c not in (*REGISTER_KEYS, "first_date", REGISTER_ORDER)]
+    pick = F.min(F.struct(F.col("first_date").isNull().alias("_undated"), "first_date", REGISTER_ORDER, *rest))
+    return rows.groupBy(*REGISTER_KEYS).agg(pick.alias("_r")).select(*REGISTER_KEYS, *[F.col(f"_r.{c}") for c in columns[2:]])
 
 
 def contact_register_update(spark: SparkSession, folder: str) -> DataFrame:

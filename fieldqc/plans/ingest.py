@@ -97,6 +97,14 @@ def normalize_site_codes(spark: SparkSession, folder: str) -> DataFrame:
             .select("record_id", "idp_code", "site_code", F.coalesce("_in", F.lit(False)).alias("in_frame")))
 
 
+def repair_site_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Site codes entered in an outdated form, rewritten by the first rule that applies."""
+    df = tables(spark, folder).interviews
+    outdated = (F.col("today") == F.to_date(F.lit(P.OUTDATED_DAY))) & (F.col("localisation_region") == P.OUTDATED_REGION)
+    rules = [(outdated, "^CCCM-", "CCCM-2023-"), (F.col("idp_code").isin(*P.MOVED_SITES), "SO0901", "SO0901(U)")]
+    return df.select("record_id", "idp_code", prepare.repair_by_rules(F.col("idp_code"), rules).alias("repaired"))
+
+
 def recode_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Travel bands to label codes; the referral answer to Yes or No."""
     df = tables(spark, folder).interviews

@@ -77,7 +77,8 @@ def daily_monitoring_run(spark: SparkSession, folder: str, cutoff: str = P.PREVI
     previous = df.where(F.col("submission_time") < cut)
     new = prepare.new_submissions(valid.where(F.col("submission_time") >= cut), previous)
     log = daily_checks(new, valid, t.check_rules, form_integer_columns(df, t.form_questions))
-    log = checks.suppress_issues(log, P.SUPPRESSED_ISSUES, P.SUPPRESSED_QUESTIONS)
+    # Copies and resubmissions of an interview raise the same issue once.
+    log = checks.suppress_issues(log, P.SUPPRESSED_ISSUES, P.SUPPRESSED_QUESTIONS).distinct()
     write_by_owner(log, f"{root}/issue_logs", run_id=run_id)
     referrals = extracts.referrals_from(valid)
     append_by_owner(spark, referrals, f"{output_root(spark)}/{dataset_table('referrals', folder)}",
@@ -92,21 +93,15 @@ def daily_monitoring_run(spark: SparkSession, folder: str, cutoff: str = P.PREVI
 def release_clean_data(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Raw interviews, deletions and returned logs to the released clean table.
 
-    Deleted interviews go; safe log entries are applied; multi-select parents
-    are rebuilt from their choices; travel bands become minutes (unknown as
+    Deleted interviews go; safe log entries are applied; multi-select texts
+    follow their choice columns where these contradict them; travel bands become minutes (unknown as
     null) and derived indicators are recomputed. The clean table and the
     applied log are published together. Returns the clean table.
     """
     t = tables(spark, folder)
     raw = prepare.cast_by_form(t.interviews, t.form_questions)
     clean, applied = C.apply_log(raw, t.cleaning_log, t.deletion_log)
-    rebuilt = C.rebuild_multiselect(clean, P.MULTISELECT_PARENTS)
-    per = rebuilt.groupBy("record_id").pivot("question", list(P.MULTISELECT_PARENTS)).agg(F.first("rebuilt"))
-    present = [p for p in P.MULTISELECT_PARENTS if p in clean.columns]
-    clean = (clean.join(per.select("record_id", *[col_of(p).alias(f"{p}\u0001new") for p in present]),
-                        "record_id", "left")
-             .withColumns({p: col_of(f"{p}\u0001new") for p in present})
-             .drop(*[f"{p}\u0001new" for p in present]))
+    clean = C.sync_multiselect(clean, P.MULTISELECT_PARENTS)
     clean = clean.withColumns({f"{c}_minutes": prepare.band_to_number(F.col(c), P.BAND_MINUTES)
                                for c in P.BAND_COLUMNS})
     clean = prepare.derive_indicators(clean)
@@ -131,7 +126,7 @@ def repair_and_diff_run(spark: SparkSession, folder: str, run_id: str | None = N
     """
     t = tables(spark, folder)
     raw = prepare.one_row_per_key(prepare.apply_deletions(t.interviews, t.deletion_log), "record_id")
-    compared = C.diff_columns(raw.columns)
+    compared = C.diff_columns(raw.columns, ignore_suffix=())  # free texts too: the repairs blank some
     types = {f.name: f.dataType for f in raw.schema.fields}
     carried = raw.withColumn("_before", F.struct(*[col_of(c) for c in compared]))
     repaired = R.apply_repairs(carried, REPAIR_STEPS)

@@ -49,6 +49,6 @@ def spatial_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     out = G.spatial_verdicts(df).select("record_id", "officer", "sv1", "sv2", "sv3", "tot_issues")
     ensure_checkpoint_dir(spark)
     out = out.checkpoint(eager=True)
-    write_by_owner(out.where(F.col("tot_issues") > 0),
-                   f"{output_root(spark)}/{dataset_table('spatial_failures', folder)}")
+    path = f"{output_root(spark)}/{dataset_table('spatial_failures', folder)}"
+    write_by_owner(out.where(F.col("tot_issues") > 0), path, one_file=True)
     return out

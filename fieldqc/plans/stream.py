@@ -18,17 +18,18 @@ def wall_validity(df: DataFrame) -> DataFrame:
     return df.withColumn("validity", F.when(check == "Okay", F.lit("Okay")).otherwise(F.lit("invalid")))
 
 
-def incremental_checks_stream(spark: SparkSession, folder: str, export_glob: str = "interviews.parquet") -> DataFrame:
+def incremental_checks_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Check each interview once when its uuid first appears; return the accumulated issue log.
 
-    Export files matching ``export_glob`` in ``folder`` are the stream. Site
-    counts cover all interviews seen so far. Rerunning over the same files
-    adds nothing.
+    The files of the interview table are the stream, be it one file or a folder
+    of parts that grows. Site counts cover all interviews seen so far.
+    Rerunning over the same files adds nothing.
     """
     t = tables(spark, folder)
     schema = t.interviews.schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", export_glob)
-              .option("maxFilesPerTrigger", 1).parquet(folder))
+    # Written as a pattern, the path may name a single file as well as a folder.
+    table = f"{t.folder}/interviews.parque[t]"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(table)
     root = f"{output_root(spark)}/{dataset_table('incremental', folder)}"
     checkpoint = f"{shared_dir(spark)}/streams/{dataset_table('incremental', folder)}"
     query = incremental_checks(stream, root, t.check_rules, wall_validity, checkpoint)

@@ -21,8 +21,9 @@ KEY_COLUMNS = ("record_id", "export_index")
 ISSUE_DUPLICATE_UUID = "Duplicate uuid"
 ISSUE_DUPLICATE_VALUE = "Duplicate value"
 ISSUE_SHARED_CONTACT = "Informant phone number used in another interview"
-# Digits of a national mobile number, after the country code or trunk 0.
-PHONE_NATIONAL_DIGITS = 8
+# Country code that numbers may be written with; without it they start with a 0.
+PHONE_COUNTRY_CODE = "999"
+ISSUE_FAR = "Far from the sample point without a reason"
 ISSUE_DURATION = "Duration is lower or higher than the thresholds"
 ISSUE_OTHER = "Recode other"
 ISSUE_SENTINEL = "Possible value to be changed to NA"
@@ -39,6 +40,14 @@ OUTLIER_REPORT_EXCLUDE = ("water_sources_present", "duration_site_established_in
 
 # Columns removed before interview data is shared.
 SENSITIVE_COLUMNS = ("audit", "audit_url")
+# Columns about persons, removed before partners get the data, and variables retired since.
+PERSONAL_COLUMNS = ("enum_name", "ki_name", "ki_contact", "referral_name", "referral_phone", "geopoint", "geopoint_latitude",
+                    "geopoint_longitude", "geopoint_altitude", "geopoint_precision", "audit", "audit_url")
+RETIRED_VARIABLES = ("deviceid", "reasons_why_far")
+
+# Site codes of the outdated form: recorded that day in that region, and the codes that moved to a new list.
+OUTDATED_DAY, OUTDATED_REGION = "2026-04-01", "Bari Coast"
+MOVED_SITES = ("CCCM-SO0901-0000007",)
 # Name fragments of columns that may hold personal data.
 PII_PATTERNS = ("name", "contact", "phone", "geopoint")
 
@@ -68,6 +77,9 @@ RATIO_LOW, RATIO_HIGH, PEOPLE_PER_FAMILY = 3, 8, 5.4
 MULTISELECT_PARENTS = ("water_treatment_methods", "education_facilities")
 CHOICE_SEP = "__"
 
+# Questions that say where an interview took place; results are given by them, not for them.
+PLACE_QUESTIONS = ("localisation_region", "district_name", "idp_code")
+
 # Items of the "no items" scale.
 ITEM_COLUMNS = ("blanket", "sleeping_mat", "plastic_sheet", "kitchen_utensils", "solar_lamp", "jerrican",
                 "proporting_secure_lock")

@@ -36,34 +36,25 @@ def read_csv(spark: SparkSession, path: str, schema=None, null_tokens: Iterable[
                        for c in df.columns])
 
 
-AUDIT_SCHEMA = "event string, node string, start long, end long"
-
-
 def read_audit_trails(spark: SparkSession, root: str, file_name: str = "audit.csv") -> DataFrame:
     """Audit files ``<root>/<uuid>/audit.csv`` as ``uuid, seq, event, node, start, end``.
 
     ``seq`` numbers events in file order from 1. The uuid is the folder name.
-    Files without a ``start`` or ``end`` header, or without rows, give nothing.
+    Fields are taken by the name that the file's own header gives them. Files
+    whose header lacks one of the fields, or without rows, give nothing.
     """
     raw = (spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=file_name)
            .withColumn("path", F.col("_metadata.file_path")))
     lines = raw.select(F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("uuid"),
-                       F.posexplode(F.split(F.regexp_replace("value", "\r", ""), "\n")).alias("pos", "line"))
-    header = lines.where(F.col("pos") == 0).select("uuid", F.split("line", ",").alias("cols"))
-    usable = header.where(F.array_contains("cols", "start") & F.array_contains("cols", "end"))
-    body = lines.where((F.col("pos") > 0) & (F.col("line") != "")).join(usable, "uuid", "left_semi")
-    parsed = body.select("uuid", F.col("pos").cast("long").alias("seq"),
-                         F.from_csv("line", AUDIT_SCHEMA).alias("r"))
-    return parsed.select("uuid", "seq", "r.event", "r.node", "r.start", "r.end")
+                       F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
+    return land_payload_lines(lines, classify_payload_lines(lines))
 
 
-def read_log_folder(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """Stack every returned log under ``root`` (recursively) with its ``source_file``."""
-    df = spark.read.format(fmt).option("recursiveFileLookup", True)
-    if fmt == "csv":
-        df = df.option("header", True).option("escape", '"')
-    df = df.load(root)
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
+def csv_fields(line: Column) -> Column:
+    """The fields of one CSV line, however many; quoted ones may hold commas and doubled quotes."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]++|"")*+"|[^,]*)'), F.lit(1))
+    return F.transform(found, lambda x: F.when(x.startswith('"') & (F.length(x) > 1), F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')))
+                       .otherwise(x))
 
 
 DATE_IN_NAME = r"(\d{4}-\d{2}-\d{2})"
@@ -144,13 +135,13 @@ def classify_payload_lines(lines: DataFrame, key: str = "uuid", line_no: str = "
 
 
 def land_payload_lines(lines: DataFrame, classes: DataFrame, key: str = "uuid", line_no: str = "line_no",
-                       text: str = "line", max_fields: int = 32) -> DataFrame:
+                       text: str = "line") -> DataFrame:
     """Events of the usable bodies: ``key, seq, event, node, start, end``.
 
     Fields are taken by the position their name has in the body's own header
     line, so columns may come in any order. ``seq`` counts lines after the
-    header. Each line is parsed as CSV (quoted fields may hold commas) into
-    at most ``max_fields`` fields; a number that does not parse is null.
+    header. Each line is parsed as CSV (quoted fields may hold commas) of any
+    width; a number that does not parse is null.
     """
     usable = classes.where(F.col("payload_class") == "usable").select(key)
     body = lines.join(usable, key, "left_semi")
@@ -159,14 +150,12 @@ def land_payload_lines(lines: DataFrame, classes: DataFrame, key: str = "uuid",
     names = F.transform(F.split(F.col("_h"), ","), lambda x: F.lower(F.regexp_replace(x, r'^\s+|\s+$|"', "")))
     headers = headers.select(key, "_h_no", *[F.array_position(names, f).cast("int").alias(f"_p_{f}")
                                              for f in REQUIRED_AUDIT_FIELDS])
-    schema = ", ".join(f"f{i} string" for i in range(max_fields))
     rows = (body.join(headers, key)
             .where((F.col(line_no) > F.col("_h_no")) & ~F.coalesce(F.col(text).rlike(r"^\s*$"), F.lit(True)))
-            .withColumn("_f", F.from_csv(F.regexp_replace(F.col(text), r"\r$", ""), schema)))
-    fields = F.array(*[F.col(f"_f.f{i}") for i in range(max_fields)])
+            .withColumn("_f", csv_fields(F.regexp_replace(F.col(text), r"\r$", ""))))
 
     def at(name):
-        return F.element_at(fields, F.col(f"_p_{name}"))
+        return F.nullif(F.get("_f", F.col(f"_p_{name}") - 1), F.lit(""))
 
     return rows.select(key, (F.col(line_no) - F.col("_h_no")).cast("long").alias("seq"),
                        at("event").alias("event"), F.coalesce(at("node"), F.lit("")).alias("node"),

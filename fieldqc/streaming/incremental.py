@@ -3,17 +3,18 @@
 New export files are read as a stream. Every micro-batch runs through
 ``foreachBatch``:
 
-1. rows whose uuid the history already holds are dropped, so an interview
-   is checked only when it first appears;
-2. site counts (valid interviews per site, repeated roles) are computed over
-   the history plus the new rows, so checks see all interviews so far;
+1. of the batch's rows, one per uuid stays, and only when the uuid was not seen before;
+2. the batch's valid interviews per site and informant role are counted and
+   added to the counts of earlier batches, so checks see all interviews so far;
 3. the rule checks run on the new rows only;
-4. the new rows and their issue log are written under ``batch_id=<n>`` in
-   a fresh attempt folder, and a commit record is written last.
-
-Readers keep only attempts that have a commit record, and a replayed batch
-whose commit exists is skipped. A batch that fails half-way therefore leaves
-nothing visible, and a rerun over the same files adds nothing.
+4. new uuids, counts and issues are written under ``batch_id=<n>`` in a fresh
+   attempt folder, and a commit record is written last.
+
+What a batch needs from the past is a table of uuids and a small table of
+counts; earlier interviews are never read again. Readers keep only attempts
+that have a commit record, and a replayed batch whose commit exists is skipped.
+A batch that fails half-way therefore leaves nothing visible, and a rerun over
+the same files adds nothing.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldqc.operators import checks
+from fieldqc.operators.prepare import one_row_per_key
+from fieldqc.session import ensure_checkpoint_dir
 from fieldqc.sources.tables import collect_bounded
 
 
@@ -54,8 +57,8 @@ def incremental_checks(stream: DataFrame, root: str, rules: DataFrame,
     """Start the incremental checking query and return it.
 
     ``stream`` is a streaming DataFrame of raw interview rows; ``root`` the
-    shared folder for history, logs and commits; ``with_validity`` adds
-    ``validity`` to a batch of rows; ``checkpoint`` the stream's checkpoint
+    shared folder for seen uuids, counts, logs and commits; ``with_validity``
+    adds ``validity`` to a batch of rows; ``checkpoint`` the stream's checkpoint
     location.
     """
     spark = stream.sparkSession
@@ -66,29 +69,28 @@ def incremental_checks(stream: DataFrame, root: str, rules: DataFrame,
         marks = _read(spark, f"{root}/commits")
         if marks is not None and marks.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
             return
-        history = committed(spark, root, "history")
-        history = history.where(F.col("batch_id") < batch_id) if history is not None else None
-        rows = batch
-        if history is not None:
-            rows = rows.join(history.select("uuid").distinct(), "uuid", "left_anti")
-        rows = with_validity(rows)
-        attempt = _uuid.uuid4().hex
-        tag = {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}
-        rows.withColumns(tag).write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{root}/history")
-        current = spark.read.parquet(f"{root}/history").where(F.col("attempt") == attempt)
-        now = current if history is None else history.unionByName(current)
-        valid_all = now.where(F.col("validity") == "Okay")
-        fresh = now.where((F.col("attempt") == attempt) & (F.col("validity") == "Okay"))
-        flags = (checks.with_site_flags(valid_all)
-                 .select("record_id", "site_valid_count", "site_role_repeated").distinct())
-        fresh = fresh.join(flags, "record_id", "left").withColumns({
-            "site_valid_count": F.coalesce("site_valid_count", F.lit(0)).cast("long"),
-            "site_role_repeated": F.coalesce("site_role_repeated", F.lit(False))})
-        log = checks.check_rules(fresh, rules_df, keep=("uuid", "record_id"))
-        log.withColumns(tag).write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{root}/issue_log")
-        (spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
-         .withColumn("committed_at", F.current_timestamp())
-         .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{root}/commits"))
+        rows = one_row_per_key(batch, "uuid", order=["export_index", "record_id"])
+        seen = committed(spark, root, "seen")
+        if seen is not None:
+            rows = rows.join(seen.select("uuid"), "uuid", "left_anti")
+        ensure_checkpoint_dir(spark)
+        rows = with_validity(rows).checkpoint(eager=True)
+        valid = rows.where(F.col("validity") == "Okay")
+
+        tag = {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(_uuid.uuid4().hex)}
+
+        def append(df: DataFrame, table: str) -> None:
+            df.withColumns(tag).write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{root}/{table}")
+
+        counts = checks.site_role_counts(valid)
+        append(rows.select("uuid"), "seen")
+        append(counts, "site_roles")
+        earlier = committed(spark, root, "site_roles")
+        if earlier is not None:
+            counts = counts.unionByName(earlier.select(*counts.columns))
+        log = checks.check_rules(checks.with_site_flags(valid, counts), rules_df, keep=("uuid", "record_id"))
+        append(log, "issue_log")
+        append(spark.createDataFrame([(True,)], "done boolean").withColumn("committed_at", F.current_timestamp()), "commits")
 
     writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer

@@ -158,29 +158,16 @@ def test_incremental_stream_rerun_adds_nothing(spark, sf001):
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_reconcile_cleaning_findings_trace_back(spark, request, which):
+def test_reconcile_cleaning_reports_the_entries_that_review_turned_down(spark, request, which):
     from fieldqc.operators import corrections as C
 
     folder = request.getfixturevalue(which)
     t = SurveyTables(spark, folder)
-    got = cleaning.reconcile_cleaning(spark, folder).collect()
-    statuses = {r.status for r in got}
-    assert statuses <= {"change_not_applied", "change_not_logged", "value_mismatch"}
-    clean, applied = C.apply_log(t.interviews, t.cleaning_log, t.deletion_log)
-    logged = {(r.uuid, r.record_id, r.question): r.new_value for r in applied.collect()}
-    changed = {(r.uuid, r.record_id, r.question): r.new_value for r in C.cell_diff(t.interviews, clean).collect()}
-    for r in got:
-        k = (r.uuid, r.record_id, r.question)
-        if r.status == "change_not_logged":
-            assert k in changed and k not in logged
-        elif r.status == "change_not_applied":
-            assert k in logged and k not in changed
-        else:
-            assert k in logged and k in changed
-    want = {k for k in logged if k not in changed} | {k for k in changed if k not in logged}
-    want |= {k for k in logged if k in changed
-             and sorted((logged[k] or "").split()) != sorted((changed[k] or "").split())}
-    assert {(r.uuid, r.record_id, r.question) for r in got} == want
+    reviewed = C.review_log(t.interviews, t.cleaning_log).where("kind in ('change_response', 'blank_response')").collect()
+    rejected = {(r["uuid"], r["question"]) for r in reviewed if r["findings"]}
+    got = [r for r in cleaning.reconcile_cleaning(spark, folder).collect() if r["status"] != "old_value_mismatch"]
+    assert got and {r["status"] for r in got} == {"change_not_applied"}
+    assert {(r["uuid"], r["question"]) for r in got} <= rejected
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])

@@ -166,3 +166,19 @@ def test_land_usable_payload_lines_by_header_position(spark):
     got = sorted(tuple(r) for r in files.land_payload_lines(lines, classes).collect())
     assert got == [("u1", 1, "question", "/a,b", 1, 2), ("u1", 2, "form exit", "", 5, None),
                    ("u2", 1, "question", "/c", None, 4), ("u2", 3, "q", "/d", 7, 8)]
+
+
+def test_audit_files_are_read_by_header_whatever_their_width(spark, tmp_path):
+    """Columns in another order, forty unused ones before them, and a quoted comma. The trails are made up."""
+    spare = ",".join(f"x{i}" for i in range(40))
+    trails = {
+        "u1": "event,node,latitude,start,end\nquestion,/a,1.5,10,20\nform exit,,,30,\n",
+        "u2": f'{spare},end,"start",node,event\r\n{"," * 40}7,5,"/b, ""c""",question\r\n',
+        "u3": "event,node,start\nquestion,/a,1\n",
+        "u4": "event,node,start,end\n",
+    }
+    for name, text in trails.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "audit.csv").write_bytes(text.encode())
+    got = sorted(tuple(r) for r in files.read_audit_trails(spark, str(tmp_path)).collect())
+    assert got == [("u1", 1, "question", "/a", 10, 20), ("u1", 2, "form exit", "", 30, None), ("u2", 1, "question", '/b, "c"', 5, 7)]

@@ -213,7 +213,7 @@ def test_unknown_skip_controller_is_an_error(spark):
         R.apply_skip_logic(spark.createDataFrame([("v",)], "a string"), rules)
 
 
-def test_shared_contact_numbers_match_on_the_national_number(spark):
+def test_shared_contact_numbers_match_whatever_their_format(spark):
     from fieldqc.functions import phone_key
     from fieldqc.operators.checks import check_shared_values
 
@@ -222,28 +222,31 @@ def test_shared_contact_numbers_match_on_the_national_number(spark):
             ("u2", 4, 20, "99961234567"),            # identical re-export of u2
             ("u1", 5, 40, "+999 61234567"),          # resubmission of u1: same interview, not a repeat
             ("u4", 6, None, "061234567"),            # no export order: sorts last
-            ("u5", 7, 50, "0612"), ("u6", 8, 60, "0612"),  # too short to be a number
+            ("u5", 7, 50, "0612"), ("u6", 8, 60, "00999612"),  # short, but compared like any other
+            ("u10", 13, 55, "+888 61234567"),  # another country's number with the same last digits
             ("u7", 9, 70, None), ("u8", 10, 80, "n/a"),
             (None, 11, 5, "061234567"),              # no interview id
             ("u9", 12, 90, "068888888")]
     rows += [(f"h{i}", 100 + i, 100 + i, "068888888") for i in range(40)]  # a very common number
     df = spark.createDataFrame(rows, "uuid string, record_id long, export_index long, ki_contact string")
-    got = check_shared_values(df, phone_key(F.col("ki_contact")), "ki_contact", issue="shared").collect()
+    got = check_shared_values(df, phone_key(F.col("ki_contact"), "999"), "ki_contact", issue="shared").collect()
     by_key = {}
     for r in got:
         by_key.setdefault(r.match_key, []).append(r.record_id)
     assert sorted(by_key["61234567"]) == [2, 3, 4, 6]
     assert sorted(by_key["68888888"]) == [100 + i for i in range(40)]
-    assert set(by_key) == {"61234567", "68888888"}
+    assert by_key["612"] == [8]
+    assert set(by_key) == {"61234567", "68888888", "612"}
     assert all(r.question == "ki_contact" and r.issue == "shared" for r in got)
 
 
-def _shared_brute_force(rows, digits=8):
+def _shared_brute_force(rows):
     keyed = []
     for uuid, rid, order, contact in rows:
         d = "".join(ch for ch in (contact or "") if ch.isdigit())
-        if uuid is not None and len(d) >= digits:
-            keyed.append((uuid, rid, order, d[-digits:]))
+        d = d.removeprefix("999") if d.startswith("999") else d.removeprefix("0")
+        if uuid is not None and d:
+            keyed.append((uuid, rid, order, d))
     first = {}
     for uuid, _, order, k in keyed:
         rank = (order is None, order if order is not None else 0, uuid)
@@ -273,7 +276,7 @@ def test_shared_values_agree_with_brute_force(spark):
         rows = [(u, i, o, c) for i, (u, o, c) in enumerate(drawn)]
         df = spark.createDataFrame(rows, "uuid string, record_id long, export_index long, ki_contact string")
         got = sorted((r.record_id, r.match_key) for r in
-                     check_shared_values(df, phone_key(F.col("ki_contact")), "ki_contact").collect())
+                     check_shared_values(df, phone_key(F.col("ki_contact"), "999"), "ki_contact").collect())
         assert got == _shared_brute_force(rows)
 
     check()
