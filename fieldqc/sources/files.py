@@ -41,13 +41,15 @@ def read_audit_trails(spark: SparkSession, root: str, file_name: str = "audit.cs
 
     ``seq`` numbers events in file order from 1. The uuid is the folder name.
     Fields are taken by the name that the file's own header gives them. Files
-    whose header lacks one of the fields, or without rows, give nothing.
+    whose header lacks one of the fields, or without rows, give nothing; an
+    empty field is null.
     """
     raw = (spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=file_name)
            .withColumn("path", F.col("_metadata.file_path")))
     lines = raw.select(F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("uuid"),
                        F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
-    return land_payload_lines(lines, classify_payload_lines(lines))
+    events = land_payload_lines(lines, classify_payload_lines(lines))
+    return events.withColumn("node", F.nullif("node", F.lit("")))
 
 
 def csv_fields(line: Column) -> Column:

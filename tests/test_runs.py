@@ -11,6 +11,8 @@ from fieldqc import presets as P
 from fieldqc.operators import checks
 from fieldqc.operators import corrections as C
 from fieldqc.operators.prepare import cast_by_form, repair_by_rules, with_context
+from fieldqc.plans import checks as plan_checks
+from fieldqc.plans import timing as plan_timing
 from fieldqc.plans import cleaning, extracts, ingest, reference_sql, results, runs, stream
 from fieldqc.sources import SurveyTables
 from fieldqc.sources.sinks import merge_versioned
@@ -231,3 +233,34 @@ def test_shared_dataset_stops_at_an_unknown_variable(spark, sf001):
     assert "uuid" in names and not names & {*P.PERSONAL_COLUMNS, *P.RETIRED_VARIABLES}
     with pytest.raises(ValueError, match="no_such_variable"):
         cleaning.publish_shared_dataset(spark, sf001, ["no_such_variable"])
+
+
+def test_enumerator_counts_match_a_plain_count(spark, odd):
+    df = pd.read_parquet(f"{odd}/interviews.parquet").sort_values(["export_index", "record_id"]).drop_duplicates("uuid")
+    df["who"] = df["enum_name"].str.strip().replace("", None)
+    gone = set(pd.read_parquet(f"{odd}/deletion_log.parquet")["uuid"].dropna())
+    log = pd.read_parquet(f"{odd}/cleaning_log.parquet").merge(df[["uuid", "who"]], on="uuid")
+    log["question"] = log["question"].str.replace("/", "__")
+    kind = log["change_type"].str.strip().str.lower()
+    got = {r["enumerator"]: r for r in results.enumerator_performance(spark, odd).collect()}
+    assert got.keys() == {None if pd.isna(x) else x for x in df["who"].unique()}
+    for who, r in got.items():
+        own, issues = ((x[x["who"].isna()] if who is None else x[x["who"] == who]) for x in (df, log))
+        fixed = issues[kind.loc[issues.index].isin(["change_response", "blank_response"])]
+        assert (r["interviews"], r["deleted"]) == (len(own), own["uuid"].isin(gone).sum())
+        assert r["issues"] == len(issues.drop_duplicates(["uuid", "question", "issue"]))
+        assert r["corrected"] == len(fixed.drop_duplicates(["uuid", "question"]))
+
+
+def test_follow_up_logs_hold_what_suppressed_issues_leave(spark, sf001):
+    issues = {(r["uuid"], r["question"], r["issue"]) for r in plan_checks.suppress_issues(spark, sf001).collect()}
+    t = SurveyTables(spark, sf001)
+    open_ = {(r["uuid"], r["question"], r["issue"]) for r in plan_checks.unanswered_issues(spark, sf001).collect()}
+    answered = {(r["uuid"], r["question"]) for r in C.normalized_log(t.cleaning_log).where("coalesce(kind, '') <> ''").collect()}
+    removed = {r["uuid"] for r in C.removed_uuids(t.cleaning_log, t.deletion_log).collect()}
+    valid = {r["uuid"] for r in plan_timing.interview_validity(spark, sf001).where("validity = 'Okay'").collect()}
+    assert open_ == {i for i in issues if i[0] in valid - removed and i[:2] not in answered} != set()
+    new = {r["uuid"] for r in ingest.new_submissions(spark, sf001).collect()}
+    sent = plan_checks.officer_issue_logs(spark, sf001).collect()
+    assert {(r["uuid"], r["question"], r["issue"]) for r in sent} == {i for i in issues if i[0] in new}
+    assert len(sent) == len({(r["uuid"], r["question"], r["old_value"], r["issue"]) for r in sent})

@@ -181,4 +181,4 @@ def test_audit_files_are_read_by_header_whatever_their_width(spark, tmp_path):
         (tmp_path / name).mkdir()
         (tmp_path / name / "audit.csv").write_bytes(text.encode())
     got = sorted(tuple(r) for r in files.read_audit_trails(spark, str(tmp_path)).collect())
-    assert got == [("u1", 1, "question", "/a", 10, 20), ("u1", 2, "form exit", "", 30, None), ("u2", 1, "question", '/b, "c"', 5, 7)]
+    assert got == [("u1", 1, "question", "/a", 10, 20), ("u1", 2, "form exit", None, 30, None), ("u2", 1, "question", '/b, "c"', 5, 7)]
