@@ -37,21 +37,30 @@ def read_csv(spark: SparkSession, path: str, schema=None, null_tokens: Iterable[
 
 
 def read_audit_trails(spark: SparkSession, root: str, file_name: str = "audit.csv") -> DataFrame:
-    """Audit files ``<root>/<uuid>/audit.csv`` as ``uuid, seq, event, node, start, end``.
+    """Audit files ``<root>/<uuid>/audit.csv``, the uuid being the folder name; see :func:`parse_audit_texts`."""
+    raw = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=file_name)
+    return parse_audit_texts(raw.select(F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1).alias("uuid"), F.col("value").alias("text")))
 
-    ``seq`` numbers events in file order from 1. The uuid is the folder name.
-    Fields are taken by the name that the file's own header gives them. Files
+
+def parse_audit_texts(texts: DataFrame) -> DataFrame:
+    """Events of audit files given as ``uuid, text``: ``uuid, seq, event, node, start, end``.
+
+    ``seq`` numbers events in file order from 1. Fields are taken by the name
+    that the file's own header gives them, so their order and further columns
+    do not matter; quoted ones may hold commas, quotes and line breaks. Files
     whose header lacks one of the fields, or without rows, give nothing; an
     empty field is null.
     """
-    raw = (spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=file_name)
-           .withColumn("path", F.col("_metadata.file_path")))
-    lines = raw.select(F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("uuid"),
-                       F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
+    lines = texts.select("uuid", F.posexplode(csv_records(F.col("text"))).alias("line_no", "line"))
     events = land_payload_lines(lines, classify_payload_lines(lines))
     return events.withColumn("node", F.nullif("node", F.lit("")))
 
 
+def csv_records(text: Column) -> Column:
+    """The records of a CSV text: lines, but for breaks inside quotes."""
+    return F.regexp_extract_all(text, F.lit(r'((?:[^"\n]++|"(?:[^"]++|"")*+")++)'), F.lit(1))
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV line, however many; quoted ones may hold commas and doubled quotes."""
     found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]++|"")*+"|[^,]*)'), F.lit(1))
