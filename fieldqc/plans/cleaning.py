@@ -14,6 +14,7 @@ from fieldqc.operators.prepare import anonymise, apply_deletions, drop_tracked,
 from fieldqc.operators.repair import null_sentinels
 from fieldqc.plans.common import dataset_table, tables
 from fieldqc.session import ensure_checkpoint_dir, new_run_id, output_root
+from fieldqc.sources.files import decode_workbooks, workbook_table
 from fieldqc.sources.sinks import write_release, write_run
 from fieldqc.sources.tables import collect_bounded
 
@@ -166,6 +167,15 @@ def latest_log_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return j.drop("_o", "_f")
 
 
+LOG_TEXT_COLUMNS = ("uuid", "question", "old_value", "issue", "check_id", "check_binding", "change_type", "new_value", "officer")
+
+
+def import_log_workbooks(workbooks: DataFrame, sheet: str = "cleaning_log") -> DataFrame:
+    """Returned cleaning-log workbooks (``path, content``) as one typed table, a row per sheet row."""
+    rows = workbook_table(decode_workbooks(workbooks, sheet), [*LOG_TEXT_COLUMNS, "returned_on"])
+    return rows.select(*LOG_TEXT_COLUMNS, "source_file", F.try_to_date("returned_on").alias("returned_on"))
+
+
 def stack_returned_logs(spark: SparkSession, folder: str) -> DataFrame:
     """All returned logs in one table with their file, exact repeats dropped; written."""
     log = tables(spark, folder).cleaning_log

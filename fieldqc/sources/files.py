@@ -7,6 +7,7 @@ one file per task, so work spreads by file count.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import sys
@@ -173,7 +174,25 @@ def land_payload_lines(lines: DataFrame, classes: DataFrame, key: str = "uuid",
                        at("start").try_cast("long").alias("start"), at("end").try_cast("long").alias("end"))
 
 
-def _cell_text(cell, shared):
+# Built-in number formats that show a date or time.
+DATE_FORMATS = {*range(14, 23), *range(45, 48)}
+
+
+def _date_styles(styles: ElementTree.Element) -> set[str]:
+    """Cell styles whose number format shows a date: built in, or with day, month or year letters outside quotes."""
+    own = {f.get("numFmtId") for f in styles.findall(".//{*}numFmt")
+           if re.search("[dmy]", re.sub(r'"[^"]*"|\\[[^\]]*\]|\\\\.', "", f.get("formatCode", "")), re.IGNORECASE)}
+    formats = [x.get("numFmtId", "0") for cells in styles.findall(".//{*}cellXfs") for x in cells]
+    return {str(i) for i, f in enumerate(formats) if f in own or int(f) in DATE_FORMATS}
+
+
+def _date_text(serial: str) -> str:
+    """A date cell's day count as ISO text, with the time where there is one."""
+    moment = dt.datetime(1899, 12, 30) + dt.timedelta(seconds=round(float(serial) * 86400))
+    return moment.date().isoformat() if moment.time() == dt.time() else moment.isoformat(sep=" ")
+
+
+def _cell_text(cell, shared, dates):
     kind = cell.get("t")
     v = cell.find("{*}v")
     if kind == "s" and v is not None:
@@ -181,6 +200,8 @@ def _cell_text(cell, shared):
     if kind == "inlineStr":
         t = cell.find("{*}is")
         return "".join(x.text or "" for x in t.iter() if x.tag.endswith("}t")) if t is not None else None
+    if v is not None and v.text and kind in (None, "n") and cell.get("s") in dates:
+        return _date_text(v.text)
     return v.text if v is not None else None
 
 
@@ -201,6 +222,7 @@ def _sheet_rows(data: bytes, sheet: str | None) -> list[list[str | None]]:
             for si in root.iter():
                 if si.tag.endswith("}si"):
                     shared.append("".join(t.text or "" for t in si.iter() if t.tag.endswith("}t")))
+        dates = _date_styles(ElementTree.fromstring(z.read("xl/styles.xml"))) if "xl/styles.xml" in names else set()
         book = ElementTree.fromstring(z.read("xl/workbook.xml"))
         sheets = [s for s in book.iter() if s.tag.endswith("}sheet")]
         rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
@@ -219,7 +241,7 @@ def _sheet_rows(data: bytes, sheet: str | None) -> list[list[str | None]]:
             cells = {}
             for c in row:
                 if c.tag.endswith("}c"):
-                    cells[_col_index(c.get("r"))] = _cell_text(c, shared)
+                    cells[_col_index(c.get("r"))] = _cell_text(c, shared, dates)
             if cells:
                 width = max(cells) + 1
                 rows.append([cells.get(i) for i in range(width)])
@@ -227,12 +249,18 @@ def _sheet_rows(data: bytes, sheet: str | None) -> list[list[str | None]]:
 
 
 def read_workbooks(spark: SparkSession, glob: str, sheet: str | None = None) -> DataFrame:
-    """Cells of one sheet of every workbook matching ``glob``, as long text.
+    """Cells of one sheet of every workbook matching ``glob``, in nested folders too; see :func:`decode_workbooks`."""
+    return decode_workbooks(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(glob), sheet)
+
+
+def decode_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
+    """Cells of one sheet of workbooks given as ``path, content``, as long text.
 
-    Returns ``source_file, row, column, value``: row 0 is the header row.
+    Returns ``source_file, row, column, value``: row 0 is the header row. Date
+    cells give ISO dates, number cells the text they hold, empty ones null.
     Each workbook is decoded in one task with the standard library.
     """
-    files = spark.read.format("binaryFile").load(glob).select("path", "content")
+    files = files.select("path", "content")
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
