@@ -2,10 +2,6 @@ import random
 
 import pytest
 
-# Texts every operator has to take: missing, empty, blank, tiny, without breaks, outside the basic plane, very long.
-ODD_TEXTS = [None, "", " ", "\n\t\n", "word", "two words", "x" * 3000, "naïve 漢字 \U0001F600 text", "a b c\rd", "la " * 60_000]
-
-
 @pytest.fixture(scope="session")
 def make_docs(spark):
     """Documents from a list of texts, numbered from 0, with extra columns whose names operators use themselves."""

@@ -1,7 +1,7 @@
 import re
 
 import pytest
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS
 
 from fieldqc.llm import licences
 

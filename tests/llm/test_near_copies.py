@@ -3,7 +3,7 @@ import re
 from itertools import combinations
 
 import pytest
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS
 
 from fieldqc.llm import near_copies
 from fieldqc.llm.components import connected_components

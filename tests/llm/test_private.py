@@ -1,6 +1,6 @@
 import re
 
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS
 
 from fieldqc.llm import private
 

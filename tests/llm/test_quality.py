@@ -1,7 +1,7 @@
 import re
 from collections import Counter
 
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS
 
 from fieldqc.llm import quality
 

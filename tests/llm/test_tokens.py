@@ -3,7 +3,7 @@ import zlib
 
 import numpy as np
 import pytest
-from conftest import ODD_TEXTS
+from odd_texts import ODD_TEXTS
 from tokenizers import Tokenizer
 
 from fieldqc.llm import packing, token_counts
