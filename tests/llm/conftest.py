@@ -2,10 +2,11 @@ import random
 
 import pytest
 
+
 @pytest.fixture(scope="session")
 def make_docs(spark):
     """Documents from a list of texts, numbered from 0, with extra columns whose names operators use themselves."""
-    def make(texts, **columns):
+    def make(texts):
         rows = [(i, t, "en", f"site{i % 2}", 1, "x", 2, 3) for i, t in enumerate(texts)]
         return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, id int, content string, n_words int, part int")
     return make
