@@ -92,12 +92,20 @@ def _terms(text: Column) -> Column:
 
 
 def _terms_beside(kind: str) -> Column:
-    """``entity, term`` for every valid match of a kind and each word close to it."""
+    """``entity, term`` for every valid match of a kind and each word close to it that is no part of another entity."""
     gaps = F.col(f"gaps_{kind}")
 
+    def valid(other: str) -> Column:
+        return F.filter(f"found_{other}", lambda value: _is_valid(other, value))
+
+    others = F.array_distinct(F.concat(*[valid(other) for other in PATTERNS if other != kind]))
+
+    def words(gap: Column) -> Column:
+        return _terms(F.aggregate(others, gap, lambda rest, value: F.replace(rest, value, F.lit(" "))))
+
     def beside(value: Column, i: Column) -> Column:
         entity = F.lower(value) if kind == "email" else F.regexp_replace(value, "[^0-9.]" if kind == "ip" else "[^0-9]", "")
-        near = F.concat(F.slice(F.reverse(_terms(gaps[i])), 1, CONTEXT_WORDS), F.slice(_terms(gaps[i + 1]), 1, CONTEXT_WORDS))
+        near = F.concat(F.slice(F.reverse(words(gaps[i])), 1, CONTEXT_WORDS), F.slice(words(gaps[i + 1]), 1, CONTEXT_WORDS))
         pairs = F.transform(near, lambda term: F.struct(F.concat(F.lit(f"{kind}:"), entity).alias("entity"), term.alias("term")))
         return F.when(_is_valid(kind, value), pairs).otherwise(F.array().cast("array<struct<entity:string,term:string>>"))
 
@@ -189,6 +197,8 @@ def sanitise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
 
     A valid entity becomes its kind in brackets, such as ``[email]``; a
     disclosing term becomes ``[term]`` or, above the higher threshold, goes.
+    Entities are replaced first, so no term can take a part of one away, and
+    looked for again where the removal of terms has joined what stood apart.
     All columns and rows stay, and a text without personal data, or null, stays
     as it is.
     """
@@ -196,16 +206,23 @@ def sanitise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[doc_id].alias("key"),
                        docs[text].alias("text"), F.xxhash64(F.coalesce(docs[text], F.lit(""))).alias("content"))
     cleaned = rows.join(marks, (F.col("key") == F.col("id")) & (F.col("content") == F.col("marked")), "left")
-    cleaned = cleaned.withColumn("text", F.when(F.col("remove").isNull(), F.col("text")).otherwise(F.regexp_replace("text", F.col("remove"), F.lit(""))))
-    cleaned = cleaned.withColumn("text", F.when(F.col("generalise").isNull(), F.col("text")).otherwise(F.regexp_replace("text", F.col("generalise"), F.lit("[term]"))))
 
     def replaced(kind: str) -> Column:
         gaps = F.col("gaps")
         parts = F.transform("found", lambda value, i: F.concat(gaps[i], F.when(_is_valid(kind, value), F.lit(f"[{kind}]")).otherwise(value)))
         return F.when(F.size("found") > 0, F.concat(F.array_join(parts, ""), F.element_at(gaps, -1))).otherwise(F.col("text"))
 
-    for kind, p in PATTERNS.items():
-        cleaned = cleaned.withColumn("found", F.regexp_extract_all("text", F.lit(p), F.lit(0)))
-        cleaned = cleaned.withColumn("gaps", F.when(F.size("found") > 0, F.split("text", p, -1)))
-        cleaned = cleaned.withColumn("text", replaced(kind))
+    def without_entities(texts: DataFrame, where: Column) -> DataFrame:
+        for kind, p in PATTERNS.items():
+            texts = texts.withColumn("found", F.when(where, F.regexp_extract_all("text", F.lit(p), F.lit(0))))
+            texts = texts.withColumn("gaps", F.when(F.size("found") > 0, F.split("text", p, -1)))
+            texts = texts.withColumn("text", replaced(kind))
+        return texts
+
+    cleaned = without_entities(cleaned, F.lit(True))
+    outside = F.lit(rf"(?!(?<=\[)(?:{'|'.join(PATTERNS)})\])")
+    for marked, instead in (("remove", ""), ("generalise", "[term]")):
+        cleaned = cleaned.withColumn("text", F.when(F.col(marked).isNull(), F.col("text")).otherwise(
+            F.regexp_replace("text", F.concat(outside, F.col(marked)), F.lit(instead))))
+    cleaned = without_entities(cleaned, F.col("remove").isNotNull())
     return cleaned.select(*[F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])

@@ -52,6 +52,16 @@ def test_terms_that_give_an_entity_away(make_docs, prose):
     assert [named[0][t["start"]:t["end"]] for t in terms[0]] == ["Zorblax"] and terms[20] == []
 
 
+def test_terms_break_no_entity(make_docs, prose):
+    """A contact block in several texts: its parts give each other away, and still every entity is replaced whole."""
+    block = "write smith@corp.example.com or ring +1 (504) 555-2652 or 10.20.30.40 Zorblax"
+    docs = make_docs([f"{prose(20)} {block} {prose(20)}" for _ in range(6)] + [prose(40) for _ in range(60)])
+    assert not {r["term"] for r in private.disclosing_terms(docs).collect()} & {"smith", "corp", "504", "555", "2652", "10", "20", "30", "40"}
+    texts = [r["text"] for r in private.sanitise(docs).collect() if r["doc_id"] < 6]
+    assert all(t.count(f"[{kind}]") == 1 for t in texts for kind in ("email", "phone", "ip"))
+    assert not any(part in t for t in texts for part in ("504", "555", "@", "smith", "10.", "Zorblax"))
+
+
 def test_sanitise_keeps_rows_and_columns(make_docs):
     docs = make_docs(["ring +1 168 555 5254 now", "999.1.1.1 stays", None, ""])
     clean = private.sanitise(docs.union(docs))
