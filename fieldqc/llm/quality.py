@@ -75,7 +75,9 @@ RULES = {
     "repeated_words": ("n_repeat_words", "n_words", "high", 0.1),
     "doubled_words": ("n_echo_words", "n_words", "high", 0.1),
 }
-QUARTILES = (0.25, 0.75)
+QUARTILES = (0.25, 0.75, 0.5)
+# Shares of a text that no source makes usual: what most sources take for too much is too much in all of them.
+NEVER_USUAL = {"repeated_lines", "repeated_words", "doubled_words"}
 
 
 def judge_quality(docs: DataFrame, groups: tuple[str, ...] = ("lang", "source"), doc_id: str = "doc_id", text: str = "text",
@@ -88,6 +90,11 @@ def judge_quality(docs: DataFrame, groups: tuple[str, ...] = ("lang", "source"),
     merged sketch of all groups that share their first column (the language),
     so no document is read twice for it.
 
+    Junk that fills much of a source would stretch its quartiles until they
+    excuse it. The upper limit therefore lies no further above the group's
+    median than it does in the middle one of all groups, each counting once
+    whatever its size; for the shares in NEVER_USUAL, no higher than there.
+
     Returns the id, the counts of :func:`measure_texts`, and ``failed_rules``
     (names; empty when the document passes). Documents without words have no
     ratios: they enter no sketch and fail ``no_words``. Null group values form
@@ -108,11 +115,23 @@ def judge_quality(docs: DataFrame, groups: tuple[str, ...] = ("lang", "source"),
             F.when(F.col("n") >= least_group, F.col(name)).otherwise(F.col(f"wide_{name}")), quartiles).alias(name)
           for name in RULES])
 
+    def upper(name: str, quartiles: Column) -> Column:
+        return quartiles[1] + reach * F.greatest(quartiles[1] - quartiles[0], F.lit(RULES[name][3]))
+
+    def base(name: str, quartiles: Column) -> Column:
+        return F.lit(0.0) if name in NEVER_USUAL else quartiles[2]
+
+    # Of an even number of groups the stricter middle one counts.
+    ranked = own.select(*[F.kll_sketch_get_quantile_double(name, quartiles).alias(name) for name in RULES]).agg(
+        *[F.sort_array(F.collect_list(upper(name, F.col(name)) - base(name, F.col(name)))).alias(name) for name in RULES])
+    middle = ranked.select(*[F.try_element_at(name, F.ceil(F.size(name) / 2).cast("int")).alias(f"most_{name}") for name in RULES])
+    limits = limits.crossJoin(F.broadcast(middle))
+
     failed = [F.when(F.col("n_words") == 0, F.lit("no_words"))]
     for name, (part, whole, side, least) in RULES.items():
         value, low, high = F.try_divide(part, whole), F.col(name)[0], F.col(name)[1]
         slack = reach * F.greatest(high - low, F.lit(least))
-        outside = value > high + slack
+        outside = value > F.least(high + slack, base(name, F.col(name)) + F.col(f"most_{name}"))
         failed.append(F.when(outside | (value < low - slack) if side == "both" else outside, F.lit(name)))
     same_group = [measured[g].eqNullSafe(F.col(f"group_{g}")) for g in groups]
     return measured.join(limits, same_group, "left").select(

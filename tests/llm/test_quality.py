@@ -34,6 +34,19 @@ def test_thresholds_follow_each_source(spark, prose):
     assert failed == {5000: ["symbols_per_word"], 5001: ["no_words"]}
 
 
+def test_a_source_cannot_excuse_its_own_junk(spark, prose):
+    """Junk fills 30 % of one source and 70 % of another; the third has none."""
+    def source(name, start, share):
+        junk = [prose(6) + " buy now" * 40 if i % 2 else prose(40).replace(" ", " $$$ ") for i in range(share * 2)]
+        return [(start + i, junk[i] if i < len(junk) else prose(80), "en", name) for i in range(200)]
+
+    docs = source("spam", 0, 30) + source("news", 1000, 0) + source("blog", 2000, 0)
+    docs += [(3000 + i, prose(6) + " buy now" * 40 if i < 140 else prose(80), "en", "farm") for i in range(200)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")
+    failed = {r["doc_id"] for r in quality.judge_quality(table).collect() if r["failed_rules"]}
+    assert failed == {*range(60), *range(3000, 3140)}
+
+
 def test_repeated_rows_and_empty_table(make_docs):
     docs = make_docs(["a b c", "a b c"])
     assert quality.judge_quality(docs.union(docs)).count() == 4
