@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldqc.llm import leaks, licences, near_copies, packing, page_text, private, quality, repeats, sharding, token_counts
+from fieldqc.llm import (
+    language_model, leaks, licences, near_copies, packing, page_text, private, quality, ranked_search, repeats, sharding, token_counts)
 from fieldqc.llm.encoder import vocabulary_path
 from fieldqc.session import run_path
 from fieldqc.sources.tables import read_table
@@ -141,3 +142,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.find_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), 20)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a language model learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(read_table(spark, folder, "documents"), held_out)

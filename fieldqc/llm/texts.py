@@ -17,6 +17,8 @@ from fieldqc.session import ensure_checkpoint_dir
 
 # Text held as Python objects at one time in a task. A longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
+# Text split into words at one time, so that a very long text needs no list of all its words.
+SPLIT_BYTES = 1 << 20
 
 
 def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
@@ -32,6 +34,16 @@ def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start)
 
 
+def split_words(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a text whose only white space is the space, in lists of bounded size."""
+    start = 0
+    while start < len(text):
+        end = text.find(b" ", start + SPLIT_BYTES)
+        end = len(text) if end < 0 else end
+        yield text[start:end].split()
+        start = end
+
+
 def let_workers_import(spark: SparkSession) -> None:
     """Add this package's parent folder to the path of Python workers.
 
