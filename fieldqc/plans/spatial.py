@@ -32,6 +32,14 @@ def district_point_check(spark: SparkSession, folder: str) -> DataFrame:
     return G.check_district(t.interviews, t.district_bounds).select("record_id", "outside")
 
 
+def find_gps_district(spark: SparkSession, folder: str) -> DataFrame:
+    """The district each interview's GPS point really lies in, and whether it is the recorded one."""
+    t = tables(spark, folder)
+    points = t.interviews.select("record_id", "district_name", "geopoint_longitude", "geopoint_latitude")
+    return G.find_district(points, t.district_bounds).select(
+        "record_id", "district", "region", G.same_name(F.col("district"), F.col("district_name")).alias("agrees"))
+
+
 def gps_precision_check(spark: SparkSession, folder: str) -> DataFrame:
     """GPS fixes less precise than 50 metres."""
     return G.check_gps_precision(tables(spark, folder).interviews).select("record_id", "imprecise")

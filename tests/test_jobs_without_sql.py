@@ -10,6 +10,7 @@ import pytest
 from fieldqc.plans import checks, cleaning, ingest, reference_sql, spatial, stream
 from fieldqc.operators.duplicates import nearest_neighbours
 from fieldqc.operators.prepare import select_one_questions
+from fieldqc.operators.spatial import find_district
 from fieldqc.sources import SurveyTables
 from oracle import duck, spark_rows, sql_rows
 
@@ -101,6 +102,40 @@ def test_district_point_check_matches_plain_point_in_polygon(spark, request, whi
     assert got == Counter(want)
 
 
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_found_district_equals_testing_every_shape(spark, request, which):
+    folder = request.getfixturevalue(which)
+    con = duck(folder)
+    shapes = [(d, g, [[(p["lon"], p["lat"]) for p in r] for r in rings])
+              for d, g, rings in con.execute("SELECT district, region, rings FROM district_bounds ORDER BY encode(district)").fetchall()]
+    rows = con.execute("SELECT record_id, district_name, geopoint_longitude, geopoint_latitude FROM interviews").fetchall()
+    con.close()
+    want = []
+    for rid, name, x, y in rows:
+        at = (None, None)
+        if x is not None and y is not None:
+            at = next(((d, g) for d, g, r in shapes
+                       if _in_ring(x, y, r[0]) and not any(_in_ring(x, y, h) and not _on_ring(x, y, h) for h in r[1:])), at)
+        want.append((rid, *at, None if name is None or at[0] is None else name.strip().lower() == at[0].strip().lower()))
+    assert spark_rows(spatial.find_gps_district(spark, folder)) == Counter(want)
+
+
+def test_district_of_points_on_borders_holes_and_outside(spark):
+    """Two squares side by side, the second with a hole, and a far smaller area within the first."""
+    def square(x, y, side):
+        return [(x, y), (x + side, y), (x + side, y + side), (x, y + side), (x, y)]
+    bounds = spark.createDataFrame(
+        [("b", "R1", [square(0.0, 0.0, 4.0)]), ("a", "R2", [square(4.0, 0.0, 4.0), square(5.0, 1.0, 2.0)]), ("c", "R1", [square(1.0, 1.0, 0.01)])],
+        "district string, region string, rings array<array<struct<lon double, lat double>>>")
+    points = {(1.0, 3.0): "b", (4.0, 2.0): "a", (6.0, 2.0): None, (5.0, 2.0): "a", (1.005, 1.005): "b", (9.0, 1.0): None, (-0.1, 0.0): None,
+              (0.0, 0.0): "b", (8.0, 4.0): "a", (None, 1.0): None}
+    df = spark.createDataFrame([(*p, "b") for p in points] * 2, "geopoint_longitude double, geopoint_latitude double, district string")
+    got = find_district(df, bounds).collect()
+    assert len(got) == 2 * len(points)
+    assert {(r[0], r[1]): r["district"] for r in got} == points
+    assert {r["district"] for r in find_district(df, bounds.limit(0)).collect()} == {None}
+
+
 def test_standardize_column_names_follows_the_renaming_rules(spark, sf01):
     cols = SurveyTables(spark, sf01).interviews.columns
     want = []
