@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldqc.operators import timing
 from fieldqc.plans.common import dataset_table, tables
 from fieldqc.session import output_root, shared_dir
-from fieldqc.streaming import committed, incremental_checks
+from fieldqc.streaming import committed, incremental_checks, with_source_file
 
 
 def wall_validity(df: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def incremental_checks_stream(spark: SparkSession, folder: str, files_per_batch:
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(table)
     root = f"{output_root(spark)}/{dataset_table('incremental', folder)}"
     checkpoint = f"{shared_dir(spark)}/streams/{dataset_table('incremental', folder)}"
-    query = incremental_checks(stream, root, t.check_rules, wall_validity, checkpoint)
+    query = incremental_checks(with_source_file(stream), root, t.check_rules, wall_validity, checkpoint)
     query.awaitTermination()
     log = committed(spark, root, "issue_log")
     if log is None:

@@ -5,6 +5,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldqc import presets as P
@@ -16,6 +17,7 @@ from fieldqc.plans import timing as plan_timing
 from fieldqc.plans import cleaning, extracts, ingest, reference_sql, results, runs, stream
 from fieldqc.sources import SurveyTables
 from fieldqc.sources.sinks import merge_versioned
+from fieldqc.streaming import committed, incremental_checks, with_source_file
 from oracle import spark_rows, sql_rows
 
 
@@ -107,6 +109,29 @@ def test_stream_checks_a_uuid_once_and_counts_all_history(spark, sf001, tmp_path
     assert counts.agg(F.sum("submissions")).first()[0] == 3
 
 
+def test_a_lost_stream_checkpoint_neither_skips_nor_repeats_interviews(spark, sf001, tmp_path):
+    """Files land before and after the checkpoint folder is replaced; outputs stay where they were."""
+    t = SurveyTables(spark, sf001)
+    rules = t.check_rules.limit(0).union(spark.createDataFrame([("all", "true", "seen", ["uuid"])], t.check_rules.schema))
+    data = str(tmp_path / "interviews.parquet")
+
+    def land(uuids, checkpoint):
+        rows = t.interviews.dropDuplicates(["uuid"]).orderBy("uuid").limit(6).withColumn("n", F.row_number().over(Window.orderBy("uuid")))
+        rows.where(F.col("n").isin(uuids)).drop("n").coalesce(1).write.mode("append").parquet(data)
+        source = with_source_file(spark.readStream.schema(t.interviews.schema).parquet(data))
+        incremental_checks(source, str(tmp_path / "out"), rules, lambda df: df.withColumn("validity", F.lit("Okay")),
+                           str(tmp_path / checkpoint)).awaitTermination()
+        return committed(spark, str(tmp_path / "out"), "issue_log").groupBy("uuid").count().collect()
+    assert len(land([1, 2], "first")) == 2
+    again = land([3], "second")
+    assert len(again) == 3 and {r["count"] for r in again} == {1}
+    # The second stream goes on, and its batch 1 is not taken for one of the first stream.
+    last = land([2, 4, 5], "second")
+    assert len(last) == 5 and {r["count"] for r in last} == {1}
+    assert committed(spark, str(tmp_path / "out"), "files").count() >= 3
+    assert spark.read.parquet(str(tmp_path / "out" / "commits")).where("stream is not null").select("stream").distinct().count() == 2
+
+
 @pytest.fixture
 def corrected(spark):
     """Raw rows, a log and the table that applying it gives. All values are made up."""
