@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldqc import presets as P
 from fieldqc.functions import (
@@ -16,7 +17,7 @@ from fieldqc.functions import (
 from fieldqc.operators import prepare
 from fieldqc.operators.timing import dedupe_events
 from fieldqc.plans.common import dataset_table, tables, validated
-from fieldqc.sources.files import classify_payload_lines, land_payload_lines
+from fieldqc.sources.files import classify_payload_lines, land_payload_lines, read_large_csv
 from fieldqc.sources.sinks import write_run
 
 
@@ -245,3 +246,8 @@ def classify_fetched_audits(interviews: DataFrame, fetched_lines: DataFrame) ->
 def land_fetched_audits(interviews: DataFrame, fetched_lines: DataFrame) -> DataFrame:
     """The events of every usable fetched body, ready to append to the landed trail table."""
     return land_payload_lines(fetched_lines, classify_fetched_audits(interviews, fetched_lines))
+
+
+def import_csv_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The form export's CSV files as the typed interview table, written whole; returns the written table."""
+    return write_run(spark, read_large_csv(spark, path, schema), "imported_interviews")

@@ -17,10 +17,13 @@ from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from fieldqc.functions import is_blank
+from fieldqc.session import ensure_checkpoint_dir
+from fieldqc.sources.tables import broadcast_bounded
 
 # Decoding runs in Python workers; ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,6 +40,75 @@ def read_csv(spark: SparkSession, path: str, schema=None, null_tokens: Iterable[
                        for c in df.columns])
 
 
+def _quotes(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+
+
+def _file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file, part, at, line``: lines with their place; ``at`` rises within a part of a file."""
+    meta = F.col("_metadata")
+    return spark.read.option("lineSep", "\n").text(path).select(
+        meta["file_path"].alias("file"), meta["file_block_start"].alias("part"), F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+
+
+def csv_file_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files, ``file, first, record``, also where quoted fields hold line breaks.
+
+    Files are read in parts by several tasks. Whether a line begins inside
+    quotes depends on the number of quotes before it, so quotes are counted per
+    part and the counts are summed up over a file's parts. Records on one line,
+    nearly all, stay where they are; only lines of longer ones are brought
+    together. ``first`` marks each file's first record, its header.
+    """
+    lines = _file_lines(spark, path)
+    per_part = lines.groupBy("file", "part").agg(F.sum(_quotes(F.col("line"))).alias("quotes"))
+    earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_part.select("file", "part", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)).alias("before"))
+
+    # A part is at most spark.sql.files.maxPartitionBytes, so its lines fit in one task.
+    in_part = Window.partitionBy("file", "part").orderBy("at")
+    so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = lines.join(before, ["file", "part"]).withColumns(
+        {"n": F.row_number().over(in_part), "after": F.col("before") + F.sum(_quotes(F.col("line"))).over(so_far)})
+    starts = (F.col("after") - _quotes(F.col("line"))) % 2 == 0
+    marked = counted.withColumns({"starts": starts, "ends": F.col("after") % 2 == 0}).withColumn(
+        "opened", F.last(F.when(starts, F.col("n")), ignorenulls=True).over(so_far))
+
+    whole = marked.where("starts and ends").select("file", ((F.col("part") == 0) & (F.col("n") == 1)).alias("first"), F.col("line").alias("record"))
+    pieces = marked.where("not (starts and ends)").select("file", "part", "n", "line", "opened")
+    # A record may begin in an earlier part: the last one that any record began in.
+    begun = marked.where("starts").groupBy("file", "part").agg(F.max("n").alias("last_start"))
+    open_before = per_part.join(begun, ["file", "part"], "left").select("file", "part", F.last(
+        F.when(F.col("last_start").isNotNull(), F.struct(F.col("part").alias("part"), F.col("last_start").alias("n"))), ignorenulls=True).over(earlier).alias("carried"))
+    keyed = pieces.join(open_before, ["file", "part"]).withColumn("record_at", F.when(
+        F.col("opened").isNotNull(), F.struct(F.col("part").alias("part"), F.col("opened").alias("n"))).otherwise(F.col("carried")))
+    joined = keyed.groupBy("file", "record_at").agg(F.sort_array(F.collect_list(F.struct("part", "n", "line"))).alias("lines")).select(
+        "file", ((F.col("record_at.part") == 0) & (F.col("record_at.n") == 1)).alias("first"), F.array_join("lines.line", "\n").alias("record"))
+    return whole.unionByName(joined).withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+
+
+def read_large_csv(spark: SparkSession, path: str, schema: StructType, null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
+    """CSV files with a header each, as a typed table; large files are read by several tasks.
+
+    Fields are taken by the names in their file's own header; a column that a
+    file lacks is null there. Texts in ``null_tokens`` become null, quoted or
+    not; other text stays as written. Text that doesn't fit its column's type
+    becomes null. Empty lines are no records, and a header is one line.
+    """
+    ensure_checkpoint_dir(spark)
+    header = F.regexp_replace(F.min_by("line", "at"), r"^\uFEFF|\r\z", "")
+    names = _file_lines(spark, path).where("part = 0").groupBy("file").agg(csv_fields(header).alias("names")).checkpoint()
+    rows = csv_file_records(spark, path).where("not first and record <> ''").select("file", csv_fields(F.col("record")).alias("fields")).join(
+        broadcast_bounded(names), "file")
+    tokens = list(null_tokens)
+
+    def value(field: StructField) -> Column:
+        text = F.get("fields", (F.array_position("names", field.name) - 1).cast("int"))
+        text = F.when(~text.isin(tokens), text)
+        return (text if field.dataType.typeName() == "string" else text.try_cast(field.dataType)).alias(field.name)
+    return rows.select(*map(value, schema.fields))
+
+
 def read_audit_trails(spark: SparkSession, root: str, file_name: str = "audit.csv") -> DataFrame:
     """Audit files ``<root>/<uuid>/audit.csv``, the uuid being the folder name; see :func:`parse_audit_texts`."""
     raw = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=file_name)

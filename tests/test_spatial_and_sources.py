@@ -1,14 +1,18 @@
 """Spatial checks, file sources and sinks, on small inputs built by the tests (all made up)."""
 
+import csv
 import io
 import os
 import tempfile
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldqc.operators import spatial as G
 from fieldqc.sources import files
+from fieldqc.sources.files import read_large_csv
 from fieldqc.sources.sinks import append_by_owner, merge_versioned
 
 RINGS = "district string, rings array<array<struct<lon:double,lat:double>>>"
@@ -182,3 +186,30 @@ def test_audit_files_are_read_by_header_whatever_their_width(spark, tmp_path):
         (tmp_path / name / "audit.csv").write_bytes(text.encode())
     got = sorted(tuple(r) for r in files.read_audit_trails(spark, str(tmp_path)).collect())
     assert got == [("u1", 1, "question", "/a", 10, 20), ("u1", 2, "form exit", None, 30, None), ("u2", 1, "question", '/b, "c"', 5, 7)]
+
+
+@pytest.mark.parametrize("part_bytes", ["128m", "300"])
+def test_csv_read_in_parts_equals_the_text_written(spark, tmp_path, part_bytes):
+    """Files written with Python's csv module; with small parts, records and even single fields span several of them."""
+    # Answers made up for the test.
+    answers = ["plain", 'with "quotes"', "a, b", "line\nbreak", "x\n\n\"\n,y", "", " ", "NA", "  kept ", "\r\n inside", "long\n" * 150, None, "Ééø ☃\n☃"]
+    rows = [(i, answers[i % len(answers)], i / 7) for i in range(200)]
+    orders = [("id", "note", "share"), ("share", "other", "note", "id")]
+    for n, order in enumerate(orders):
+        with open(tmp_path / f"part{n}.csv", "w", newline="", encoding="utf-8") as f:
+            out = csv.DictWriter(f, order, restval="NA", lineterminator=("\n", "\r\n")[n])
+            out.writeheader()
+            for i, note, share in rows[n::2]:
+                out.writerow({"id": i, "share": share, "note": "NA" if note is None else note, **({"other": '"'} if n else {})})
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", part_bytes)
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        schema = StructType.fromDDL("id long, note string, share double, absent int")
+        got = sorted(map(tuple, read_large_csv(spark, str(tmp_path), schema).collect()))
+        parts = spark.read.text(str(tmp_path)).rdd.getNumPartitions()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert parts > 20 or part_bytes != "300"
+    assert got == [(i, None if note in ("", " ", "NA") else note, share, None) for i, note, share in rows]
