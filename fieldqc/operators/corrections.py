@@ -9,7 +9,7 @@ long table of changed cells, exploding only the cells that differ.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -388,22 +388,24 @@ def reconcile(raw: DataFrame, clean: DataFrame, log: DataFrame, deletion_log: Da
     return found.unionByName(unlogged)
 
 
-def expand_other_recodes(log: DataFrame, multiselects: Iterable[str], sep: str = "__",
+def expand_other_recodes(log: DataFrame, choices: Mapping[str, Iterable[str]], sep: str = "__",
                          other_suffix: str = "_other", other_choice: str = "other") -> DataFrame:
     """Turn a recoded 'other' answer into three edits.
 
-    A ``change_response`` on ``<parent>_other`` whose new value names a
-    choice becomes: the text blanked, ``<parent>__other`` from 1 to 0 and
-    ``<parent>__<choice>`` from 0 to 1. Other entries pass unchanged.
+    ``choices`` gives each multi-select question the choices that have a 0/1
+    column. A ``change_response`` on ``<parent>_other`` whose new value is one
+    of them becomes: the text blanked, ``<parent>__other`` from 1 to 0 and
+    ``<parent>__<choice>`` from 0 to 1. Other entries pass unchanged, among
+    them new texts that name no choice: they correct the text itself.
     """
-    parents = list(multiselects)
     n = normalized_log(log)
-    parent = F.lit(None).cast("string")
-    for p in parents:
-        parent = F.when(F.col("question") == F.lit(p + other_suffix), F.lit(p)).otherwise(parent)
+    parent, listed = F.lit(None).cast("string"), F.lit(False)
+    for p, names in choices.items():
+        asked = F.col("question") == F.lit(p + other_suffix)
+        parent = F.when(asked, F.lit(p)).otherwise(parent)
+        listed = F.when(asked, strip_ws(F.col("new_value")).isin([c for c in names if c != other_choice])).otherwise(listed)
     n = n.withColumn("_parent", parent)
-    hit = (F.col("_parent").isNotNull() & (F.col("kind") == CHANGE)
-           & F.col("new_value").isNotNull() & (strip_ws(F.col("new_value")) != ""))
+    hit = F.col("_parent").isNotNull() & (F.col("kind") == CHANGE) & listed
     base = [c for c in log.columns if c not in ("question", "old_value", "new_value", "change_type")]
     choice = strip_ws(F.col("new_value"))
     edits = F.array(

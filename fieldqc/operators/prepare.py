@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -78,17 +80,22 @@ def infer_types(df: DataFrame, keep_string: Iterable[str] = ()) -> DataFrame:
 
     The text columns are unpivoted to ``(column, value)`` and one grouped
     aggregate counts, per column, the values each candidate type rejects:
-    int, bigint, double, date, timestamp and boolean, else string. Columns in
-    ``keep_string`` stay text. Returns ``column, inferred_type, values``.
+    int, bigint, double, date, timestamp and boolean, else string. A number
+    written with leading zeros, such as a phone number or a code, is text, as
+    a number would lose them. Columns in ``keep_string`` stay text. Returns ``column, inferred_type, values``.
     """
     keep = set(keep_string)
     cols = [c for c in string_columns(df) if c not in keep]
     if not cols:
         return df.sparkSession.createDataFrame([], "column string, inferred_type string, values bigint")
+
+    def number(kind: str):
+        return lambda v: v.try_cast(kind).isNotNull() & ~v.rlike(r"^\s*[+-]?0[0-9]")
+
     tests = {
-        "int": lambda v: v.try_cast("int").isNotNull(),
-        "bigint": lambda v: v.try_cast("bigint").isNotNull(),
-        "double": lambda v: v.try_cast("double").isNotNull(),
+        "int": number("int"),
+        "bigint": number("bigint"),
+        "double": number("double"),
         "date": lambda v: F.try_to_timestamp(v, F.lit("yyyy-MM-dd")).isNotNull() & (F.length(v) == 10),
         "timestamp": lambda v: F.try_to_timestamp(v).isNotNull(),
         "boolean": lambda v: F.lower(v).isin("true", "false"),
@@ -276,6 +283,40 @@ def select_one_questions(df: DataFrame, form: DataFrame) -> list[tuple[str, str]
     return [(c, found[c]) for c in df.columns if c in found]
 
 
+def question_catalog(df: DataFrame, form: DataFrame, choices: DataFrame) -> DataFrame:
+    """The form's questions that ``df`` holds: ``question, label, class, list_name, choices, dummies``.
+
+    The class is ``integer``, ``geopoint``, ``select_one``, ``select_multiple``
+    or ``other``. Select questions have the name of their list and the number
+    of its choices; ``dummies`` counts the columns ``<question>__...``.
+    """
+    prefixes = Counter(c[:m.start()] for c in df.columns for m in re.finditer("(?=__)", c))
+    # One row per column of the table, or per name that its columns begin with.
+    held = F.broadcast(df.sparkSession.createDataFrame([(c,) for c in df.columns], "column string"))
+    dummies = F.broadcast(df.sparkSession.createDataFrame(list(prefixes.items()), "question string, dummies int"))
+    kind = F.col("type")
+    cls = (F.when(kind.isin("integer", "geopoint"), kind).when(kind.contains("select_one"), "select_one")
+           .when(kind.contains("select_multiple"), "select_multiple").otherwise("other"))
+    asked = form.select("name", "type", "label").dropDuplicates(["name"]).join(held, F.col("name") == F.col("column"), "left_semi")
+    asked = asked.select(F.col("name").alias("question"), "label", cls.alias("class"), F.when(
+        cls.startswith("select"), F.regexp_extract("type", r"^[^ ]* (.*)$", 1)).alias("list_name"))
+    sizes = choices.groupBy("list_name").agg(F.count_distinct("name").alias("choices"))
+    return asked.join(sizes, "list_name", "left").join(dummies, "question", "left").select(
+        "question", "label", "class", "list_name", F.when(F.col("list_name").isNotNull(), F.coalesce("choices", F.lit(0))).alias("choices"),
+        F.coalesce("dummies", F.lit(0)).alias("dummies"))
+
+
+def ticked_choices(df: DataFrame, form: DataFrame, choices: DataFrame) -> dict[str, list[str]]:
+    """For each multi-select question, its choices that have a 0/1 column in ``df``."""
+    lists = form.where(F.col("type").startswith("select_multiple ")).select(
+        "name", F.regexp_extract("type", r"^[^ ]* (.*)$", 1).alias("list_name")).distinct()
+    named = lists.join(choices.select("list_name", F.col("name").alias("choice")).distinct(), "list_name")
+    held = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column string")
+    # At most one row per column of the table.
+    rows = named.join(F.broadcast(held), F.concat_ws("__", "name", "choice") == F.col("column")).select("name", "choice").collect()
+    return {q: sorted(r["choice"] for r in rows if r["name"] == q) for q in sorted({r["name"] for r in rows})}
+
+
 def attach_labels(df: DataFrame, form: DataFrame, choices: DataFrame, key: str = "record_id") -> DataFrame:
     """Long table ``key, question, answer, label`` of coded select_one answers."""
     qs = select_one_questions(df, form)

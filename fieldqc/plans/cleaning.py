@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldqc import presets as P
 from fieldqc.functions import col_of, is_blank, norm_change_type, norm_question, value_text
 from fieldqc.operators import corrections as C
-from fieldqc.operators.prepare import anonymise, apply_deletions, drop_tracked, one_row_per_key
+from fieldqc.operators.prepare import anonymise, apply_deletions, drop_tracked, one_row_per_key, ticked_choices
 from fieldqc.operators.repair import null_sentinels
 from fieldqc.plans.common import dataset_table, tables
 from fieldqc.session import ensure_checkpoint_dir, new_run_id, output_root
@@ -206,6 +206,5 @@ def publish_shared_dataset(spark: SparkSession, folder: str, retired: Iterable[s
 def expand_other_recodes(spark: SparkSession, folder: str) -> DataFrame:
     """Recoded 'other' answers expanded into edits of the text and both dummies."""
     t = tables(spark, folder)
-    parents = multiselect_parents(t.form_questions, t.interviews)
-    return C.expand_other_recodes(t.cleaning_log, parents)
+    return C.expand_other_recodes(t.cleaning_log, ticked_choices(t.interviews, t.form_questions, t.form_choices))
 

@@ -248,6 +248,12 @@ def land_fetched_audits(interviews: DataFrame, fetched_lines: DataFrame) -> Data
     return land_payload_lines(fetched_lines, classify_fetched_audits(interviews, fetched_lines))
 
 
+def form_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Class, choices and 0/1 columns of every question that the interviews hold."""
+    t = tables(spark, folder)
+    return prepare.question_catalog(t.interviews, t.form_questions, t.form_choices)
+
+
 def import_csv_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The form export's CSV files as the typed interview table, written whole; returns the written table."""
     return write_run(spark, read_large_csv(spark, path, schema), "imported_interviews")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldqc.operators import corrections as C
-from fieldqc.operators import outliers, repair as R, reports, timing
+from fieldqc.operators import outliers, prepare, repair as R, reports, timing
 from fieldqc.operators.prepare import repeats_after_first
 
 AUDIT = "uuid string, seq long, event string, node string, start long, end long"
@@ -306,3 +306,32 @@ def test_applying_a_diff_as_a_log_leaves_no_diff(spark, folder_name):
     clean, _ = C.apply_log(a, log, no_deletions)
     assert diff.count() > 0
     assert C.cell_diff(clean, b).count() == 0
+
+
+def test_a_recoded_other_answer_ticks_only_choices_of_the_form(spark):
+    form = spark.createDataFrame([("select_multiple treat", "methods"), ("text", "methods_other"), ("select_one treat", "single")], "type string, name string")
+    choices = spark.createDataFrame([("treat", "boiling"), ("treat", "other"), ("treat", "unheld"), ("else", "ash")], "list_name string, name string")
+    data = spark.createDataFrame([], "methods string, methods__boiling int, methods__other int, methods__ash int, methods_other string")
+    listed = prepare.ticked_choices(data, form, choices)
+    assert listed == {"methods": ["boiling", "other"]}
+    # A log made up for the test.
+    log = spark.createDataFrame([
+        ("a", "methods_other", "we boil it", "change_response", " boiling"), ("b", "methods_other", "x", "change_response", "we wait"),
+        ("c", "methods_other", "x", "change_response", "ash"), ("d", "methods_other", "x", "change_response", "unheld"),
+        ("e", "methods_other", "x", "no_action", "boiling"), ("f", "single_other", "x", "change_response", "boiling"),
+        ("g", "methods_other", "x", "change_response", None), ("h", "methods_other", "x", "change_response", "other")],
+        "uuid string, question string, old_value string, change_type string, new_value string")
+    rows = C.expand_other_recodes(log, listed).collect()
+    assert {(r["question"], r["old_value"], r["new_value"], r["change_type"]) for r in rows if r["from_recode"]} == {
+        ("methods_other", "we boil it", None, "blank_response"), ("methods__other", "1", "0", "change_response"),
+        ("methods__boiling", "0", "1", "change_response")}
+    assert {r["uuid"] for r in rows if r["from_recode"]} == {"a"}
+    assert sorted(r["uuid"] for r in rows if not r["from_recode"]) == list("bcdefgh")
+
+
+def test_inferred_types_keep_leading_zeros_as_text(spark):
+    df = spark.createDataFrame(
+        [("0612", "12", "3.5", "2026-03-02", "0", "true", "5000000000", None), ("77", "-4", "0.25", "2026-12-31", "10", "False", "1", " ")],
+        "phone string, whole string, part string, day string, zero string, flag string, large string, blank string")
+    got = {r["column"]: r["inferred_type"] for r in prepare.infer_types(df).collect()}
+    assert got == {"phone": "string", "whole": "int", "part": "double", "day": "date", "zero": "int", "flag": "boolean", "large": "bigint", "blank": "string"}
