@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from fieldqc import presets as P
 from fieldqc.functions import integral_columns, is_blank, norm_change_type, norm_question, phone_key
-from fieldqc.operators import checks, outliers, reports, timing
+from fieldqc.operators import checks, outliers, reports
 from fieldqc.operators.corrections import removed_uuids
 from fieldqc.operators.prepare import form_integer_questions, with_context
-from fieldqc.plans.common import dataset_table, tables, valid_interviews, validated, with_officer
-from fieldqc.plans.ingest import new_submissions
+from fieldqc.plans.common import dataset_table, judged_interviews, tables, valid_interviews, validated, with_officer
+from fieldqc.plans.ingest import new_uuids
 from fieldqc.session import output_root
+from fieldqc.sources import SurveyTables
 from fieldqc.sources.sinks import write_by_owner
 
 
@@ -54,8 +55,11 @@ def sentinel_value_check(spark: SparkSession, folder: str) -> DataFrame:
 def rule_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The stored logic rules over each valid interview, one issue per hit and column."""
     t = tables(spark, folder)
-    flagged = checks.with_site_flags(valid_interviews(spark, t))
-    out = checks.check_rules(flagged, t.check_rules, keep=("uuid", "record_id"))
+    return _rule_log(t, valid_interviews(spark, t))
+
+
+def _rule_log(t: SurveyTables, valid: DataFrame) -> DataFrame:
+    out = checks.check_rules(checks.with_site_flags(valid), t.check_rules, keep=("uuid", "record_id"))
     return out.select("uuid", "record_id", "check_id", "question", "old_value", "issue")
 
 
@@ -146,25 +150,18 @@ def outlier_report(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("record_id", "uuid", "question", "value", "issue", "idp_code", "enum_name", "today")
 
 
-def _duration_log(spark: SparkSession, folder: str) -> DataFrame:
-    t = tables(spark, folder)
-    df = timing.with_duration(t.interviews.select("uuid", "record_id", "start", "end"),
-                              timing.audit_active_minutes(t.audit_events))
-    return checks.check_duration(df, "duration", P.DURATION_MIN, P.DURATION_MAX,
-                                 issue=P.ISSUE_DURATION, keep=("uuid", "record_id"))
-
-
-def combined_issue_log(spark: SparkSession, folder: str) -> DataFrame:
+def combined_issue_log(spark: SparkSession, folder: str, judged: DataFrame) -> DataFrame:
     """All check results stacked in the issue-log columns."""
-    cols = ["uuid", "question", "old_value", "issue"]
-    parts = [duplicate_uuid_check(spark, folder), other_text_check(spark, folder),
-             sentinel_value_check(spark, folder), _duration_log(spark, folder), rule_checks(spark, folder)]
-    return checks.combine_logs([p.select(*cols) for p in parts])
+    t = tables(spark, folder)
+    durations = checks.check_duration(judged, "duration", P.DURATION_MIN, P.DURATION_MAX, issue=P.ISSUE_DURATION, keep=("uuid", "record_id"))
+    parts = [duplicate_uuid_check(spark, folder), other_text_check(spark, folder), sentinel_value_check(spark, folder), durations,
+             _rule_log(t, valid_interviews(spark, t, judged))]
+    return checks.combine_logs([p.select("uuid", "question", "old_value", "issue") for p in parts])
 
 
-def suppress_issues(spark: SparkSession, folder: str) -> DataFrame:
+def suppress_issues(spark: SparkSession, folder: str, judged: DataFrame | None = None) -> DataFrame:
     """The combined issue log without the kinds of issue the team does not send."""
-    log = combined_issue_log(spark, folder)
+    log = combined_issue_log(spark, folder, judged_interviews(spark, tables(spark, folder)) if judged is None else judged)
     out = checks.suppress_issues(log, P.SUPPRESSED_ISSUES, P.SUPPRESSED_QUESTIONS)
     return out.select("uuid", "question", "old_value", "issue", "comment")
 
@@ -187,7 +184,8 @@ def log_far_interviews(spark: SparkSession, folder: str) -> DataFrame:
 def officer_issue_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Issues on new valid interviews, each with the site, enumerator and informant to contact; one log per officer is written."""
     t = tables(spark, folder)
-    issues = suppress_issues(spark, folder).drop("comment").distinct().join(new_submissions(spark, folder), "uuid", "left_semi")
+    judged = judged_interviews(spark, t)
+    issues = suppress_issues(spark, folder, judged).drop("comment").distinct().join(new_uuids(judged), "uuid", "left_semi")
     context = ["officer", "idp_code", "district_name", "enum_name", "ki_name", "ki_contact"]
     log = with_context(issues, with_officer(t, t.interviews), context).checkpoint(eager=True)
     write_by_owner(log.withColumn("owner", F.col("officer")), f"{output_root(spark)}/{dataset_table('officer_issue_logs', folder)}", "owner")
@@ -197,8 +195,9 @@ def officer_issue_logs(spark: SparkSession, folder: str) -> DataFrame:
 def unanswered_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Issues on valid interviews that no returned log has answered yet, with the officer to remind."""
     t = tables(spark, folder)
-    issues = suppress_issues(spark, folder).select("uuid", "question", "issue").distinct().join(
-        valid_interviews(spark, t).select("uuid"), "uuid", "left_semi")
+    judged = judged_interviews(spark, t)
+    issues = suppress_issues(spark, folder, judged).select("uuid", "question", "issue").distinct().join(
+        judged.where(F.col("validity") == "Okay").select("uuid"), "uuid", "left_semi")
     answers = t.cleaning_log.select("uuid", norm_question(F.col("question")).alias("question"), norm_change_type(F.col("change_type")).alias("kind"))
     answered = answers.where(F.coalesce(F.col("kind"), F.lit("")) != "").select("uuid", "question").distinct()
     left = (issues.join(removed_uuids(t.cleaning_log, t.deletion_log), "uuid", "left_anti")

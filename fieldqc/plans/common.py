@@ -28,21 +28,26 @@ def validated(t: SurveyTables, interviews: DataFrame | None = None) -> DataFrame
         t.interviews if interviews is None else interviews, t.audit_events, t.validity_overrides)
 
 
-def valid_record_ids(spark: SparkSession, t: SurveyTables) -> DataFrame:
-    """Record ids of the interview rows judged valid.
+def judged_interviews(spark: SparkSession, t: SurveyTables) -> DataFrame:
+    """``uuid, record_id, submission_time, duration, validity`` of every interview row, stored.
 
-    Validity reads the whole audit trail. Jobs that use the valid rows more
-    than once (statistics then flags, counts joined back) would repeat that
-    work on every use, so the ids are computed once and stored in the shared
-    checkpoint folder; each use is then a semi join.
+    Validity reads the whole audit trail, the largest table. Jobs that need it
+    in several places compute it once and pass this table on.
     """
     ensure_checkpoint_dir(spark)
-    return validated(t).where(F.col("validity") == "Okay").select("record_id").checkpoint(eager=True)
+    columns = t.interviews.select("uuid", "record_id", "submission_time", "start", "end")
+    return validated(t, columns).select("uuid", "record_id", "submission_time", "duration", "validity").checkpoint(eager=True)
 
 
-def valid_interviews(spark: SparkSession, t: SurveyTables) -> DataFrame:
+def valid_record_ids(spark: SparkSession, t: SurveyTables, judged: DataFrame | None = None) -> DataFrame:
+    """Record ids of the interview rows judged valid."""
+    judged = judged_interviews(spark, t) if judged is None else judged
+    return judged.where(F.col("validity") == "Okay").select("record_id")
+
+
+def valid_interviews(spark: SparkSession, t: SurveyTables, judged: DataFrame | None = None) -> DataFrame:
     """Interview rows judged valid, with the interview table's own columns."""
-    return t.interviews.join(valid_record_ids(spark, t), "record_id", "left_semi")
+    return t.interviews.join(valid_record_ids(spark, t, judged), "record_id", "left_semi")
 
 
 def with_officer(t: SurveyTables, df: DataFrame) -> DataFrame:

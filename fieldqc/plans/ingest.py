@@ -16,7 +16,7 @@ from fieldqc.functions import (
 )
 from fieldqc.operators import prepare
 from fieldqc.operators.timing import dedupe_events
-from fieldqc.plans.common import dataset_table, tables, validated
+from fieldqc.plans.common import dataset_table, judged_interviews, tables
 from fieldqc.sources.files import classify_payload_lines, land_payload_lines, read_large_csv
 from fieldqc.sources.sinks import write_run
 
@@ -160,12 +160,14 @@ def apply_deletions(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Valid interviews whose uuid was not in the previous export."""
-    t = tables(spark, folder)
+    return new_uuids(judged_interviews(spark, tables(spark, folder)))
+
+
+def new_uuids(judged: DataFrame) -> DataFrame:
+    """The uuids of :func:`new_submissions` from interviews that are judged already."""
     cut = F.to_timestamp(F.lit(P.PREVIOUS_EXPORT_CUTOFF))
-    df = t.interviews.select("uuid", "record_id", "start", "end", "submission_time")
-    previous = df.where(F.col("submission_time") < cut)
-    current = validated(t, df.where(F.col("submission_time") >= cut)).where(F.col("validity") == "Okay")
-    return prepare.new_submissions(current, previous).select("uuid").distinct()
+    current = judged.where((F.col("submission_time") >= cut) & (F.col("validity") == "Okay"))
+    return prepare.new_submissions(current, judged.where(F.col("submission_time") < cut)).select("uuid").distinct()
 
 
 def derive_indicators(spark: SparkSession, folder: str) -> DataFrame:

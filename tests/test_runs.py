@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldqc import presets as P
-from fieldqc.operators import checks
+from fieldqc.operators import checks, timing
 from fieldqc.operators import corrections as C
 from fieldqc.operators.prepare import cast_by_form, repair_by_rules, with_context
 from fieldqc.plans import checks as plan_checks
@@ -289,3 +289,12 @@ def test_follow_up_logs_hold_what_suppressed_issues_leave(spark, sf001):
     sent = plan_checks.officer_issue_logs(spark, sf001).collect()
     assert {(r["uuid"], r["question"], r["issue"]) for r in sent} == {i for i in issues if i[0] in new}
     assert len(sent) == len({(r["uuid"], r["question"], r["old_value"], r["issue"]) for r in sent})
+
+
+@pytest.mark.parametrize("job", ["suppress_issues", "officer_issue_logs", "unanswered_issues"])
+def test_issue_jobs_work_through_the_audit_trail_once(spark, sf001, monkeypatch, job):
+    calls = []
+    original = timing.audit_active_minutes
+    monkeypatch.setattr(timing, "audit_active_minutes", lambda events: calls.append(1) or original(events))
+    assert getattr(plan_checks, job)(spark, sf001).count() > 0
+    assert len(calls) == 1

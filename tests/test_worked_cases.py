@@ -92,12 +92,27 @@ def test_sd_fences(spark):
     assert outliers.detect_outliers(df, ["x"], "sd").count() == 0
 
 
-def test_exact_quartiles_match_percentile(spark):
-    vals = [5, 1, 1, 7, 2, 2, 2, 9, 13, 4, 4]
-    df = spark.createDataFrame([("q", float(v)) for v in vals], "question string, x double")
-    got = outliers.exact_quartiles(df, ["question"], probs=(0.1, 0.25, 0.5, 0.75, 0.9)).first()
-    want = df.agg(F.percentile("x", [0.1, 0.25, 0.5, 0.75, 0.9])).first()[0]
-    assert [round(v, 9) for v in list(got)[1:]] == [round(v, 9) for v in want]
+@pytest.mark.parametrize("bracketed", [False, True])
+def test_exact_quantiles_match_percentile(spark, monkeypatch, bracketed):
+    """Also where a sketch first brackets each quantile, with ties, skew and a column without values."""
+    if bracketed:
+        monkeypatch.setattr(outliers, "SKETCH_ACCURACY", 100)
+        monkeypatch.setattr(outliers, "SORTED_VALUES", 1000)
+    probs = (0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
+    df = spark.range(0, 6000, 1, 5).selectExpr(
+        "id % 2 as g", "cast(pmod(id * 7919, 6007) as double) as a", "cast(if(id % 3 = 0, 5, id % 11) as double) as b",
+        "if(id % 5 = 0, null, exp(id / 700)) as c", "cast(null as double) as d")
+    got = {r["g"]: r["quantiles"] for r in outliers.exact_quantiles(df, [F.col(c) for c in "abcd"], ["g"], probs).collect()}
+    want = {r["g"]: r[1:] for r in df.groupBy("g").agg(*[F.percentile(c, list(probs)) for c in "abcd"]).collect()}
+    for g, columns in want.items():
+        for mine, exact in zip(got[g], columns, strict=True):
+            assert mine == ([None] * len(probs) if exact is None else pytest.approx(exact))
+
+
+def test_outlier_scan_skips_columns_with_two_values(spark):
+    rows = [(i, 1, 7, 5) for i in range(30)] + [(30, 900, 900, 5), (31, 1, 8, 5), (31, 1, 8, 5)]
+    df = spark.createDataFrame(rows, "record_id long, two int, three int, one int")
+    assert [(r["record_id"], r["question"]) for r in outliers.check_outliers(df, ["two", "three", "one"]).collect()] == [(30, "three")]
 
 
 def test_repeats_after_first_hot_key_and_copies(spark):
