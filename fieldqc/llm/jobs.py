@@ -75,27 +75,44 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
         F.col("freedom").alias("score"))
 
 
+# What tells one row of the pipeline from another: ids may be null or shared by different texts.
+ROW = "__row"
+
+
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """The documents with a key that only rows equal in every column share; it sorts by id, null ids last."""
+    doc_id = F.col("doc_id")
+    # Hashes pass over nulls, so each column also says whether it is one.
+    whole = F.xxhash64(*[part for c in docs.columns for part in (docs[c].isNull(), docs[c])])
+    return docs.withColumn(ROW, F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), whole.alias("content")))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass every adaptive quality rule. Rows that share an id stay if one of them passes."""
-    passed = quality.judge_quality(docs).where(F.size("failed_rules") == 0)
-    return docs.join(passed.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Documents that pass every adaptive quality rule. Each row is judged by itself, with a null or shared id too."""
+    rows = _told_apart(docs)
+    passed = quality.judge_quality(rows, doc_id=ROW).where(F.size("failed_rules") == 0)
+    return rows.join(passed.select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies, once."""
-    first = near_copies.group_near_copies(docs).where("doc_id = group_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the smallest id of every group of near copies, once; null ids come last. Texts without words are nobody's copy and stay."""
+    rows = _told_apart(docs)
+    first = near_copies.group_near_copies(rows, doc_id=ROW).where((F.col(ROW) == F.col("group_id")) & (F.col("n_grams") > 0)).select(ROW)
+    has_words = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    kept = rows.where(has_words).join(first, ROW, "left_semi").dropDuplicates([ROW])
+    return kept.unionByName(rows.where(~has_words)).select(docs.columns)
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without any passage of the folder's benchmark."""
-    found = leaks.find_leaks(docs, read_table(spark, folder, "benchmark")).where(F.size("hits") > 0)
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents without any passage of the folder's benchmark. Each row is judged by itself, with a null or shared id too."""
+    rows = _told_apart(docs)
+    found = leaks.find_leaks(rows, read_table(spark, folder, "benchmark"), doc_id=ROW).where(F.size("hits") > 0)
+    return rows.join(found.select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def sanitise_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data generalised or removed from their texts."""
-    return private.sanitise(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return private.sanitise(_told_apart(docs), doc_id=ROW).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

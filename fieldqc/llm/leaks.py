@@ -49,7 +49,7 @@ def benchmark_windows(benchmark: DataFrame, length: int, item_id: str = "item_id
 def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Find benchmark windows in every whole text.
 
-    Returns per document id ``n_words``, ``hits`` (sorted, distinct word ranges
+    Returns per document row its id, ``n_words``, ``hits`` (sorted, distinct word ranges
     ``start`` to ``end``, end exclusive, each one window) and ``items`` (ids of
     the benchmark items with a window in the document, as sorted strings).
 
@@ -59,7 +59,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 10, doc_id:
     window that does not pass.
 
     Null and empty texts have no words and no hits, as has every text when the
-    benchmark is empty. Rows that share an id give one row. Other columns are
+    benchmark is empty. Rows that share an id, null ones too, are searched one by one. Other columns are
     not read.
     """
     windows = benchmark_windows(benchmark, length)
@@ -75,18 +75,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 10, doc_id:
     def hashes(n: int) -> Column:
         return F.transform(_starts(words, n), lambda start: _screen_hash(codes, start, n)).alias(f"hashes_{n}")
 
-    coded = docs.select(docs[doc_id].alias("id"), words_of(docs[text]).alias("words")).withColumn("codes", F.transform("words", _word_hash))
-    scanned = coded.select("id", "words", bit_table(windows, "screen").alias("screen"), *map(hashes, lengths))
+    coded = docs.select(F.monotonically_increasing_id().alias("row"), docs[doc_id].alias("id"), words_of(docs[text]).alias("words")).withColumn("codes", F.transform("words", _word_hash))
+    scanned = coded.select("row", "id", "words", bit_table(windows, "screen").alias("screen"), *map(hashes, lengths))
     none = F.array().cast("array<struct<start:int,end:int,window:string>>")
     return (
-        scanned.select("id", F.size("words").alias("n_words"), F.explode_outer(F.concat(none, *map(found, lengths))).alias("w"))
-        .select("id", "n_words", "w.*")
+        scanned.select("row", "id", F.size("words").alias("n_words"), F.explode_outer(F.concat(none, *map(found, lengths))).alias("w"))
+        .select("row", "id", "n_words", "w.*")
         .join(broadcast_bounded(windows.select("window", "item"), 5_000_000, 256 << 20), "window", "left")
-        .groupBy("id").agg(
+        .groupBy("row", "id").agg(
             F.max("n_words").cast("long").alias("n_words"),
             F.sort_array(F.collect_set(F.when(F.col("item").isNotNull(), F.struct("start", "end")))).alias("hits"),
             F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("items"))
-        .withColumnRenamed("id", doc_id))
+        .drop("row").withColumnRenamed("id", doc_id))
 
 
 def covered_words(hits: Column) -> Column:

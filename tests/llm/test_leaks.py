@@ -42,3 +42,9 @@ def test_empty_tables(spark, make_docs):
     one = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
     assert [r["hits"] for r in leaks.find_leaks(make_docs(["a b c", None]), nothing).collect()] == [[], []]
     assert leaks.find_leaks(make_docs([]), one).count() == 0
+
+
+def test_rows_that_share_an_id_are_searched_one_by_one(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "c d"), (None, "a b c"), (None, "a b c")], "doc_id long, text string")
+    rows = leaks.find_leaks(docs, spark.createDataFrame([(1, "a b"), (2, "d")], "item_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["n_words"], r["items"]) for r in rows) == [("1", 2, ["2"]), ("1", 3, ["1"]), ("None", 3, ["1"]), ("None", 3, ["1"])]
