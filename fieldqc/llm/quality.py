@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldqc.llm.texts import map_texts, stored
@@ -81,14 +81,15 @@ NEVER_USUAL = {"repeated_lines", "repeated_words", "doubled_words"}
 
 
 def judge_quality(docs: DataFrame, groups: tuple[str, ...] = ("lang", "source"), doc_id: str = "doc_id", text: str = "text",
-                  reach: float = 3.0, least_group: int = 100) -> DataFrame:
+                  reach: float = 3.0, full_group: int = 100) -> DataFrame:
     """Judge every document against the usual values of its own language and source.
 
     Each rule's ratio gets a quantile sketch per group. A document fails a rule
     when its ratio lies more than ``reach`` interquartile spreads outside the
-    group's quartiles. Groups of fewer than ``least_group`` documents use the
-    merged sketch of all groups that share their first column (the language),
-    so no document is read twice for it.
+    group's quartiles. The fewer documents a group has below ``full_group``, the
+    more its quartiles lean on those of all groups that share its first column
+    (the language): n documents count for n / ``full_group`` of the limit. The
+    wider quartiles come from merged sketches, so no document is read twice.
 
     Junk that fills much of a source would stretch its quartiles until they
     excuse it. The upper limit therefore lies no further above the group's
@@ -98,7 +99,8 @@ def judge_quality(docs: DataFrame, groups: tuple[str, ...] = ("lang", "source"),
     Returns the id, the counts of :func:`measure_texts`, and ``failed_rules``
     (names; empty when the document passes). Documents without words have no
     ratios: they enter no sketch and fail ``no_words``. Null group values form
-    a group of their own.
+    a group of their own. Each row gives one row, repeated ones too, and an
+    empty table none; columns other than the id, text and groups are not read.
     """
     measured = stored(measure_texts(docs, (doc_id, *groups), text))
     ratios = measured.where("n_words > 0").select(
@@ -109,11 +111,15 @@ def judge_quality(docs: DataFrame, groups: tuple[str, ...] = ("lang", "source"),
     wide = own.groupBy(F.col(f"group_{groups[0]}").alias("wide_group")).agg(
         *[F.kll_merge_agg_double(name).alias(f"wide_{name}") for name in RULES])
     quartiles = F.array(*map(F.lit, QUARTILES))
+    own_part = F.least(F.col("n") / full_group, F.lit(1.0))
+
+    def blended(name: str) -> Column:
+        pairs = F.arrays_zip(F.kll_sketch_get_quantile_double(name, quartiles).alias("own"),
+                             F.kll_sketch_get_quantile_double(f"wide_{name}", quartiles).alias("wide"))
+        return F.transform(pairs, lambda q: own_part * q["own"] + (1 - own_part) * q["wide"])
+
     limits = own.join(wide, F.col(f"group_{groups[0]}").eqNullSafe(F.col("wide_group"))).select(
-        *[f"group_{g}" for g in groups],
-        *[F.kll_sketch_get_quantile_double(
-            F.when(F.col("n") >= least_group, F.col(name)).otherwise(F.col(f"wide_{name}")), quartiles).alias(name)
-          for name in RULES])
+        *[f"group_{g}" for g in groups], *[blended(name).alias(name) for name in RULES])
 
     def upper(name: str, quartiles: Column) -> Column:
         return quartiles[1] + reach * F.greatest(quartiles[1] - quartiles[0], F.lit(RULES[name][3]))
@@ -121,10 +127,11 @@ def judge_quality(docs: DataFrame, groups: tuple[str, ...] = ("lang", "source"),
     def base(name: str, quartiles: Column) -> Column:
         return F.lit(0.0) if name in NEVER_USUAL else quartiles[2]
 
-    # Of an even number of groups the stricter middle one counts.
-    ranked = own.select(*[F.kll_sketch_get_quantile_double(name, quartiles).alias(name) for name in RULES]).agg(
-        *[F.sort_array(F.collect_list(upper(name, F.col(name)) - base(name, F.col(name)))).alias(name) for name in RULES])
-    middle = ranked.select(*[F.try_element_at(name, F.ceil(F.size(name) / 2).cast("int")).alias(f"most_{name}") for name in RULES])
+    # One value per group, merged as a sketch: there may be a source per web host. Of an even number the stricter middle one counts.
+    most = own.select(*[F.kll_sketch_get_quantile_double(name, quartiles).alias(name) for name in RULES]).agg(
+        F.count(F.lit(1)).alias("groups"),
+        *[F.kll_sketch_agg_double(upper(name, F.col(name)) - base(name, F.col(name))).alias(name) for name in RULES])
+    middle = most.where("groups > 0").select(*[F.kll_sketch_get_quantile_double(name, F.lit(0.5)).alias(f"most_{name}") for name in RULES])
     limits = limits.crossJoin(F.broadcast(middle))
 
     failed = [F.when(F.col("n_words") == 0, F.lit("no_words"))]

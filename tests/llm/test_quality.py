@@ -47,6 +47,15 @@ def test_a_source_cannot_excuse_its_own_junk(spark, prose):
     assert failed == {*range(60), *range(3000, 3140)}
 
 
+def test_limits_change_little_with_one_document_more(spark, prose):
+    """A source of 99 or 101 texts with bars between words, beside a large one without, is judged alike."""
+    news = [(i, prose(60), "en", "news") for i in range(300)]
+    for n in (99, 101):
+        tables = [(1000 + i, prose(60).replace(" ", " | "), "en", "tables") for i in range(n)]
+        docs = spark.createDataFrame(news + tables, "doc_id long, text string, lang string, source string")
+        assert quality.judge_quality(docs).where("size(failed_rules) > 0").count() == 0
+
+
 def test_repeated_rows_and_empty_table(make_docs):
     docs = make_docs(["a b c", "a b c"])
     assert quality.judge_quality(docs.union(docs)).count() == 4
