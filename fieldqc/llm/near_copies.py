@@ -26,8 +26,10 @@ PERCENT = 80
 # Part of the n-grams, by hash, that the first count looks at. The bound holds for any part, as a document's
 # own n-grams in it are some of all its own; more than 1 - s is needed to exclude a document.
 FIRST_PART = 0.4
-# Rows of one block of the product, and columns multiplied at a time.
-BLOCK_ROWS, BLOCK_COLUMNS = 256, 1 << 14
+# Rows of one block of the product, n-grams that they hold together, and columns multiplied at a time.
+BLOCK_ROWS, BLOCK_GRAMS, BLOCK_COLUMNS = 256, 2_000_000, 1 << 14
+# Words of more bytes are hashed one by one: running sums confuse long regular patterns.
+LONG_WORD = 100
 
 # A-Z in lower case; other bytes stay.
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -40,6 +42,8 @@ def ngram_sets(texts: list[str]) -> list[np.ndarray]:
     inside = np.diff(np.concatenate([[0], ~_SPACE[data], [0]]).astype(np.int8))
     starts, ends = np.flatnonzero(inside == 1), np.flatnonzero(inside == -1)
     codes = Stretches(data).hash(starts, ends)
+    for word in np.flatnonzero(ends - starts > LONG_WORD):
+        codes[word] = xxhash.xxh64_intdigest(data[starts[word]:ends[word]])
     grams = np.zeros(max(0, len(codes) - WORDS + 1), np.uint64)
     for k in range(WORDS):
         grams = mix(grams + codes[k:k + len(grams)])
@@ -180,11 +184,12 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shared = entries.join(counts, "gram").groupBy("set", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("shared"))
     # The set's own n-grams are its rarest, so they use up the first places.
     places = F.expr(f"n - ({PERCENT} * n + 99) div 100 + 1 - (n - size(shared))").cast("int")
-    rare = shared.withColumn("places", places).where("places > 0").select("set", F.explode(F.slice("shared", F.lit(1), F.col("places"))).alias("s")).select("set", "s.gram")
+    rare = shared.withColumn("places", places).where("places > 0").select("set", "n", F.explode(F.slice("shared", F.lit(1), F.col("places"))).alias("s")).select("set", "n", "s.gram")
 
     pivots = rare.groupBy("gram").agg(F.min("set").alias("pivot"), F.count(F.lit(1)).alias("sets")).where("sets > 1").drop("sets")
-    members = stored(rare.join(pivots, "gram").select("pivot", "set").distinct())
-    blocks = members.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
+    members = stored(rare.join(pivots, "gram").select("pivot", "set", "n").distinct())
+    blocks = members.groupBy("pivot").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("n") / BLOCK_GRAMS)).cast("int").alias("blocks"))
     tiles = (members.join(blocks, "pivot").withColumn("block", F.expr("cast(pmod(xxhash64(set), blocks) as int)"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
              .select("pivot", "set", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")))

@@ -68,3 +68,11 @@ def test_components_of_paths_stars_and_random_edges(spark):
     got = connected_components(spark.createDataFrame(edges + [(None, 9)], "a long, b long"))
     assert {r["node"]: r["root"] for r in got.collect()} == roots({n for e in edges for n in e} | {9}, edges)
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_long_regular_words_are_told_apart():
+    """Words of 1024 letters in the pattern whose sums of powers agree, and its mirror image."""
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    mirrored = word.translate(str.maketrans("ab", "ba"))
+    one, other, again = near_copies.ngram_sets([word, mirrored, word.upper()])
+    assert one.tolist() == again.tolist() != other.tolist()
