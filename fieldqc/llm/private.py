@@ -2,13 +2,17 @@
 
 An address or number is removed in vain when the words around it occur nowhere
 else: whoever knows them knows whose text it is. The corpus shows which words
-those are. With N distinct texts, n(e) of them naming entity e, n(t) holding
-term t and n(e, t) holding t close to e, the term discloses the share
+those are. Of N distinct texts, n(e) name entity e, n(t) hold term t, and
+n(e, t) hold t close to e. With p(e) = n(e) / N, the chance that a text with t
+names e is estimated as
 
-    log(N n(e, t) / (n(e) n(t))) / log(N / n(e))
+    p(e | t) = (n(e, t) + w p(e)) / (n(t) + w)
 
-of what there is to know about e: 1 when the term stands nowhere but beside
-the entity, about 0 when the two are independent.
+where w, a part of a text, stands for what is believed before any text is seen.
+The term then discloses the share 1 - log p(e | t) / log p(e) of what there is
+to know about e: nearly 1 when the term stands nowhere but beside the entity,
+0 when the two are independent. Few texts prove less than many, so a term seen
+once is at most generalised, unless the corpus is vast.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from fieldqc.llm.leaks import WORD
 from fieldqc.llm.screen import bit_table, may_hold
 from fieldqc.llm.texts import stored
+from fieldqc.sources.tables import broadcast_bounded
 
 # Runs are taken whole (possessive), so no text makes the search back up; an address may also start
 # where the last one ended.
@@ -32,10 +37,12 @@ PATTERNS = {
 NEEDS = {"email": "@", "phone": "+"}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
+# ASCII characters that are no letters or digits.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Words on each side of an entity that count as close to it.
 CONTEXT_WORDS = 5
-# Distinct texts in which term and entity must meet before a share is estimated.
-LEAST_TEXTS = 3
+# Weight of the entity's overall frequency in a term's estimate, in texts.
+PRIOR_TEXTS = 0.5
 # Terms that disclose at least this share of an entity are generalised; from the higher one on, removed.
 GENERALISE, REMOVE = 0.9, 0.98
 
@@ -88,7 +95,8 @@ def _whole(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+    """Words in lower case, split at what stands between them: twice as fast as matching each word."""
+    return F.array_remove(F.split(F.lower(text), BETWEEN_WORDS), "")
 
 
 def _terms_beside(kind: str) -> Column:
@@ -112,56 +120,58 @@ def _terms_beside(kind: str) -> Column:
     return F.flatten(F.transform(f"found_{kind}", beside))
 
 
-def _screened(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Rows of ``texts`` once for each distinct term they hold; ``terms`` has a column ``term``."""
+def _held(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """``content`` of the distinct texts that hold a term, with the columns of ``terms`` (``term`` and others), once for each."""
     table = bit_table(terms.select(F.xxhash64("term").alias("code")), "code")
-    maybe = F.array_distinct(F.filter(_terms(F.col("text")), lambda term: may_hold(F.col("screen"), F.xxhash64(term))))
-    held = texts.withColumn("screen", table).withColumn("maybe", maybe).drop("screen").where(F.size("maybe") > 0)
-    return held.withColumn("term", F.explode("maybe")).drop("maybe").join(terms, "term")
+    words = texts.select("content", F.explode(_terms(F.col("text"))).alias("term"))
+    return words.where(may_hold(table, F.xxhash64("term"))).distinct().join(terms, "term")
 
 
 def disclosing_terms(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Terms that disclose a personal entity: ``term, share``, the share being the largest over all entities.
 
-    Counts are over distinct texts, so a text copied a thousand times proves
-    nothing. Pairs are formed only between an entity and the few words beside
-    it. A term stands in at least as many texts as it stands beside any entity
-    in; only terms that could still disclose enough by that count are counted
-    in the rest of the corpus, which leaves out all common words. A corpus
-    without entities gives an empty result.
+    Entities named in a single text count too. Counts are over distinct texts,
+    so a text copied a thousand times proves nothing. Pairs are formed only
+    between an entity and the few words beside it. A term stands in at least as
+    many texts as it stands beside any entity in; only terms that could still
+    disclose enough by that count are counted in the rest of the corpus, which
+    leaves out common words. A corpus without entities gives an empty result.
     """
+    return _disclosures(docs, doc_id, text).groupBy("term").agg(F.max("share").alias("share"))
+
+
+def _disclosures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``content, term, share`` for each distinct text and disclosing term in it, from one pass over the words of the corpus."""
     whole = _whole(docs, doc_id, text)
     texts = whole.select(F.count_distinct("content").alias("n"))
     pairs = stored(_with_matches(whole).select("content", F.explode(F.concat(*map(_terms_beside, PATTERNS))).alias("pair"))
                    .select("content", "pair.*").distinct())
-    met = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") >= LEAST_TEXTS)
+    met = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("met"))
     named = pairs.select("entity", "content").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("named"))
     beside = pairs.select("term", "content").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("beside"))
 
     def share(held: str) -> Column:
-        n = F.col("texts").cast("double")
-        return F.try_divide(F.log(n * F.col("met") / (F.col("named") * F.col(held))), F.log(n / F.col("named")))
+        usual = F.col("named") / F.col("texts")
+        return 1 - F.try_divide(F.log((F.col("met") + PRIOR_TEXTS * usual) / (F.col(held) + PRIOR_TEXTS)), F.log(usual))
 
     possible = stored(met.join(named, "entity").join(beside, "term").withColumn("texts", texts.scalar())
                       .where(share("beside") >= GENERALISE))
-    held = (_screened(whole.select("content", "text"), possible.select("term").distinct())
-            .select("term", "content").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("held")))
-    return (possible.join(held, "term").groupBy("term").agg(F.max(share("held")).alias("share"))
-            .where(F.col("share") >= GENERALISE))
+    held = stored(_held(whole, possible.select("term").distinct()))
+    shares = (possible.join(held.groupBy("term").agg(F.count(F.lit(1)).alias("held")), "term")
+              .groupBy("term").agg(F.max(share("held")).alias("share")).where(F.col("share") >= GENERALISE))
+    return held.join(shares, "term")
 
 
 def _term_patterns(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``id, content, text`` of documents that hold disclosing terms, with patterns ``generalise`` and ``remove`` for them."""
-    terms = stored(disclosing_terms(docs, doc_id, text))
+    """``content`` of texts that hold disclosing terms, with patterns ``generalise`` and ``remove`` for them."""
     edge = WORD[:-1]
 
     def pattern(chosen: Column) -> Column:
         terms = F.array_sort(F.collect_set(F.when(chosen, F.col("term"))))
         return F.when(F.size(terms) > 0, F.concat(F.lit(f"(?iu)(?<!{edge})(?:"), F.array_join(terms, "|"), F.lit(f")(?!{edge})")))
 
-    return _screened(_whole(docs, doc_id, text), terms).groupBy("id", "content").agg(
-        F.first("text").alias("text"),
-        pattern(F.col("share") < REMOVE).alias("generalise"), pattern(F.col("share") >= REMOVE).alias("remove"))
+    return broadcast_bounded(stored(_disclosures(docs, doc_id, text).groupBy("content").agg(
+        pattern(F.col("share") < REMOVE).alias("generalise"), pattern(F.col("share") >= REMOVE).alias("remove"))))
 
 
 def _pattern_spans(kind: str) -> Column:
@@ -181,15 +191,13 @@ def find_private(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     Null and empty texts have neither. Each row gives one row, repeated ones
     too; extra columns are not read.
     """
-    entities = _with_matches(_whole(docs, doc_id, text)).select("id", "content", F.concat(*map(_spans, PATTERNS)).alias("entities"))
-    marked = _term_patterns(docs, doc_id, text)
+    marked = _whole(docs, doc_id, text).join(_term_patterns(docs, doc_id, text), "content", "left")
     for kind in ("generalise", "remove"):
-        marked = marked.withColumn(f"found_{kind}", F.regexp_extract_all("text", F.col(kind), F.lit(0)))
-        marked = marked.withColumn(f"gaps_{kind}", F.split("text", F.col(kind), -1))
-    terms = marked.select("id", "content", F.concat(*map(_pattern_spans, ("generalise", "remove"))).alias("terms"))
-    return entities.join(terms, ["id", "content"], "left").select(
-        F.col("id").alias(doc_id), "entities",
-        F.coalesce("terms", F.array().cast("array<struct<kind:string,start:int,end:int>>")).alias("terms"))
+        marked = marked.withColumn(f"found_{kind}", F.when(F.col(kind).isNotNull(), F.regexp_extract_all("text", F.col(kind), F.lit(0))))
+        marked = marked.withColumn(f"gaps_{kind}", F.when(F.col(kind).isNotNull(), F.split("text", F.col(kind), -1)))
+    return _with_matches(marked).select(
+        F.col("id").alias(doc_id), F.concat(*map(_spans, PATTERNS)).alias("entities"),
+        F.concat(*map(_pattern_spans, ("generalise", "remove"))).alias("terms"))
 
 
 def sanitise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -202,10 +210,9 @@ def sanitise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     All columns and rows stay, and a text without personal data, or null, stays
     as it is.
     """
-    marks = _term_patterns(docs, doc_id, text).select("id", F.col("content").alias("marked"), "generalise", "remove")
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[doc_id].alias("key"),
-                       docs[text].alias("text"), F.xxhash64(F.coalesce(docs[text], F.lit(""))).alias("content"))
-    cleaned = rows.join(marks, (F.col("key") == F.col("id")) & (F.col("content") == F.col("marked")), "left")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text].alias("text"),
+                       F.xxhash64(F.coalesce(docs[text], F.lit(""))).alias("content"))
+    cleaned = rows.join(_term_patterns(docs, doc_id, text), "content", "left")
 
     def replaced(kind: str) -> Column:
         gaps = F.col("gaps")

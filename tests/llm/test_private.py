@@ -52,6 +52,21 @@ def test_terms_that_give_an_entity_away(make_docs, prose):
     assert [named[0][t["start"]:t["end"]] for t in terms[0]] == ["Zorblax"] and terms[20] == []
 
 
+def test_a_rare_name_beside_an_address_that_occurs_once(make_docs, prose):
+    common = "the of and with for"
+    plain = [f"{common} {prose(40)}" for _ in range(150)]
+    docs = make_docs(plain + [f"{common} Quillfeather the al@example.org of and {common}"])
+    assert [r["term"] for r in private.disclosing_terms(docs).collect()] == ["quillfeather"]
+    texts = {r["doc_id"]: r["text"] for r in private.sanitise(docs).collect()}
+    assert texts[150] == f"{common} [term] the [email] of and {common}" and [texts[i] for i in range(150)] == plain
+
+
+def test_terms_of_rows_without_an_id(spark, prose):
+    rows = [(None, "Quillfeather al@example.org")] * 2 + [(i, prose(40)) for i in range(150)]
+    found = private.find_private(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id is null").collect()
+    assert [[t["start"] for t in r["terms"]] for r in found] == [[0], [0]]
+
+
 def test_terms_break_no_entity(make_docs, prose):
     """A contact block in several texts: its parts give each other away, and still every entity is replaced whole."""
     block = "write smith@corp.example.com or ring +1 (504) 555-2652 or 10.20.30.40 Zorblax"
