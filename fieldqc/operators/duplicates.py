@@ -42,8 +42,18 @@ def _encode(df: DataFrame, columns: Sequence[str], unknown: str) -> DataFrame:
 
 
 def _min_distances(a_codes, a_unk, b_codes, b_unk, same: bool):
-    diff = (a_codes[:, None, :] != b_codes[None, :, :]) & ~(a_unk[:, None, :] | b_unk[None, :, :])
-    d = diff.sum(axis=2)
+    """Differing answers of every row of ``a`` with every row of ``b``: those known on both sides, less the equal ones.
+
+    Both counts are matrix products, the second over a column per answer that occurs.
+    """
+    known_a, known_b = (~a_unk).astype(np.float32), (~b_unk).astype(np.float32)
+    d = known_a @ known_b.T
+    answers = [np.unique(column) for column in a_codes.T]
+
+    def given(codes, known):
+        return np.concatenate([(codes[:, [c]] == values) * known[:, [c]] for c, values in enumerate(answers)], axis=1)
+
+    d = (d - given(a_codes, known_a) @ given(b_codes, known_b).T).astype(np.int64)
     if same:
         np.fill_diagonal(d, np.iinfo(d.dtype).max)
     return d
