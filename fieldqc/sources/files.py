@@ -13,6 +13,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterable, Iterator
+from typing import IO
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -246,6 +247,10 @@ def land_payload_lines(lines: DataFrame, classes: DataFrame, key: str = "uuid",
                        at("start").try_cast("long").alias("start"), at("end").try_cast("long").alias("end"))
 
 
+CELL_COLUMNS = ["source_file", "row", "column", "value"]
+# Cells of a workbook held as Python objects at one time.
+CELLS_AT_ONCE = 50_000
+
 # Built-in number formats that show a date or time.
 DATE_FORMATS = {*range(14, 23), *range(45, 48)}
 
@@ -285,15 +290,28 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def _sheet_rows(data: bytes, sheet: str | None) -> list[list[str | None]]:
+def _elements(part: IO[bytes], name: str) -> Iterator[ElementTree.Element]:
+    """The elements of that name in an XML stream, each forgotten once the next is asked for."""
+    above = []
+    for event, element in ElementTree.iterparse(part, ("start", "end")):
+        if event == "start":
+            above.append(element)
+            continue
+        above.pop()
+        if element.tag.endswith("}" + name):
+            yield element
+            if above:
+                above[-1].remove(element)
+
+
+def _sheet_rows(data: bytes, sheet: str | None) -> Iterator[list[str | None]]:
+    """The rows of a sheet that hold cells, read one after the other."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         names = z.namelist()
         shared = []
         if "xl/sharedStrings.xml" in names:
-            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            for si in root.iter():
-                if si.tag.endswith("}si"):
-                    shared.append("".join(t.text or "" for t in si.iter() if t.tag.endswith("}t")))
+            with z.open("xl/sharedStrings.xml") as part:
+                shared = ["".join(t.text or "" for t in si.iter() if t.tag.endswith("}t")) for si in _elements(part, "si")]
         dates = _date_styles(ElementTree.fromstring(z.read("xl/styles.xml"))) if "xl/styles.xml" in names else set()
         book = ElementTree.fromstring(z.read("xl/workbook.xml"))
         sheets = [s for s in book.iter() if s.tag.endswith("}sheet")]
@@ -301,23 +319,15 @@ def _sheet_rows(data: bytes, sheet: str | None) -> list[list[str | None]]:
         targets = {r.get("Id"): r.get("Target") for r in rels.iter() if r.tag.endswith("}Relationship")}
         pick = sheets[0] if sheet is None else next((s for s in sheets if s.get("name") == sheet), None)
         if pick is None:
-            return []
+            return
         rid = next(v for k, v in pick.attrib.items() if k.endswith("}id"))
         target = targets[rid].lstrip("/")
         target = target if target.startswith("xl/") else "xl/" + target
-        root = ElementTree.fromstring(z.read(target))
-        rows = []
-        for row in root.iter():
-            if not row.tag.endswith("}row"):
-                continue
-            cells = {}
-            for c in row:
-                if c.tag.endswith("}c"):
-                    cells[_col_index(c.get("r"))] = _cell_text(c, shared, dates)
-            if cells:
-                width = max(cells) + 1
-                rows.append([cells.get(i) for i in range(width)])
-        return rows
+        with z.open(target) as part:
+            for row in _elements(part, "row"):
+                cells = {_col_index(c.get("r")): _cell_text(c, shared, dates) for c in row if c.tag.endswith("}c")}
+                if cells:
+                    yield [cells.get(i) for i in range(max(cells) + 1)]
 
 
 def read_workbooks(spark: SparkSession, glob: str, sheet: str | None = None) -> DataFrame:
@@ -330,21 +340,24 @@ def decode_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
 
     Returns ``source_file, row, column, value``: row 0 is the header row. Date
     cells give ISO dates, number cells the text they hold, empty ones null.
-    Each workbook is decoded in one task with the standard library.
+    Each workbook is decoded in one task with the standard library, which
+    holds its packed bytes and shared texts, but only some rows at a time.
     """
     files = files.select("path", "content")
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = []
             for path, content in zip(b["path"], b["content"]):
-                rows = _sheet_rows(bytes(content), sheet)
-                header = rows[0] if rows else []
-                for r, values in enumerate(rows):
+                header, out = [], []
+                for r, values in enumerate(_sheet_rows(bytes(content), sheet)):
+                    header = header if r else values
                     for c, v in enumerate(values):
                         name = header[c] if c < len(header) and header[c] is not None else f"column_{c + 1}"
                         out.append((path, r, name, v))
-            yield pd.DataFrame(out, columns=["source_file", "row", "column", "value"])
+                    if len(out) >= CELLS_AT_ONCE:
+                        yield pd.DataFrame(out, columns=CELL_COLUMNS)
+                        out = []
+                yield pd.DataFrame(out, columns=CELL_COLUMNS)
 
     return files.mapInPandas(decode, "source_file string, row long, column string, value string")
 

@@ -4,6 +4,7 @@ import csv
 import io
 import os
 import tempfile
+import tracemalloc
 import zipfile
 
 import pytest
@@ -102,6 +103,19 @@ def test_read_workbooks(spark):
     assert {r.uuid for r in latest.collect()} == {"u3"}
 
 
+def test_memory_for_a_workbook_does_not_grow_with_its_rows(tmp_path):
+    def peak(rows):
+        path = tmp_path / f"{rows}.xlsx"
+        _xlsx(path, [["uuid", "new_value"], *(("u1", i) for i in range(rows))])
+        packed = path.read_bytes()
+        tracemalloc.start()
+        assert sum(1 for _ in files._sheet_rows(packed, "log")) == rows + 1
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most - len(packed)
+    assert peak(20000) < 2 * peak(2000)
+
+
 def test_read_csv_null_tokens(spark):
     path = tempfile.mkdtemp(prefix="csv-") + "/x.csv"
     with open(path, "w") as f:
