@@ -350,3 +350,11 @@ def test_inferred_types_keep_leading_zeros_as_text(spark):
         "phone string, whole string, part string, day string, zero string, flag string, large string, blank string")
     got = {r["column"]: r["inferred_type"] for r in prepare.infer_types(df).collect()}
     assert got == {"phone": "string", "whole": "int", "part": "double", "day": "date", "zero": "int", "flag": "boolean", "large": "bigint", "blank": "string"}
+
+
+def test_types_of_texts_that_only_resemble_numbers_or_dates(spark):
+    columns = {"padded": " 12", "signed": "-5", "large": "+3000000000", "point": ".5", "zero": "0", "fraction": "0.5", "infinite": "-Infinity", "nan": "NaN",
+               "code": "012", "control": "\x0112", "letters": "12 b", "name": "nancy", "day": "2026-02-28", "no_day": "2026-02-30", "moment": "2026-02-28 10:00", "truth": "True"}
+    got = {r["column"]: r["inferred_type"] for r in prepare.infer_types(spark.createDataFrame([tuple(columns.values())], list(columns))).collect()}
+    assert got == {"padded": "int", "signed": "int", "large": "bigint", "point": "double", "zero": "int", "fraction": "double", "infinite": "double", "nan": "double",
+                   "code": "string", "control": "int", "letters": "string", "name": "string", "day": "date", "no_day": "string", "moment": "timestamp", "truth": "boolean"}
