@@ -13,6 +13,8 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import and_
 from typing import IO
 from xml.etree import ElementTree
 
@@ -177,6 +179,12 @@ def _names_all(header: Column, required: Iterable[str]) -> Column:
     return has_all
 
 
+def _may_name_all(line: Column, required: Iterable[str]) -> Column:
+    """A quick look that rules out nearly all lines that are no header."""
+    plain = F.lower(F.replace(line, F.lit('"'), F.lit("")))
+    return reduce(and_, [plain.contains(name) for name in required], F.lit(True))
+
+
 def classify_payload(body: Column, required: Iterable[str] = REQUIRED_AUDIT_FIELDS) -> Column:
     """``missing``, ``not found``, ``invalid`` or ``usable`` for a fetched attachment body.
 
@@ -204,13 +212,14 @@ def classify_payload_lines(lines: DataFrame, key: str = "uuid", line_no: str = "
     the header).
     """
     blank = F.coalesce(F.col(text).rlike(r"^\s*$"), F.lit(True))
+    # What counts about the header is found per line: an aggregate that holds texts would sort all lines, one of flags doesn't.
     per_key = lines.groupBy(key).agg(
-        F.min_by(F.col(text), F.col(line_no)).alias("_header"),
+        F.min_by(F.when(_may_name_all(F.col(text), required), _names_all(F.col(text), required)).otherwise(F.lit(False)), F.col(line_no)).alias("_all"),
+        F.min_by(blank, F.col(line_no)).alias("_blank"),
         F.count(F.when(~blank, 1)).alias("_filled"),
         F.bool_or(F.coalesce(F.lower(F.col(text)).contains("attachment not found"), F.lit(False))).alias("_nf"))
-    header = F.col("_header")
-    has_all = _names_all(header, required)
-    header_filled = F.when(F.coalesce(header.rlike(r"^\s*$"), F.lit(True)), 0).otherwise(1)
+    has_all = F.coalesce("_all", F.lit(False))
+    header_filled = F.when(F.coalesce("_blank", F.lit(True)), 0).otherwise(1)
     data_lines = (F.col("_filled") - header_filled).cast("long")
     cls = (F.when(F.col("_filled") == 0, F.lit("missing"))
            .when(F.col("_nf"), F.lit("not found"))
@@ -230,11 +239,10 @@ def land_payload_lines(lines: DataFrame, classes: DataFrame, key: str = "uuid",
     """
     usable = classes.where(F.col("payload_class") == "usable").select(key)
     body = lines.join(usable, key, "left_semi")
-    headers = body.groupBy(key).agg(F.min_by(F.col(text), F.col(line_no)).alias("_h"),
-                                    F.min(line_no).alias("_h_no"))
-    names = F.transform(F.split(F.col("_h"), ","), lambda x: F.lower(F.regexp_replace(x, r'^\s+|\s+$|"', "")))
-    headers = headers.select(key, "_h_no", *[F.array_position(names, f).cast("int").alias(f"_p_{f}")
-                                             for f in REQUIRED_AUDIT_FIELDS])
+    names = F.transform(F.split(F.col(text), ","), lambda x: F.lower(F.regexp_replace(x, r'^\s+|\s+$|"', "")))
+    is_header = _may_name_all(F.col(text), REQUIRED_AUDIT_FIELDS)
+    headers = body.groupBy(key).agg(F.min(line_no).alias("_h_no"), *[
+        F.min_by(F.when(is_header, F.array_position(names, f).cast("int")), F.col(line_no)).alias(f"_p_{f}") for f in REQUIRED_AUDIT_FIELDS])
     rows = (body.join(headers, key)
             .where((F.col(line_no) > F.col("_h_no")) & ~F.coalesce(F.col(text).rlike(r"^\s*$"), F.lit(True)))
             .withColumn("_f", csv_fields(F.regexp_replace(F.col(text), r"\r$", ""))))

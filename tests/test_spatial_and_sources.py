@@ -186,6 +186,15 @@ def test_land_usable_payload_lines_by_header_position(spark):
                    ("u2", 1, "question", "/c", None, 4), ("u2", 3, "q", "/d", 7, 8)]
 
 
+def test_lines_of_payloads_are_not_sorted_to_class_them(spark):
+    """Sorting would hold a task's whole share of the lines in memory."""
+    lines = spark.createDataFrame([("a", 0, ' "Event",node , START,end'), ("a", 1, "q,event node start end,1,2"), ("b", 0, "x"), ("b", 1, "event,node,start,end"),
+                                   ("c", 0, "event,node,start,end")], "uuid string, line_no long, line string")
+    classes = files.classify_payload_lines(lines)
+    assert {tuple(r) for r in classes.collect()} == {("a", "usable", 1), ("b", "invalid", 1), ("c", "invalid", 0)}
+    assert "SortAggregate" not in classes._jdf.queryExecution().executedPlan().toString()
+
+
 def test_audit_files_are_read_by_header_whatever_their_width(spark, tmp_path):
     """Columns in another order, forty unused ones before them, and a quoted comma. The trails are made up."""
     spare = ",".join(f"x{i}" for i in range(40))
