@@ -4,9 +4,12 @@ import itertools
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from fieldqc.operators import duplicates
 from fieldqc.plans import checks, cleaning, ingest, reference_sql, spatial, stream
 from fieldqc.operators.duplicates import nearest_neighbours
 from fieldqc.operators.prepare import select_one_questions
@@ -170,6 +173,28 @@ def test_soft_duplicates_match_brute_force(spark, sf001):
         assert got == want
 
 
+def test_large_sites_are_compared_in_few_large_blocks(spark, monkeypatch):
+    """Least differences from matrix products equal a plain count, with unknown answers and a question of many answers; rows are copied to few units."""
+    rng = np.random.default_rng(4)
+    codes = rng.integers(0, 4, (700, 9))
+    codes[:, 8] = rng.integers(0, 90, 700)
+    codes[codes == 3] = duplicates.UNKNOWN_CODE
+    known = codes != duplicates.UNKNOWN_CODE
+    plain = ((codes[:, None] != codes) & known[:, None] & known).sum(axis=2).astype(float)
+    monkeypatch.setattr(duplicates, "ROWS_AT_ONCE", 100)
+    to_b, to_a = duplicates._least_differences(codes[:300], codes[300:], False)
+    assert (to_b == plain[:300, 300:].min(axis=1)).all() and (to_a == plain[:300, 300:].min(axis=0)).all()
+    np.fill_diagonal(plain, np.inf)
+    assert (duplicates._least_differences(codes, codes, True)[0] == plain.min(axis=1)).all()
+
+    sent = []
+    df = spark.range(3000).select(F.col("id").alias("record_id"), F.lit("s").alias("idp_code"), (F.col("id") % 7).alias("q"))
+    mapped = type(df).mapInArrow
+    monkeypatch.setattr(type(df), "mapInArrow", lambda self, *a, **k: (sent.append(self.count()), mapped(self, *a, **k))[1])
+    assert {r["nearest"] for r in nearest_neighbours(df, ["q"]).collect()} == {0}
+    assert sent == [3000]
+
+
 def test_order_cleaning_log_positions(spark, sf01):
     rows = cleaning.order_cleaning_log(spark, sf01).collect()
     assert sorted(r.position for r in rows) == list(range(1, len(rows) + 1))
