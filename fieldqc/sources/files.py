@@ -47,23 +47,23 @@ def _quotes(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
 
 
-def _file_lines(spark: SparkSession, path: str) -> DataFrame:
+def _file_lines(spark: SparkSession, path: str, **options) -> DataFrame:
     """``file, part, at, line``: lines with their place; ``at`` rises within a part of a file."""
     meta = F.col("_metadata")
-    return spark.read.option("lineSep", "\n").text(path).select(
+    return spark.read.options(**options).option("lineSep", "\n").text(path).select(
         meta["file_path"].alias("file"), meta["file_block_start"].alias("part"), F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
 
 
-def csv_file_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of CSV files, ``file, first, record``, also where quoted fields hold line breaks.
+def _placed_records(spark: SparkSession, path: str, **options) -> DataFrame:
+    """The records of CSV files, ``file, at, record``, also where quoted fields hold line breaks; ``at`` is the part and line they begin in.
 
     Files are read in parts by several tasks. Whether a line begins inside
     quotes depends on the number of quotes before it, so quotes are counted per
     part and the counts are summed up over a file's parts. Records on one line,
     nearly all, stay where they are; only lines of longer ones are brought
-    together. ``first`` marks each file's first record, its header.
+    together.
     """
-    lines = _file_lines(spark, path)
+    lines = _file_lines(spark, path, **options)
     per_part = lines.groupBy("file", "part").agg(F.sum(_quotes(F.col("line"))).alias("quotes"))
     earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = per_part.select("file", "part", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)).alias("before"))
@@ -77,7 +77,7 @@ def csv_file_records(spark: SparkSession, path: str) -> DataFrame:
     marked = counted.withColumns({"starts": starts, "ends": F.col("after") % 2 == 0}).withColumn(
         "opened", F.last(F.when(starts, F.col("n")), ignorenulls=True).over(so_far))
 
-    whole = marked.where("starts and ends").select("file", ((F.col("part") == 0) & (F.col("n") == 1)).alias("first"), F.col("line").alias("record"))
+    whole = marked.where("starts and ends").select("file", F.struct("part", "n").alias("at"), F.col("line").alias("record"))
     pieces = marked.where("not (starts and ends)").select("file", "part", "n", "line", "opened")
     # A record may begin in an earlier part: the last one that any record began in.
     begun = marked.where("starts").groupBy("file", "part").agg(F.max("n").alias("last_start"))
@@ -86,8 +86,14 @@ def csv_file_records(spark: SparkSession, path: str) -> DataFrame:
     keyed = pieces.join(open_before, ["file", "part"]).withColumn("record_at", F.when(
         F.col("opened").isNotNull(), F.struct(F.col("part").alias("part"), F.col("opened").alias("n"))).otherwise(F.col("carried")))
     joined = keyed.groupBy("file", "record_at").agg(F.sort_array(F.collect_list(F.struct("part", "n", "line"))).alias("lines")).select(
-        "file", ((F.col("record_at.part") == 0) & (F.col("record_at.n") == 1)).alias("first"), F.array_join("lines.line", "\n").alias("record"))
-    return whole.unionByName(joined).withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+        "file", F.col("record_at").alias("at"), F.array_join("lines.line", "\n").alias("record"))
+    return whole.unionByName(joined)
+
+
+def csv_file_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files, ``file, first, record``; ``first`` marks each file's first one, its header."""
+    return _placed_records(spark, path).select(
+        "file", ((F.col("at.part") == 0) & (F.col("at.n") == 1)).alias("first"), F.regexp_replace("record", r"\r\z", "").alias("record"))
 
 
 def read_large_csv(spark: SparkSession, path: str, schema: StructType, null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
@@ -112,24 +118,43 @@ def read_large_csv(spark: SparkSession, path: str, schema: StructType, null_toke
     return rows.select(*map(value, schema.fields))
 
 
+# Lines of an audit file held as one text.
+PART_LINES = 10_000
+
+
 def read_audit_trails(spark: SparkSession, root: str, file_name: str = "audit.csv") -> DataFrame:
     """Audit files ``<root>/<uuid>/audit.csv``, the uuid being the folder name; see :func:`parse_audit_texts`."""
-    raw = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=file_name)
-    return parse_audit_texts(raw.select(F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1).alias("uuid"), F.col("value").alias("text")))
+    records = _placed_records(spark, root, recursiveFileLookup=True, pathGlobFilter=file_name)
+    part = F.struct(F.col("at.part").alias("block"), F.floor(F.col("at.n") / PART_LINES).alias("piece"))
+    texts = records.groupBy("file", part.alias("part")).agg(F.array_join(F.sort_array(F.collect_list(F.struct("at", "record")))["record"], "\n").alias("text"))
+    return parse_audit_texts(texts.select(F.regexp_extract("file", r"([^/]+)/[^/]+$", 1).alias("uuid"), "part", "text"))
 
 
 def parse_audit_texts(texts: DataFrame) -> DataFrame:
     """Events of audit files given as ``uuid, text``: ``uuid, seq, event, node, start, end``.
 
-    ``seq`` numbers events in file order from 1. Fields are taken by the name
-    that the file's own header gives them, so their order and further columns
-    do not matter; quoted ones may hold commas, quotes and line breaks. Files
-    whose header lacks one of the fields, or without rows, give nothing; an
-    empty field is null.
+    A long file may come as several texts, cut between records and put in order
+    by a column ``part``; it is then never held as a whole. ``seq`` numbers
+    events in file order from 1. Fields are taken by the name that the file's
+    own header gives them, so their order and further columns do not matter;
+    quoted ones may hold commas, quotes and line breaks. Files whose header
+    lacks one of the fields, or without rows, give nothing; an empty field is
+    null.
     """
-    lines = texts.select("uuid", F.posexplode(csv_records(F.col("text"))).alias("line_no", "line"))
-    events = land_payload_lines(lines, classify_payload_lines(lines))
-    return events.withColumn("node", F.nullif("node", F.lit("")))
+    part = F.col("part") if "part" in texts.columns else F.lit(0)
+    parts = texts.select("uuid", part.alias("part"), csv_records(F.col("text")).alias("lines"))
+    facts = parts.where(F.size("lines") > 0).select(
+        "uuid", "part", F.size("lines").cast("long").alias("n"), F.size(F.filter("lines", lambda x: ~_is_blank_line(x))).alias("filled"),
+        F.exists("lines", _not_found).alias("not_found"), *[at.alias(name) for name, at in _header_places(F.get("lines", F.lit(0))).items()])
+    # Only numbers about the parts are brought together, the lines stay where they are.
+    file = Window.partitionBy("uuid")
+    so_far = file.orderBy("part")
+    about = facts.select("uuid", "part", (F.sum("n").over(so_far) - F.col("n")).alias("before"), F.sum("filled").over(file).alias("filled"),
+                         F.max("not_found").over(file).alias("not_found"), *[F.first(p).over(so_far).alias(p) for p in _PLACES])
+    usable = about.where("filled > 1 and not not_found").where(reduce(and_, [F.col(p) > 0 for p in _PLACES])).drop("filled", "not_found")
+    lines = parts.join(usable, ["uuid", "part"]).select("uuid", "before", *_PLACES, F.posexplode("lines").alias("i", "line"))
+    rows = lines.withColumn("seq", F.col("before") + F.col("i")).where((F.col("seq") > 0) & ~_is_blank_line(F.col("line")))
+    return _event_fields(rows, "uuid", F.col("seq"), "line").withColumn("node", F.nullif("node", F.lit("")))
 
 
 def csv_records(text: Column) -> Column:
@@ -185,6 +210,35 @@ def _may_name_all(line: Column, required: Iterable[str]) -> Column:
     return reduce(and_, [plain.contains(name) for name in required], F.lit(True))
 
 
+_PLACES = [f"_p_{f}" for f in REQUIRED_AUDIT_FIELDS]
+
+
+def _header_places(line: Column) -> dict[str, Column]:
+    """Where a header line names each required field, from 1; null or 0 where it doesn't."""
+    names = F.transform(F.split(line, ","), lambda x: F.lower(F.regexp_replace(x, r'^\s+|\s+$|"', "")))
+    is_header = _may_name_all(line, REQUIRED_AUDIT_FIELDS)
+    return {p: F.when(is_header, F.array_position(names, f).cast("int")) for p, f in zip(_PLACES, REQUIRED_AUDIT_FIELDS)}
+
+
+def _is_blank_line(line: Column) -> Column:
+    return F.coalesce(line.rlike(r"^\s*$"), F.lit(True))
+
+
+def _not_found(line: Column) -> Column:
+    return F.coalesce(F.lower(line).contains("attachment not found"), F.lit(False))
+
+
+def _event_fields(rows: DataFrame, key: str, seq: Column, text: str) -> DataFrame:
+    """``key, seq, event, node, start, end`` of event lines that stand beside the places of their file's header."""
+    rows = rows.withColumn("_f", csv_fields(F.regexp_replace(F.col(text), r"\r$", "")))
+
+    def at(name):
+        return F.nullif(F.get("_f", F.col(f"_p_{name}") - 1), F.lit(""))
+
+    return rows.select(key, seq.cast("long").alias("seq"), at("event").alias("event"), F.coalesce(at("node"), F.lit("")).alias("node"),
+                       at("start").try_cast("long").alias("start"), at("end").try_cast("long").alias("end"))
+
+
 def classify_payload(body: Column, required: Iterable[str] = REQUIRED_AUDIT_FIELDS) -> Column:
     """``missing``, ``not found``, ``invalid`` or ``usable`` for a fetched attachment body.
 
@@ -211,13 +265,13 @@ def classify_payload_lines(lines: DataFrame, key: str = "uuid", line_no: str = "
     shuffle. Returns ``key, payload_class, data_lines`` (non-blank lines after
     the header).
     """
-    blank = F.coalesce(F.col(text).rlike(r"^\s*$"), F.lit(True))
+    blank = _is_blank_line(F.col(text))
     # What counts about the header is found per line: an aggregate that holds texts would sort all lines, one of flags doesn't.
     per_key = lines.groupBy(key).agg(
         F.min_by(F.when(_may_name_all(F.col(text), required), _names_all(F.col(text), required)).otherwise(F.lit(False)), F.col(line_no)).alias("_all"),
         F.min_by(blank, F.col(line_no)).alias("_blank"),
         F.count(F.when(~blank, 1)).alias("_filled"),
-        F.bool_or(F.coalesce(F.lower(F.col(text)).contains("attachment not found"), F.lit(False))).alias("_nf"))
+        F.bool_or(_not_found(F.col(text))).alias("_nf"))
     has_all = F.coalesce("_all", F.lit(False))
     header_filled = F.when(F.coalesce("_blank", F.lit(True)), 0).otherwise(1)
     data_lines = (F.col("_filled") - header_filled).cast("long")
@@ -239,20 +293,9 @@ def land_payload_lines(lines: DataFrame, classes: DataFrame, key: str = "uuid",
     """
     usable = classes.where(F.col("payload_class") == "usable").select(key)
     body = lines.join(usable, key, "left_semi")
-    names = F.transform(F.split(F.col(text), ","), lambda x: F.lower(F.regexp_replace(x, r'^\s+|\s+$|"', "")))
-    is_header = _may_name_all(F.col(text), REQUIRED_AUDIT_FIELDS)
-    headers = body.groupBy(key).agg(F.min(line_no).alias("_h_no"), *[
-        F.min_by(F.when(is_header, F.array_position(names, f).cast("int")), F.col(line_no)).alias(f"_p_{f}") for f in REQUIRED_AUDIT_FIELDS])
-    rows = (body.join(headers, key)
-            .where((F.col(line_no) > F.col("_h_no")) & ~F.coalesce(F.col(text).rlike(r"^\s*$"), F.lit(True)))
-            .withColumn("_f", csv_fields(F.regexp_replace(F.col(text), r"\r$", ""))))
-
-    def at(name):
-        return F.nullif(F.get("_f", F.col(f"_p_{name}") - 1), F.lit(""))
-
-    return rows.select(key, (F.col(line_no) - F.col("_h_no")).cast("long").alias("seq"),
-                       at("event").alias("event"), F.coalesce(at("node"), F.lit("")).alias("node"),
-                       at("start").try_cast("long").alias("start"), at("end").try_cast("long").alias("end"))
+    headers = body.groupBy(key).agg(F.min(line_no).alias("_h_no"), *[F.min_by(at, F.col(line_no)).alias(p) for p, at in _header_places(F.col(text)).items()])
+    rows = body.join(headers, key).where((F.col(line_no) > F.col("_h_no")) & ~_is_blank_line(F.col(text)))
+    return _event_fields(rows, key, F.col(line_no) - F.col("_h_no"), text)
 
 
 CELL_COLUMNS = ["source_file", "row", "column", "value"]

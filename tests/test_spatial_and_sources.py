@@ -211,6 +211,19 @@ def test_audit_files_are_read_by_header_whatever_their_width(spark, tmp_path):
     assert got == [("u1", 1, "question", "/a", 10, 20), ("u1", 2, "form exit", None, 30, None), ("u2", 1, "question", '/b, "c"', 5, 7)]
 
 
+def test_long_audit_files_are_read_in_parts(spark, tmp_path, monkeypatch):
+    """No text holds a whole long trail, and events keep their numbers across parts. The trail is made up."""
+    lines = [f'{i},"/q{i}\nin ""two"" lines",question,{i + 1}' if i % 5 == 0 else f"{i},/q{i},question," for i in range(400)]
+    (tmp_path / "u1").mkdir()
+    (tmp_path / "u1" / "audit.csv").write_text("\n".join(["start,node,event,end", *lines]))
+    texts, parse = [], files.parse_audit_texts
+    monkeypatch.setattr(files, "parse_audit_texts", lambda df: (texts.append(df), parse(df))[1])
+    monkeypatch.setattr(files, "PART_LINES", 50)
+    got = sorted(tuple(r) for r in files.read_audit_trails(spark, str(tmp_path)).collect())
+    assert got == [("u1", i + 1, "question", f'/q{i}\nin "two" lines' if i % 5 == 0 else f"/q{i}", i, None if i % 5 else i + 1) for i in range(400)]
+    assert max(len(r["text"].splitlines()) for r in texts[0].collect()) <= 51
+
+
 @pytest.mark.parametrize("part_bytes", ["128m", "300"])
 def test_csv_read_in_parts_equals_the_text_written(spark, tmp_path, part_bytes):
     """Files written with Python's csv module; with small parts, records and even single fields span several of them."""
