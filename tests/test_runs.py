@@ -236,6 +236,18 @@ def test_site_profiles_and_district_totals(spark, sf001):
     assert len(districts) and (abs(districts[groups].sum(axis=1) - districts["individuals"]) < 1e-6).all()
 
 
+def test_large_and_small_sites_have_the_same_profiles(spark, odd, monkeypatch):
+    """Counts per answer and lists per site lead to one result, and interviews travel as whole rows, once."""
+    def profiles():
+        return {tuple(r) for r in results.site_profiles(spark, odd).collect()}
+    together = profiles()
+    monkeypatch.setattr(results, "LARGE_SITE", 0)
+    assert profiles() == together and len({r[:2] for r in together}) == len(together) > 0
+    monkeypatch.undo()
+    plan = results.site_profiles(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1
+
+
 def test_time_gaps_match_a_loop(spark, sf001):
     df = pd.read_parquet(f"{sf001}/interviews.parquet").sort_values(["export_index", "record_id"]).drop_duplicates("uuid")
     df = df[df["start"].notna() & (df["enum_name"].fillna("").str.strip() != "")]
