@@ -173,6 +173,19 @@ def test_reconcile_marks_a_wrong_old_value(corrected):
     assert ("a", "q", "old_value_mismatch") in findings(raw, clean, log, gone)
 
 
+def test_reconcile_stores_only_the_cells_in_question(spark, odd, monkeypatch):
+    """No copy of the wide interview table is stored, and only changed or logged cells leave it."""
+    kind, stored = type(spark.range(1)), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, eager=True: stored.append(len(df.columns)) or checkpoint(df, eager))
+    assert cleaning.reconcile_cleaning(spark, odd).count() > 0
+    assert stored and max(stored) < 20
+    raw = spark.createDataFrame([("a", 1, "x y", 5), ("b", 2, "z", 6)], "uuid string, record_id long, q string, n int")
+    clean = raw.withColumn("q", F.when(F.col("uuid") == "a", "y x").otherwise("w"))
+    cells = C.compared_cells(raw, clean, spark.createDataFrame([("a", "n"), ("c", "q")], "uuid string, question string"))
+    assert sorted(map(tuple, cells.collect())) == [("a", 1, "n", "5", "5", False), ("a", 1, "q", "x y", "y x", False), ("b", 2, "q", "z", "w", True)]
+
+
 def test_register_survives_an_empty_version_and_keeps_the_first_export(spark, tmp_path):
     schema = "ki_name string, ki_contact string, first_date date, idp_code string, ki_role string, officer string, study string, export_index long"
     path, day = str(tmp_path / "register"), dt.date(2026, 4, 1)
