@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import pytest
@@ -7,6 +8,7 @@ from odd_texts import ODD_TEXTS
 
 from fieldqc.llm import near_copies
 from fieldqc.llm.components import connected_components
+from fieldqc.llm.texts import SLICE_BYTES
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -76,3 +78,14 @@ def test_long_regular_words_are_told_apart():
     mirrored = word.translate(str.maketrans("ab", "ba"))
     one, other, again = near_copies.ngram_sets([word, mirrored, word.upper()])
     assert one.tolist() == again.tolist() != other.tolist()
+
+
+def test_a_slice_of_texts_needs_little_memory(prose):
+    """A worker keeps what it once took, so this counts for every later task too."""
+    text = prose(400)
+    texts = [text] * (SLICE_BYTES // len(text))
+    tracemalloc.start()
+    near_copies.ngram_sets(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
