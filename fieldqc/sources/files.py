import_csv_export: read the files fewer times and look up columns once per file

Symptom: The import scanned the CSV text four times, sorted its lines three times, and searched the header anew for every value.
Evidence: Over 202,855 interviews 1,542,526 rows were read, 462 MB of shuffled data were read back, and JVM CPU was 1376 s per input GB.
Fix: The count of lines with an odd number of quotes now tells which record a line belongs to, so one sort order and one count per part suffice; the place of each column is found once per file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1215 -> 1077 s, shuffle 1.95 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 10.50 -> 8.08 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 412 -> 411 MB; at 6 GB of input CPU 6163 -> 3928 s, shuffle 11.73 -> 11.78 GB, spill 0.33 -> 0.07 GB, read 63.12 -> 48.59 GB, longest task 77 -> 48 s, peak JVM execution memory of a task 722 -> 587 MB; with hot keys, at 1 GB of input CPU 1389 -> 1064 s, shuffle 1.95 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 8.08 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 341 -> 411 MB.

@@ -57,37 +57,28 @@ def _file_lines(spark: SparkSession, path: str, **options) -> DataFrame:
 def _placed_records(spark: SparkSession, path: str, **options) -> DataFrame:
     """The records of CSV files, ``file, at, record``, also where quoted fields hold line breaks; ``at`` is the part and line they begin in.
 
-    Files are read in parts by several tasks. Whether a line begins inside
-    quotes depends on the number of quotes before it, so quotes are counted per
-    part and the counts are summed up over a file's parts. Records on one line,
-    nearly all, stay where they are; only lines of longer ones are brought
+    Files are read in parts by several tasks. A line with an odd number of
+    quotes opens or closes a record of several lines, so the count of such lines
+    before a line tells whether it begins inside quotes, and in which record.
+    They are counted per part and summed up over a file's parts. Records on one
+    line, nearly all, stay where they are; only lines of longer ones are brought
     together.
     """
     lines = _file_lines(spark, path, **options)
-    per_part = lines.groupBy("file", "part").agg(F.sum(_quotes(F.col("line"))).alias("quotes"))
+    odd = _quotes(F.col("line")) % 2
     earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_part.select("file", "part", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)).alias("before"))
+    before = lines.groupBy("file", "part").agg(F.sum(odd).alias("odd")).select("file", "part", F.coalesce(F.sum("odd").over(earlier), F.lit(0)).alias("before"))
 
     # A part is at most spark.sql.files.maxPartitionBytes, so its lines fit in one task.
     in_part = Window.partitionBy("file", "part").orderBy("at")
     so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = lines.join(before, ["file", "part"]).withColumns(
-        {"n": F.row_number().over(in_part), "after": F.col("before") + F.sum(_quotes(F.col("line"))).over(so_far)})
-    starts = (F.col("after") - _quotes(F.col("line"))) % 2 == 0
-    marked = counted.withColumns({"starts": starts, "ends": F.col("after") % 2 == 0}).withColumn(
-        "opened", F.last(F.when(starts, F.col("n")), ignorenulls=True).over(so_far))
-
-    whole = marked.where("starts and ends").select("file", F.struct("part", "n").alias("at"), F.col("line").alias("record"))
-    pieces = marked.where("not (starts and ends)").select("file", "part", "n", "line", "opened")
-    # A record may begin in an earlier part: the last one that any record began in.
-    begun = marked.where("starts").groupBy("file", "part").agg(F.max("n").alias("last_start"))
-    open_before = per_part.join(begun, ["file", "part"], "left").select("file", "part", F.last(
-        F.when(F.col("last_start").isNotNull(), F.struct(F.col("part").alias("part"), F.col("last_start").alias("n"))), ignorenulls=True).over(earlier).alias("carried"))
-    keyed = pieces.join(open_before, ["file", "part"]).withColumn("record_at", F.when(
-        F.col("opened").isNotNull(), F.struct(F.col("part").alias("part"), F.col("opened").alias("n"))).otherwise(F.col("carried")))
-    joined = keyed.groupBy("file", "record_at").agg(F.sort_array(F.collect_list(F.struct("part", "n", "line"))).alias("lines")).select(
-        "file", F.col("record_at").alias("at"), F.array_join("lines.line", "\n").alias("record"))
-    return whole.unionByName(joined)
+    counted = lines.withColumns({"n": F.row_number().over(in_part), "so_far": F.sum(odd).over(so_far)}).join(before, ["file", "part"]).select(
+        "file", F.struct("part", "n").alias("at"), "line", odd.alias("odd"), (F.col("before") + F.col("so_far") - odd).alias("switches"))
+
+    alone = (F.col("odd") == 0) & (F.col("switches") % 2 == 0)
+    whole = counted.where(alone).select("file", "at", F.col("line").alias("record"))
+    joined = counted.where(~alone).groupBy("file", F.floor(F.col("switches") / 2)).agg(F.sort_array(F.collect_list(F.struct("at", "line"))).alias("lines"))
+    return whole.unionByName(joined.select("file", F.get("lines.at", F.lit(0)).alias("at"), F.array_join("lines.line", "\n").alias("record")))
 
 
 def csv_file_records(spark: SparkSession, path: str) -> DataFrame:
@@ -106,16 +97,18 @@ def read_large_csv(spark: SparkSession, path: str, schema: StructType, null_toke
     """
     ensure_checkpoint_dir(spark)
     header = F.regexp_replace(F.min_by("line", "at"), r"^\uFEFF|\r\z", "")
-    names = _file_lines(spark, path).where("part = 0").groupBy("file").agg(csv_fields(header).alias("names")).checkpoint()
+    names = _file_lines(spark, path).where("part = 0").groupBy("file").agg(csv_fields(header).alias("names"))
+    # Where a file has each column is looked up once per file, not for each value.
+    places = names.select("file", F.array(*[F.array_position("names", c).cast("int") - 1 for c in schema.names]).alias("places")).checkpoint()
     rows = csv_file_records(spark, path).where("not first and record <> ''").select("file", csv_fields(F.col("record")).alias("fields")).join(
-        broadcast_bounded(names), "file")
+        broadcast_bounded(places), "file")
     tokens = list(null_tokens)
 
-    def value(field: StructField) -> Column:
-        text = F.get("fields", (F.array_position("names", field.name) - 1).cast("int"))
+    def value(i: int, field: StructField) -> Column:
+        text = F.get("fields", F.col("places")[i])
         text = F.when(~text.isin(tokens), text)
         return (text if field.dataType.typeName() == "string" else text.try_cast(field.dataType)).alias(field.name)
-    return rows.select(*map(value, schema.fields))
+    return rows.select(*[value(i, field) for i, field in enumerate(schema.fields)])
 
 
 # Lines of an audit file held as one text.

@@ -249,3 +249,22 @@ def test_csv_read_in_parts_equals_the_text_written(spark, tmp_path, part_bytes):
             spark.conf.set(k, v)
     assert parts > 20 or part_bytes != "300"
     assert got == [(i, None if note in ("", " ", "NA") else note, share, None) for i, note, share in rows]
+
+
+def test_csv_texts_are_scanned_twice_and_odd_rows_kept(spark, tmp_path):
+    """Once for the quotes in each part and once for the records."""
+    # Texts made up for the test: repeated and unknown columns, only a header, short, long and empty rows, a row that comes twice, a quote that never closes.
+    texts = {
+        "a.csv": 'id,note,id\n1,x,9\n\n2\n3,"a\n\nb",4,5\n1,x,9\n,,\nq,"",7\n',
+        "b.csv": "id,note\n",
+        "c.csv": "other\n5\n",
+        "d.csv": 'note,id\nk,6\nan "open,7\nrest,8\n',
+        "e.csv": "",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    table = read_large_csv(spark, str(tmp_path), StructType.fromDDL("id long, note string"))
+    got = sorted(map(tuple, table.collect()), key=str)
+    assert got == sorted([(1, "x"), (2, None), (3, "a\n\nb"), (1, "x"), (None, None), (None, None), (None, None), (6, "k"), (None, 'an "open')], key=str)
+    plan = table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("FileScan text") == 2
