@@ -135,17 +135,20 @@ def parse_audit_texts(texts: DataFrame) -> DataFrame:
     null.
     """
     part = F.col("part") if "part" in texts.columns else F.lit(0)
-    parts = texts.select("uuid", part.alias("part"), csv_records(F.col("text")).alias("lines"))
-    facts = parts.where(F.size("lines") > 0).select(
-        "uuid", "part", F.size("lines").cast("long").alias("n"), F.size(F.filter("lines", lambda x: ~_is_blank_line(x))).alias("filled"),
-        F.exists("lines", _not_found).alias("not_found"), *[at.alias(name) for name, at in _header_places(F.get("lines", F.lit(0))).items()])
+    # Dealt out once for both uses below. A filter on the lines here or there would part the two and read everything before twice.
+    dealt = texts.select("uuid", part.alias("part"), "text").repartition("uuid", "part")
+    parts = dealt.select("uuid", "part", "text", csv_records(F.col("text")).alias("lines"))
+    places = F.struct(*[at.alias(name) for name, at in _header_places(F.get("lines", F.lit(0))).items()])
+    facts = parts.select(
+        "uuid", "part", F.array_size("lines").cast("long").alias("n"), F.array_size(F.filter("lines", lambda x: ~_is_blank_line(x))).alias("filled"),
+        _not_found(F.col("text")).alias("not_found"), F.when(F.array_size("lines") > 0, places).alias("places"))
     # Only numbers about the parts are brought together, the lines stay where they are.
     file = Window.partitionBy("uuid")
     so_far = file.orderBy("part")
     about = facts.select("uuid", "part", (F.sum("n").over(so_far) - F.col("n")).alias("before"), F.sum("filled").over(file).alias("filled"),
-                         F.max("not_found").over(file).alias("not_found"), *[F.first(p).over(so_far).alias(p) for p in _PLACES])
-    usable = about.where("filled > 1 and not not_found").where(reduce(and_, [F.col(p) > 0 for p in _PLACES])).drop("filled", "not_found")
-    lines = parts.join(usable, ["uuid", "part"]).select("uuid", "before", *_PLACES, F.posexplode("lines").alias("i", "line"))
+                         F.max("not_found").over(file).alias("not_found"), F.first("places", ignorenulls=True).over(so_far).alias("places"))
+    usable = about.where("filled > 1 and not not_found").select("uuid", "part", "before", "places.*").where(reduce(and_, [F.col(p) > 0 for p in _PLACES]))
+    lines = parts.join(usable, ["uuid", "part"]).select("uuid", "before", *_PLACES, F.posexplode_outer("lines").alias("i", "line"))
     rows = lines.withColumn("seq", F.col("before") + F.col("i")).where((F.col("seq") > 0) & ~_is_blank_line(F.col("line")))
     return _event_fields(rows, "uuid", F.col("seq"), "line").withColumn("node", F.nullif("node", F.lit("")))
 

@@ -211,6 +211,20 @@ def test_audit_files_are_read_by_header_whatever_their_width(spark, tmp_path):
     assert got == [("u1", 1, "question", "/a", 10, 20), ("u1", 2, "form exit", None, 30, None), ("u2", 1, "question", '/b, "c"', 5, 7)]
 
 
+def test_audit_texts_are_made_once_and_odd_ones_kept(spark):
+    # Trails made up for the test: an empty and a missing part, blank lines, a quote that never closes, one file twice, no uuid, a reply in place of a file.
+    texts = [("u1", 0, ""), ("u1", 1, "start,event,node,end"), ("u1", 2, None), ("u1", 3, '1,a,"/x\ny",2\n  \n\n3,b,,z'), ("u1", 4, '5,"c,/d,6\n7,e'),
+             ("u2", 0, "event,node,start,end\nq,/a,1,2"), ("u2", 0, "event,node,start,end\nq,/a,1,2"), (None, 0, "event,node,start,end\nq,/a,1,2"),
+             ("u3", 0, "event,node,start,end"), ("u3", 1, "q,/a,1,2"), ("u3", 2, "Attachment NOT found"), ("u4", 0, "event,node,start,end"), ("u4", 1, "\n \n")]
+    events = files.parse_audit_texts(spark.createDataFrame(texts, "uuid string, part int not null, text string"))
+    got = sorted(map(tuple, events.collect()), key=str)
+    repeated = [("u2", 2, "event", "node", None, None)] * 4 + [("u2", 3, "q", "/a", 1, 2)] * 4
+    assert got == [("u1", 1, "a", "/x\ny", 1, 2), ("u1", 3, "b", None, 3, None), ("u1", 4, None, None, 5, None), ("u1", 5, "/d", "6", None, None),
+                   ("u1", 6, "e", None, 7, None), *repeated]
+    plan = events._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("Scan ExistingRDD") == 1
+
+
 def test_long_audit_files_are_read_in_parts(spark, tmp_path, monkeypatch):
     """No text holds a whole long trail, and events keep their numbers across parts. The trail is made up."""
     lines = [f'{i},"/q{i}\nin ""two"" lines",question,{i + 1}' if i % 5 == 0 else f"{i},/q{i},question," for i in range(400)]
