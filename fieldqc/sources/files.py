import_officer_workbooks: read sheet cells without building a tree

Symptom: Reading the returned workbooks spent most of its CPU time in Python, on an element tree for every cell and searches in it.
Evidence: Over 180,241 log rows Python took 3886 CPU seconds per input GB; parsing a sheet of 17,935 rows took 5.6 s, writing it 1.4 s.
Fix: Cells are taken straight from the XML parser's events, row by row, and the table of cells is built by column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 728 -> 515 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 55 -> 35 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 3394 -> 2126 s, shuffle 2.71 -> 2.71 GB, spill 0.51 -> 0.51 GB, read 0.52 -> 0.52 GB, longest task 165 -> 101 s, peak JVM execution memory of a task 1158 -> 1158 MB; with hot keys, at 1 GB of input CPU 702 -> 536 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 51 -> 36 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -17,6 +17,7 @@ from functools import reduce
 from operator import and_
 from typing import IO
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -316,27 +317,66 @@ def _date_text(serial: str) -> str:
     return moment.date().isoformat() if moment.time() == dt.time() else moment.isoformat(sep=" ")
 
 
-def _cell_text(cell, shared, dates):
+def _cell_text(cell: dict[str, str], v: str | None, inline: str | None, shared: list[str], dates: set[str]) -> str | None:
+    """A cell's text from its attributes, its value and its own text; the last two are None where it has no such element."""
     kind = cell.get("t")
-    v = cell.find("{*}v")
     if kind == "s" and v is not None:
-        return shared[int(v.text)]
+        return shared[int(v)]
     if kind == "inlineStr":
-        t = cell.find("{*}is")
-        return "".join(x.text or "" for x in t.iter() if x.tag.endswith("}t")) if t is not None else None
-    if v is not None and v.text and kind in (None, "n") and cell.get("s") in dates:
-        return _date_text(v.text)
-    return v.text if v is not None else None
+        return inline
+    if v and kind in (None, "n") and cell.get("s") in dates:
+        return _date_text(v)
+    return v or None
 
 
 def _col_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
     n = 0
-    for ch in letters:
+    for ch in ref.rstrip("0123456789"):
         n = n * 26 + ord(ch) - 64
     return n - 1
 
 
+def _row_cells(part: IO[bytes]) -> Iterator[list[list]]:
+    """Per row of a sheet's XML its cells, ``[attributes, value, own text]``; read without a tree, as sheets have very many cells."""
+    rows, cells, field = [], None, None
+
+    def start(name: str, attributes: dict[str, str]) -> None:
+        nonlocal cells, field
+        tag = name.rpartition("}")[2]
+        if tag == "row":
+            cells = []
+        elif cells is None:
+            return
+        elif tag == "c":
+            cells.append([attributes, None, None])
+        elif tag == "v":
+            field, cells[-1][1] = 1, ""
+        elif tag == "is":
+            cells[-1][2] = ""
+        elif tag == "t":
+            field = 2
+
+    def text(data: str) -> None:
+        if field:
+            cells[-1][field] += data
+
+    def end(name: str) -> None:
+        nonlocal cells, field
+        field = None
+        if name.endswith("}row"):
+            rows.append(cells)
+            cells = None
+
+    parser = expat.ParserCreate(namespace_separator="}")
+    parser.buffer_text = True
+    parser.StartElementHandler, parser.CharacterDataHandler, parser.EndElementHandler = start, text, end
+    while block := part.read(1 << 14):
+        parser.Parse(block)
+        yield from rows
+        rows.clear()
+    parser.Parse(b"", True)
+
+
 def _elements(part: IO[bytes], name: str) -> Iterator[ElementTree.Element]:
     """The elements of that name in an XML stream, each forgotten once the next is asked for."""
     above = []
@@ -371,8 +411,8 @@ def _sheet_rows(data: bytes, sheet: str | None) -> Iterator[list[str | None]]:
         target = targets[rid].lstrip("/")
         target = target if target.startswith("xl/") else "xl/" + target
         with z.open(target) as part:
-            for row in _elements(part, "row"):
-                cells = {_col_index(c.get("r")): _cell_text(c, shared, dates) for c in row if c.tag.endswith("}c")}
+            for row in _row_cells(part):
+                cells = {_col_index(c["r"]): _cell_text(c, v, inline, shared, dates) for c, v, inline in row}
                 if cells:
                     yield [cells.get(i) for i in range(max(cells) + 1)]
 
@@ -395,16 +435,18 @@ def decode_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for path, content in zip(b["path"], b["content"]):
-                header, out = [], []
+                names, rows, columns, cells = [], [], [], []
                 for r, values in enumerate(_sheet_rows(bytes(content), sheet)):
-                    header = header if r else values
-                    for c, v in enumerate(values):
-                        name = header[c] if c < len(header) and header[c] is not None else f"column_{c + 1}"
-                        out.append((path, r, name, v))
-                    if len(out) >= CELLS_AT_ONCE:
-                        yield pd.DataFrame(out, columns=CELL_COLUMNS)
-                        out = []
-                yield pd.DataFrame(out, columns=CELL_COLUMNS)
+                    if r == 0:
+                        names = [f"column_{c}" if name is None else name for c, name in enumerate(values, 1)]
+                    names += [f"column_{c + 1}" for c in range(len(names), len(values))]
+                    rows += [r] * len(values)
+                    columns += names[:len(values)]
+                    cells += values
+                    if len(cells) >= CELLS_AT_ONCE:
+                        yield pd.DataFrame(dict(zip(CELL_COLUMNS, (path, rows, columns, cells))))
+                        rows, columns, cells = [], [], []
+                yield pd.DataFrame(dict(zip(CELL_COLUMNS, (path, rows, columns, cells))))
 
     return files.mapInPandas(decode, "source_file string, row long, column string, value string")
 

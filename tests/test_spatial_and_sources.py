@@ -1,5 +1,6 @@
 """Spatial checks, file sources and sinks, on small inputs built by the tests (all made up)."""
 
+import cProfile
 import csv
 import io
 import os
@@ -116,6 +117,33 @@ def test_memory_for_a_workbook_does_not_grow_with_its_rows(tmp_path):
     assert peak(20000) < 2 * peak(2000)
 
 
+def test_odd_cells_of_a_workbook(spark, tmp_path):
+    """Gaps, rows longer than the header, repeated names, empty rows, formatted and escaped text. The sheet is made up."""
+    path = tmp_path / "a.xlsx"
+    _xlsx(path, [["id", None, "id"], []])
+    odd = ('<row r="3"><c r="A3" t="inlineStr"><is><r><rPr><b/></rPr><t>a &amp; </t></r><r><t xml:space="preserve"> b\n</t></r></is></c><c r="B3"/>'
+           '<c r="C3" t="str"><f>1+1</f><v>x</v></c><c r="AB3"><v>1.50</v></c></row>'
+           '<row r="4"><c r="B4" t="inlineStr"><is/></c><c r="C4"><v></v></c></row></sheetData><extLst><t>no cell</t></extLst>')
+    with zipfile.ZipFile(path) as z:
+        parts = {n: z.read(n).decode() for n in z.namelist()}
+    parts["xl/worksheets/sheet1.xml"] = parts["xl/worksheets/sheet1.xml"].replace("</sheetData>", odd)
+    with zipfile.ZipFile(path, "w") as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+    got = [tuple(r)[1:] for r in files.read_workbooks(spark, str(path)).collect()]
+    gap = [(1, f"column_{i}", None) for i in range(4, 28)]
+    assert got == [(0, "id", "id"), (0, "column_2", None), (0, "id", "id"), (1, "id", "a &  b\n"), (1, "column_2", None), (1, "id", "x"), *gap, (1, "column_28", "1.50"),
+                   (2, "id", None), (2, "column_2", ""), (2, "id", None)]
+
+
+def test_few_steps_are_taken_per_cell_of_a_workbook(tmp_path):
+    _xlsx(tmp_path / "a.xlsx", [["uuid", "new_value"], *(("u1", i) for i in range(5000))])
+    packed = (tmp_path / "a.xlsx").read_bytes()
+    profile = cProfile.Profile()
+    profile.runcall(lambda: sum(1 for _ in files._sheet_rows(packed, "log")))
+    assert sum(entry.callcount for entry in profile.getstats()) < 30 * 10_000
+
+
 def test_read_csv_null_tokens(spark):
     path = tempfile.mkdtemp(prefix="csv-") + "/x.csv"
     with open(path, "w") as f:
